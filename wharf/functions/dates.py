@@ -61,4 +61,4 @@ def calendar_columns(d: Column | str) -> list[Column]:
 def parse_mmddyyyy(text: Column | str) -> Column:
     """Parse an eight-digit ``MMDDYYYY`` date; anything else (e.g. ``D/S``) gives NULL."""
     text = _col(text)
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, F.lit("MMddyyyy")))
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "MMddyyyy"))

@@ -84,8 +84,8 @@ def build_calendar(fact: DataFrame) -> DataFrame:
     return dates.select(*calendar_columns("date")).orderBy("date")
 
 
-def build_weather(staged_temperatures: DataFrame) -> DataFrame:
-    """Yearly mean temperature of United States series, sorted by year and city.
+def weather_rows(staged_temperatures: DataFrame) -> DataFrame:
+    """Yearly mean temperature of United States series (unsorted).
 
     The country filter is an exact, case-sensitive match on a grouping key, so it is
     pushed into the Parquet scan of the staged table.
@@ -100,10 +100,14 @@ def build_weather(staged_temperatures: DataFrame) -> DataFrame:
             F.col("Longitude").alias("longitude"),
         )
         .agg(F.avg("AverageTemperature").alias("avg_temperature"))
-        .orderBy("year", "city")
     )
 
 
+def build_weather(staged_temperatures: DataFrame) -> DataFrame:
+    """The weather dimension: :func:`weather_rows` sorted by year and city."""
+    return weather_rows(staged_temperatures).orderBy("year", "city")
+
+
 CITY_DEMO_KEYS = [
     "city_name",
     "state_name",
@@ -115,8 +119,8 @@ CITY_DEMO_KEYS = [
 ]
 
 
-def build_city_demo(staged_demographics: DataFrame) -> DataFrame:
-    """One wide row per city attribute combination with five label populations.
+def city_demo_rows(staged_demographics: DataFrame) -> DataFrame:
+    """One wide row per city attribute combination with five label populations (unsorted).
 
     A single aggregation with one conditional sum per label replaces a two-pass pivot.
     """
@@ -131,8 +135,12 @@ def build_city_demo(staged_demographics: DataFrame) -> DataFrame:
         F.col("Race"),
         F.col("Count"),
     )
-    wide = conditional_pivot(rows, CITY_DEMO_KEYS, "Race", "Count", RACE_COLUMNS)
-    return wide.orderBy("state_name", "city_name")
+    return conditional_pivot(rows, CITY_DEMO_KEYS, "Race", "Count", RACE_COLUMNS)
+
+
+def build_city_demo(staged_demographics: DataFrame) -> DataFrame:
+    """The city demographics dimension: :func:`city_demo_rows` sorted by state and city."""
+    return city_demo_rows(staged_demographics).orderBy("state_name", "city_name")
 
 
 # ---------------------------------------------------------------- storing
