@@ -1,0 +1,208 @@
+"""Raw folder -> staging -> catalog -> warehouse, on small hand-made export files."""
+
+import datetime as dt
+import os
+from decimal import Decimal
+
+import pytest
+
+from wharf.catalog.tables import replace_table_as, table_description
+from wharf.plans import pipeline
+from wharf.plans.warehouse import DESCRIPTIONS, build_weather
+from wharf.sources.csv import read_csv_checked
+from wharf.sources.manifest import raw_file_manifest
+
+# Made-up export files covering half days, NULL dates, repeated codes, quoted commas,
+# 'NA' as a real state code, one city at two coordinates and unmapped race labels.
+RAW = {
+    "immigration_data_sample.csv": """cicid,i94res,i94port,arrdate,i94mode,i94addr,depdate,i94bir,i94visa,gender,biryear,visatype
+1.0,101.0,AAA,20545.0,1.0,NY,20574.0,34.0,2.0,F,1982.0,B2
+2.0,102.0,BBB,20547.0,3.0,IL,,61.0,1.0,M,1955.0,B1
+3.0,101.0,AAA,20545.0,,,20546.0,,3.0,,,F1
+4.0,999.0,ZZZ,20454.0,2.0,NY,20820.0,20.5,2.0,F,1995.0,WT
+5.0,102.0,BBB,20546.5,1.0,IL,,7.0,2.0,M,2009.0,B2
+6.0,101.0,AAA,,1.0,NY,,40.0,1.0,F,1976.0,B1
+""",
+    "uscountry.csv": "code,i94ctry\n101,Northland\n102,Southland\n102,Southland\n",
+    "usport.csv": 'id,port\nAAA,"Alder, NY"\nBBB,"Birch, IL"\n',
+    "usstate.csv": "code,state\nNY,New York\nIL,Illinois\nNA,Not available\n",
+    "GlobalLandTemperaturesByCity.csv": """dt,AverageTemperature,City,Country,Latitude,Longitude
+1743-11-01,,Alder,United States,40.50N,74.50W
+2012-01-01,1.0,Alder,United States,40.50N,74.50W
+2012-02-01,,Alder,United States,40.50N,74.50W
+2012-07-01,24.0,Alder,United States,40.50N,74.50W
+2012-07-01,30.0,Alder,United States,33.50N,97.50W
+2012-07-01,18.0,Birch,Canada,45.50N,73.50W
+2012-07-01,19.0,Cedar,united states,41.50N,87.50W
+""",
+    "us-cities-demographics.csv": """City;State;Median Age;Male Population;Female Population;Total Population;Number of Veterans;Foreign-born;Average Household Size;State Code;Race;Count
+Alder;New York;35.5;490;510;1000;40;120;2.5;NY;White;600
+Alder;New York;35.5;490;510;1000;40;120;2.5;NY;White;10
+Alder;New York;35.5;490;510;1000;40;120;2.5;NY;Black or African-American;200
+Alder;New York;35.5;490;510;1000;40;120;2.5;NY;Asian;90
+Alder;New York;35.5;490;510;1000;40;120;2.5;NY;Hispanic or Latino;150
+Alder;New York;35.5;490;510;1000;40;120;2.5;NY;American Indian and Alaska Native;5
+Alder;Illinois;41.0;;;300;;;;IL;Asian;30
+Birch;Illinois;29.0;100;100;200;5;20;3.0;IL;Other;200
+""",
+    "airport-codes_csv.csv": "ident,type,name\nX1,small_airport,Alder Field\n",
+}
+
+
+def write_raw(folder, files=RAW):
+    os.makedirs(folder, exist_ok=True)
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    return str(folder)
+
+
+@pytest.fixture()
+def raw_dir(tmp_path):
+    return write_raw(tmp_path / "raw")
+
+
+def rows(spark, layout, table):
+    return [r.asDict() for r in spark.table(layout.warehouse_table(table)).collect()]
+
+
+def test_full_refresh_goldens(spark, layout, raw_dir):
+    counts = {r.table_name: r.rows for r in pipeline.build_warehouse(spark, raw_dir, layout).collect()}
+    assert counts == {"f_immigration_data": 6, "d_country": 3, "d_port": 2, "d_state": 3,
+                      "d_weather": 3, "d_city_demo": 3, "d_time": 4}
+    fact = {r["cicid"]: r for r in rows(spark, layout, "f_immigration_data")}
+    assert fact[5.0]["arrival_date"] == dt.date(2016, 4, 3)
+    assert fact[4.0]["departure_date"] == dt.date(2017, 1, 1) and fact[4.0]["age"] == Decimal("20.5")
+    assert fact[1.0]["arrival_mode"] == "1" and fact[6.0]["arrival_date"] is None
+    assert sorted(r["country_id"] for r in rows(spark, layout, "d_country")) == ["101", "102", "102"]
+    assert {r["port_name"] for r in rows(spark, layout, "d_port")} == {"Alder, NY", "Birch, IL"}
+    assert "NA" in {r["state_id"] for r in rows(spark, layout, "d_state")}
+    weather = {(r["year"], r["latitude"]): r["avg_temperature"] for r in rows(spark, layout, "d_weather")}
+    assert weather == {(1743, "40.50N"): None, (2012, "40.50N"): 12.5, (2012, "33.50N"): 30.0}
+    calendar = spark.table(layout.warehouse_table("d_time")).orderBy("date").collect()
+    assert calendar[0]["date"] is None
+    assert [(r["date"], r["weekofyear"]) for r in calendar[1:]] == [
+        (dt.date(2016, 1, 1), 0), (dt.date(2016, 4, 1), 13), (dt.date(2016, 4, 3), 14)]
+    demo = {(r["city_name"], r["state_name"]): r for r in rows(spark, layout, "d_city_demo")}
+    assert demo[("Alder", "New York")]["white_population"] == 610
+    assert demo[("Birch", "Illinois")]["white_population"] is None
+    assert demo[("Alder", "Illinois")]["asian_population"] == 30
+    assert pipeline.warehouse_descriptions(spark, layout) == DESCRIPTIONS
+
+
+def test_changed_input_reaches_calendar_in_same_run(spark, layout, tmp_path):
+    raw = write_raw(tmp_path / "raw")
+    pipeline.build_warehouse(spark, raw, layout)
+    changed = dict(RAW)
+    changed["immigration_data_sample.csv"] = RAW["immigration_data_sample.csv"] + \
+        "7.0,101.0,AAA,20600.0,1.0,NY,,30.0,2.0,F,1986.0,B2\n"
+    write_raw(tmp_path / "raw", changed)
+    counts = {r.table_name: r.rows for r in pipeline.build_warehouse(spark, raw, layout).collect()}
+    assert counts["f_immigration_data"] == 7 and counts["d_time"] == 5
+
+
+class Stop(RuntimeError):
+    pass
+
+
+def test_restart_after_stop_matches_uninterrupted_run(spark, layout, raw_dir):
+    first = sorted(pipeline.build_warehouse(spark, raw_dir, layout).collect())
+
+    def stop(step):
+        if step == "build d_city_demo":
+            raise Stop(step)
+
+    with pytest.raises(Stop):
+        pipeline.build_warehouse(spark, raw_dir, layout, progress=stop)
+    # While the run is stopped, every earlier table stays readable with its description.
+    assert pipeline.warehouse_descriptions(spark, layout) == DESCRIPTIONS
+    assert spark.table(layout.warehouse_table("d_city_demo")).count() == 3
+    again = sorted(pipeline.build_warehouse(spark, raw_dir, layout).collect())
+    assert first == again
+
+
+def test_failed_replacement_keeps_old_table(spark, layout):
+    from pyspark.sql import functions as F
+
+    table = layout.warehouse_table("d_port")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.warehouse_db} LOCATION '{layout.warehouse_dir}/_catalog'")
+    replace_table_as(spark, spark.range(3), table, "first", layout.warehouse_dir)
+    failing = spark.range(5).select(F.raise_error(F.lit("boom")).alias("id"))
+    with pytest.raises(Exception):
+        replace_table_as(spark, failing, table, "second", layout.warehouse_dir)
+    assert spark.table(table).count() == 3 and table_description(spark, table) == "first"
+
+
+def test_colliding_names_fail_before_writing(spark, layout, tmp_path):
+    raw = write_raw(tmp_path / "raw")
+    write_raw(tmp_path / "raw" / "sub", {"usstate.csv": RAW["usstate.csv"]})
+    with pytest.raises(ValueError, match="usstate"):
+        pipeline.stage_folder(spark, raw, layout)
+    assert not os.path.exists(layout.staging_dir)
+
+
+def test_manifest_names_and_skips(spark, tmp_path):
+    files = {"us-cities-demographics.csv": "a\n1\n", "Größe-Länder.csv": "a\n1\n", "notes.txt": "x",
+             "_hidden.csv": "a\n1\n", ".dot.csv": "a\n1\n", "empty.csv": "", "UPPER.CSV": "a\n1\n"}
+    folder = write_raw(tmp_path / "tree", files)
+    write_raw(tmp_path / "tree" / "deep" / "er", {"GlobalLandTemperaturesByCity.csv": "a\n1\n"})
+    got = {r.dataset: r.collides for r in raw_file_manifest(spark, folder).collect()}
+    assert got == {"us_cities_demographics": False, "größe_länder": False,
+                   "globallandtemperaturesbycity": False}
+
+
+def test_registration_replaces_stale_definitions(spark, layout, raw_dir):
+    pipeline.stage_folder(spark, raw_dir, layout)
+    first = {r.table_name: r.rows for r in pipeline.register_staged_tables(spark, layout).collect()}
+    assert first["uscountry"] == 3 and first["globallandtemperaturesbycity"] == 5
+    write_raw(raw_dir, {"uscountry.csv": "code,i94ctry,extra\n101,Northland,x\n"})
+    pipeline.stage_folder(spark, raw_dir, layout)
+    second = {r.table_name: (r.rows, r.columns) for r in pipeline.register_staged_tables(spark, layout).collect()}
+    assert second["uscountry"] == (1, 3)
+
+
+def test_quarantine_keeps_every_bad_line(spark, tmp_path):
+    # Made-up CSV with a short line, a long line and text in a numeric field.
+    text = "a,b,c\n1,x,2.5\n2,y\n3,z,4.0,9\n4,w,abc\n5,,\n"
+    path = tmp_path / "in.csv"
+    path.write_text(text)
+    good, bad = read_csv_checked(spark, str(path), "a long, b string, c double")
+    assert sorted(tuple(r) for r in good.collect()) == [(1, "x", 2.5), (5, None, None)]
+    assert sorted((r.line_number, r.line) for r in bad.collect()) == [
+        (3, "2,y"), (4, "3,z,4.0,9"), (5, "4,w,abc")]
+
+
+def test_partition_refresh_touches_only_its_month(spark, layout):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    staged = {(r.i94yr, r.i94mon): r.rows for r in pipeline.stage_arrivals_partitioned(spark, source, layout).collect()}
+    path = layout.staged_path(pipeline.PARTITIONED_DATASET)
+
+    def files():
+        found = {}
+        for year in os.listdir(path):
+            if year.startswith("i94yr="):
+                for month in os.listdir(os.path.join(path, year)):
+                    found[(year, month)] = sorted(os.listdir(os.path.join(path, year, month)))
+        return found
+
+    # Refreshing stages the dataset again first; take the files after that staging.
+    pipeline.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
+    before = files()
+    records = spark.read.parquet(f"{source}/immigration_records.parquet")
+    pipeline.refresh_month(spark, path, records.where("i94yr = 2016 AND i94mon = 3"))
+    after_files = files()
+    changed = {k for k in before if before[k] != after_files[k]}
+    assert changed == {("i94yr=2016.0", "i94mon=3.0")}
+    after = spark.read.parquet(path).groupBy("i94yr", "i94mon").count()
+    assert {(r.i94yr, r.i94mon): r["count"] for r in after.collect()} == staged
+    again = pipeline.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
+    assert {(r.i94yr, r.i94mon): r.rows for r in again.collect()} == staged
+
+
+def test_weather_by_stored_sql_equals_builder(spark, layout):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    by_sql = pipeline.weather_by_sql(spark, source, layout)
+    staged = spark.table(layout.staged_table("globallandtemperaturesbycity"))
+    assert by_sql.exceptAll(build_weather(staged)).count() == 0
+    assert by_sql.count() == build_weather(staged).count()
+    assert table_description(spark, layout.warehouse_table("d_weather")) == "Dimension table WEATHER"
