@@ -31,3 +31,9 @@ SERIES_KEYS = ["City", "Country", "Latitude", "Longitude"]
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one table stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+
+# Declared schema of the monthly city temperature readings.
+TEMPERATURE_SCHEMA = (
+    "dt date, AverageTemperature double, AverageTemperatureUncertainty double, "
+    "City string, Country string, Latitude string, Longitude string"
+)
