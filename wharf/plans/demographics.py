@@ -73,13 +73,15 @@ def city_climate_profile(
     """
     first, last = years
     weather = weather_rows(yearly_temperatures(read_table(spark, source_dir, TEMPERATURES)))
-    per_city = (
+    # Two plain aggregations instead of a distinct count: series first, then cities.
+    per_series = (
         weather.where(F.col("year").between(first, last))
-        .groupBy("city")
-        .agg(
-            F.countDistinct("latitude", "longitude").alias("series"),
-            F.avg("avg_temperature").alias("mean_temperature"),
-        )
+        .groupBy("city", "latitude", "longitude")
+        .agg(F.sum("avg_temperature").alias("_sum"), F.count("avg_temperature").alias("_n"))
+    )
+    per_city = per_series.groupBy("city").agg(
+        F.count(F.lit(1)).alias("series"),
+        (F.sum("_sum") / F.sum("_n")).alias("mean_temperature"),
     )
     demo = _city_demo(spark, source_dir)
     return demo.join(per_city, demo["city_name"] == per_city["city"], "inner").select(

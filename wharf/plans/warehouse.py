@@ -91,15 +91,20 @@ def weather_rows(staged_temperatures: DataFrame) -> DataFrame:
     pushed into the Parquet scan of the staged table.
     """
     us = staged_temperatures.where(F.col("Country") == "United States")
+    # Group on the staged columns themselves (renaming and casting afterwards), so when
+    # the input is the yearly roll-up of the same plan, its partitioning is reused and
+    # no second shuffle is needed.
     return (
-        us.groupBy(
+        us.groupBy("year", "City", "Country", "Latitude", "Longitude")
+        .agg(F.avg("AverageTemperature").alias("avg_temperature"))
+        .select(
             F.col("year").cast("long").alias("year"),
             F.col("City").alias("city"),
             F.col("Country").alias("country"),
             F.col("Latitude").alias("latitude"),
             F.col("Longitude").alias("longitude"),
+            "avg_temperature",
         )
-        .agg(F.avg("AverageTemperature").alias("avg_temperature"))
     )
 
 
