@@ -69,3 +69,32 @@ def assert_same_rows(spark_df, expected_cols, expected_rows, rel=1e-9):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert all(_close(a, b, rel) for a, b in zip(g, w)), f"{g} != {w}"
+
+
+# Raw export names of the tables, with their separators.
+RAW_EXPORTS = {
+    "immigration_records": ("immigration_data_sample.csv", ","),
+    "country_codes": ("uscountry.csv", ","),
+    "port_codes": ("usport.csv", ","),
+    "state_codes": ("usstate.csv", ","),
+    "city_temperatures": ("GlobalLandTemperaturesByCity.csv", ","),
+    "city_demographics": ("us-cities-demographics.csv", ";"),
+    "airport_codes": ("airport-codes_csv.csv", ","),
+}
+
+
+def write_csv_export(spark, source_dir: str, folder: str) -> str:
+    """Write every table of ``source_dir`` as one raw CSV export file under ``folder``."""
+    import glob
+    import shutil
+
+    os.makedirs(folder, exist_ok=True)
+    for table, (name, sep) in RAW_EXPORTS.items():
+        parts = os.path.join(folder, f"_{name}.parts")
+        (spark.read.parquet(f"{source_dir}/{table}.parquet").coalesce(1).write.mode("overwrite")
+         .option("header", "true").option("sep", sep).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .csv(parts))
+        [part] = glob.glob(os.path.join(parts, "part-*.csv"))
+        shutil.move(part, os.path.join(folder, name))
+    return folder

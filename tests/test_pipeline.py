@@ -206,3 +206,41 @@ def test_weather_by_stored_sql_equals_builder(spark, layout):
     assert by_sql.exceptAll(build_weather(staged)).count() == 0
     assert by_sql.count() == build_weather(staged).count()
     assert table_description(spark, layout.warehouse_table("d_weather")) == "Dimension table WEATHER"
+
+
+def test_full_refresh_from_odd_export_equals_direct_builds(spark, layout, tmp_path):
+    from wharf.plans import warehouse as wh
+    from wharf.plans.staging import renamed_demographics, yearly_temperatures
+    from wharf.tables import read_table
+    from tests.support import write_csv_export
+
+    source = data_dir_of("odd")
+    raw = write_csv_export(spark, source, str(tmp_path / "export"))
+    pipeline.build_warehouse(spark, raw, layout)
+    direct = {
+        "f_immigration_data": wh.build_fact(read_table(spark, source, "immigration_records")),
+        "d_country": wh.build_country(read_table(spark, source, "country_codes")),
+        "d_port": wh.build_port(read_table(spark, source, "port_codes")),
+        "d_state": wh.build_state(read_table(spark, source, "state_codes")),
+        "d_weather": wh.build_weather(yearly_temperatures(read_table(spark, source, "city_temperatures"))),
+        "d_city_demo": wh.build_city_demo(renamed_demographics(read_table(spark, source, "city_demographics"))),
+    }
+    direct["d_time"] = wh.build_calendar(direct["f_immigration_data"])
+    for name, expected in direct.items():
+        stored = spark.table(layout.warehouse_table(name))
+        assert stored.columns == expected.columns, name
+        assert stored.count() == expected.count(), name
+        assert stored.exceptAll(expected).count() == 0, name
+
+
+def data_dir_of(name):
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def test_partitioned_dataset_registers_with_all_partitions(spark, layout):
+    source = data_dir_of("sf0.001")
+    pipeline.stage_arrivals_partitioned(spark, source, layout)
+    report = {r.table_name: r.rows for r in pipeline.register_staged_tables(spark, layout).collect()}
+    total = spark.read.parquet(f"{source}/immigration_records.parquet").count()
+    assert report[pipeline.PARTITIONED_DATASET] == total
+    assert spark.table(layout.staged_table(pipeline.PARTITIONED_DATASET)).where("i94mon = 12").count() > 0

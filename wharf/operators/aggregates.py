@@ -49,12 +49,15 @@ def rollup_counts(df: DataFrame, outer: str, inner: str, levels: Sequence[str])
     """Row counts per ``(outer, inner)``, per ``outer`` and overall in one result.
 
     ``levels`` names the three levels, finest first.  The level column tells a real NULL
-    group from a rolled-up one.
+    group from a rolled-up one.  Rows are counted per finest group before the rollup
+    multiplies them, so the expansion works on counts, not on raw rows.
     """
     gid = F.grouping_id(outer, inner)
+    # Count the finest groups first; the rollup then expands only those counts.
+    finest = df.groupBy(outer, inner).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        df.rollup(outer, inner)
-        .agg(F.count(F.lit(1)).alias("arrivals"), gid.alias("_gid"))
+        finest.rollup(outer, inner)
+        .agg(F.sum("_n").alias("arrivals"), gid.alias("_gid"))
         .select(
             F.when(F.col("_gid") == 0, F.lit(levels[0]))
             .when(F.col("_gid") == 1, F.lit(levels[1]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wharf.functions.dates import epoch_days_to_date
 from wharf.tables import IMMIGRATION, SERIES_KEYS, TEMPERATURES, read_table
+from wharf.workspace import checkpoint_root
 
 MONTHS = list(range(1, 13))
 MONTH_COLUMNS = [f"m{m:02d}" for m in MONTHS]
@@ -49,6 +50,11 @@ ZONE_SEED = 7
 
 def cluster_profiles(profiles: DataFrame, zones: int = ZONES, seed: int = ZONE_SEED, max_iter: int = 40) -> DataFrame:
     """Assign each profile to one of ``zones`` k-means clusters of its twelve monthly means."""
+    # The profiles are an aggregation over every reading; write them once to the shared
+    # checkpoint folder so the counting, the k-means passes and the assignment reuse
+    # them, and a lost executor does not send the fit back to the raw readings.
+    checkpoint_root(profiles.sparkSession)
+    profiles = profiles.checkpoint()
     features = VectorAssembler(inputCols=MONTH_COLUMNS, outputCol="features").transform(profiles)
     n = profiles.count()
     k = max(1, min(zones, n))
