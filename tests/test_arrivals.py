@@ -1,4 +1,4 @@
-"""Arrival analytics against reference SQL on the small and the odd tables."""
+"""Arrival analytics against DuckDB cross-check SQL on the small and the odd tables."""
 
 import pytest
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_duckdb_sql(spark, folder, query, sql):
     source = data_dir(folder)
     cols, rows = duckdb_rows(source, sql)
     assert_same_rows(query(spark, source), cols, rows)

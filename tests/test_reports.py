@@ -1,4 +1,4 @@
-"""Climate, demographics, data-quality and correction queries against reference SQL."""
+"""Climate, demographics, data-quality and correction queries against DuckDB cross-check SQL."""
 
 import pytest
 
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[x[0].__name__ for x in CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_duckdb_sql(spark, folder, query, sql):
     source = data_dir(folder)
     cols, rows = duckdb_rows(source, sql)
     assert_same_rows(query(spark, source), cols, rows, rel=1e-7)

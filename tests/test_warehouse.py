@@ -1,4 +1,4 @@
-"""The fact and six dimensions against reference SQL, plus hand-made edge rows."""
+"""The fact and six dimensions against DuckDB cross-check SQL, plus hand-made edge rows."""
 
 import datetime as dt
 from decimal import Decimal
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, layout, folder, query, sql):
+def test_matches_duckdb_sql(spark, layout, folder, query, sql):
     source = data_dir(folder)
     got = query(spark, source, layout)
     cols, rows = duckdb_rows(source, sql)

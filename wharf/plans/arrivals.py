@@ -305,7 +305,7 @@ def arrivals_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _ARR = "(DATE '1960-01-01' + CAST(round(arrdate) AS INTEGER))"
 _DEP = "(DATE '1960-01-01' + CAST(round(depdate) AS INTEGER))"

@@ -42,7 +42,7 @@ def warmest_years_per_city(spark: SparkSession, source_dir: str, k: int = 3) ->
     return ranked.select(*_series_lower(), "year", F.col("AverageTemperature").alias("avg_temperature"), "rank")
 
 
-# Reference period of the temperature anomalies.
+# Base period of the temperature anomalies.
 ANOMALY_BASE_YEARS = (1951, 1980)
 
 
@@ -109,7 +109,7 @@ def weather_country_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _YEARLY = """
 yearly AS (

@@ -102,7 +102,7 @@ def city_demo_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _CITY_DEMO = """
 demo AS (

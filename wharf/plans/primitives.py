@@ -162,7 +162,7 @@ def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table("arrivals_sources.immigration_records")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _ARR = "(DATE '1960-01-01' + CAST(round(arrdate) AS INTEGER))"
 

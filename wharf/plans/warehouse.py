@@ -209,7 +209,7 @@ def d_city_demo(spark: SparkSession, source_dir: str, layout: Layout | None = No
     return store(spark, build_city_demo(staged), "d_city_demo", layout)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 F_IMMIGRATION_DATA_SQL = """
 SELECT cicid,
