@@ -244,3 +244,11 @@ def test_partitioned_dataset_registers_with_all_partitions(spark, layout):
     total = spark.read.parquet(f"{source}/immigration_records.parquet").count()
     assert report[pipeline.PARTITIONED_DATASET] == total
     assert spark.table(layout.staged_table(pipeline.PARTITIONED_DATASET)).where("i94mon = 12").count() > 0
+
+
+def test_declared_schema_skips_inference(spark, layout, raw_dir):
+    pipeline.stage_folder(spark, raw_dir, layout, schemas={"uscountry": "code string, i94ctry string"})
+    staged = spark.read.parquet(layout.staged_path("uscountry"))
+    assert staged.schema.simpleString() == "struct<code:string,i94ctry:string>"
+    inferred = spark.read.parquet(layout.staged_path("usstate"))
+    assert inferred.count() == 3

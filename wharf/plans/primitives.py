@@ -19,7 +19,7 @@ from wharf.plans.pipeline import register_source_tables
 from wharf.plans.staging import renamed_demographics, yearly_temperatures
 from wharf.plans.warehouse import build_city_demo, build_fact
 from wharf.sources.parquet import write_parquet
-from wharf.tables import DEMOGRAPHICS, IMMIGRATION, TEMPERATURES, read_table
+from wharf.tables import COUNTRIES, DEMOGRAPHICS, IMMIGRATION, TEMPERATURES, read_table
 
 
 def _arrival_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,13 +146,13 @@ def extract_week(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parquet_overwrite(spark: SparkSession, source_dir: str, layout: Layout | None = None) -> DataFrame:
-    """Stage the arrival records twice into the same dataset; the second write replaces
-    the first, so the read-back holds each row once."""
+    """Write the country lookup, then the arrival records, to the same dataset: the
+    second write replaces the first entirely (rows and schema), so the read-back holds
+    exactly the arrival records."""
     layout = layout or default_layout(spark)
-    path = layout.staged_path("immigration_records_copy")
-    records = read_table(spark, source_dir, IMMIGRATION)
-    write_parquet(records, path)
-    write_parquet(records, path)
+    path = layout.staged_path("overwritten_dataset")
+    write_parquet(read_table(spark, source_dir, COUNTRIES), path)
+    write_parquet(read_table(spark, source_dir, IMMIGRATION), path)
     return spark.read.parquet(path)
 
 
