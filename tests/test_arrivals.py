@@ -23,6 +23,7 @@ CASES = [
     (a.visa_mix_per_port, a.VISA_MIX_PER_PORT_SQL),
     (a.overstay_by_visa, a.OVERSTAY_BY_VISA_SQL),
     (a.arrivals_enriched, a.ARRIVALS_ENRICHED_SQL),
+    (a.stay_length_by_country, a.STAY_LENGTH_BY_COUNTRY_SQL),
 ]
 
 

@@ -221,6 +221,26 @@ def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def stay_length_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips with both dates per country of residence, with the country's name:
+    count, mean and longest non-negative stay, and stays dated before arrival."""
+    rec = _records(spark, source_dir)
+    stays = rec.select("i94res", stay_days(rec).alias("stay")).where(
+        F.col("i94res").isNotNull() & F.col("stay").isNotNull()
+    )
+    ok = F.col("stay") >= 0
+    per_country = stays.groupBy("i94res").agg(
+        count_where(ok).alias("trips"),
+        F.avg(F.when(ok, F.col("stay"))).alias("mean_stay"),
+        F.max(F.when(ok, F.col("stay"))).cast("long").alias("max_stay"),
+        count_where(~ok).alias("negative"),
+    )
+    names = _country_names(spark, source_dir)
+    return per_country.join(names, per_country["i94res"] == names["_code"], "left").select(
+        whole_number("i94res").alias("country_code"), "country_name", "trips", "mean_stay", "max_stay", "negative"
+    )
+
+
 # Stay-length buckets: (label, inclusive upper bound in days); the last is open-ended.
 STAY_BUCKETS = [("<0", -1), ("0", 0), ("1-7", 7), ("8-30", 30), ("31-90", 90), ("91-180", 180), ("181-365", 365)]
 STAY_OVERFLOW = ">365"
@@ -464,3 +484,14 @@ SELECT f.cicid, f.arrival_date, f.port_name, f.destination_state, f.visa_type,
 FROM f LEFT JOIN cn ON f.i94res = cn.code LEFT JOIN pn ON f.port_name = pn.id
        LEFT JOIN sn ON f.destination_state = sn.code
 """
+
+STAY_LENGTH_BY_COUNTRY_SQL = f"""
+WITH s AS (SELECT i94res, CAST({_DEP} - {_ARR} AS BIGINT) AS stay FROM immigration_records
+           WHERE i94res IS NOT NULL AND arrdate IS NOT NULL AND depdate IS NOT NULL),
+c AS (SELECT i94res, count(*) FILTER (WHERE stay >= 0) AS trips, avg(stay) FILTER (WHERE stay >= 0) AS mean_stay,
+             max(stay) FILTER (WHERE stay >= 0) AS max_stay, count(*) FILTER (WHERE stay < 0) AS negative
+      FROM s GROUP BY i94res),
+n AS (SELECT code, min(i94ctry) AS country_name FROM country_codes WHERE code IS NOT NULL GROUP BY code)
+SELECT CAST(c.i94res AS BIGINT) AS country_code, n.country_name, c.trips, c.mean_stay, c.max_stay, c.negative
+FROM c LEFT JOIN n ON c.i94res = n.code
+"""
