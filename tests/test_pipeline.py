@@ -252,3 +252,18 @@ def test_declared_schema_skips_inference(spark, layout, raw_dir):
     assert staged.schema.simpleString() == "struct<code:string,i94ctry:string>"
     inferred = spark.read.parquet(layout.staged_path("usstate"))
     assert inferred.count() == 3
+
+
+def test_failure_in_one_concurrent_build_is_raised(spark, layout, raw_dir):
+    pipeline.build_warehouse(spark, raw_dir, layout)
+    before = {t: spark.table(layout.warehouse_table(t)).count() for t in DESCRIPTIONS}
+
+    def fail_port(step):
+        if step == "build d_port":
+            raise Stop(step)
+
+    with pytest.raises(Stop):
+        pipeline.build_warehouse(spark, raw_dir, layout, progress=fail_port)
+    after = {t: spark.table(layout.warehouse_table(t)).count() for t in DESCRIPTIONS}
+    assert after == before
+    assert pipeline.warehouse_descriptions(spark, layout) == DESCRIPTIONS

@@ -59,3 +59,16 @@ def test_yearly_temperature_stream_matches_staging(spark, tmp_path):
                       F.col("r.AverageTemperature").isNull() & F.col("e.AverageTemperature").isNull())
     )
     assert bad.count() == 0 and result.count() == expected.count()
+
+
+def test_replayed_batch_rewrites_instead_of_adding(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    write = jobs._batch_writer(sink)
+    first = spark.createDataFrame([("HBR", 3), ("XYZ", 1)], "port_id string, arrivals long")
+    write(first, 0)
+    write(spark.createDataFrame([("HBR", 5)], "port_id string, arrivals long"), 1)
+    # Batch 1 runs again after a failure, with the same rows: nothing is doubled.
+    write(spark.createDataFrame([("HBR", 5)], "port_id string, arrivals long"), 1)
+    current = {r.port_id: r.arrivals for r in jobs.latest_values(spark, sink, ["port_id"], ["arrivals"]).collect()}
+    assert current == {"HBR": 5, "XYZ": 1}
+    assert spark.read.parquet(sink).count() == 3
