@@ -25,6 +25,7 @@ def test_top_with_ties_keeps_everyone_tied_at_the_cut(spark):
 
 
 def test_first_by_prefers_larger_count_then_earlier_date(spark):
+    # Made-up daily counts of two ports with a tie on the largest count.
     rows = [("p", dt.date(2016, 1, 3), 4), ("p", dt.date(2016, 1, 1), 4), ("p", dt.date(2016, 1, 2), 3),
             ("q", dt.date(2016, 5, 1), 1)]
     df = spark.createDataFrame(rows, "port string, d date, n long")
@@ -47,6 +48,7 @@ def test_lookup_names_one_row_per_code_smallest_name(spark):
 
 
 def test_rollup_levels_keep_real_null_groups(spark):
+    # Made-up port and month values, with NULLs that are real groups.
     rows = [("A", 1), ("A", 1), ("A", None), (None, 2), (None, None)]
     df = spark.createDataFrame(rows, "p string, m int")
     got = sorted(((r.level, r.p, r.m, r.arrivals) for r in

@@ -142,6 +142,7 @@ def test_colliding_names_fail_before_writing(spark, layout, tmp_path):
 
 
 def test_manifest_names_and_skips(spark, tmp_path):
+    # Made-up file tree: dashes, non-ASCII names, hidden, empty and non-CSV files.
     files = {"us-cities-demographics.csv": "a\n1\n", "Größe-Länder.csv": "a\n1\n", "notes.txt": "x",
              "_hidden.csv": "a\n1\n", ".dot.csv": "a\n1\n", "empty.csv": "", "UPPER.CSV": "a\n1\n"}
     folder = write_raw(tmp_path / "tree", files)

@@ -64,6 +64,7 @@ def test_yearly_temperature_stream_matches_staging(spark, tmp_path):
 def test_replayed_batch_rewrites_instead_of_adding(spark, tmp_path):
     sink = str(tmp_path / "sink")
     write = jobs._batch_writer(sink)
+    # Made-up running counts of two ports, as two batches would emit them.
     first = spark.createDataFrame([("HBR", 3), ("XYZ", 1)], "port_id string, arrivals long")
     write(first, 0)
     write(spark.createDataFrame([("HBR", 5)], "port_id string, arrivals long"), 1)

@@ -60,6 +60,7 @@ def test_fact_decodes_edge_rows(spark):
 
 
 def test_city_demo_pivot_edges(spark):
+    # Made-up demographics rows: a repeated label, NULL attributes, an unmapped label.
     cols = ["City", "State", "MedianAge", "MalePopulation", "FemalePopulation", "ForeignBorn",
             "StateCode", "Race", "Count"]
     rows = [
