@@ -268,3 +268,13 @@ def test_failure_in_one_concurrent_build_is_raised(spark, layout, raw_dir):
     after = {t: spark.table(layout.warehouse_table(t)).count() for t in DESCRIPTIONS}
     assert after == before
     assert pipeline.warehouse_descriptions(spark, layout) == DESCRIPTIONS
+
+
+def test_stage_file_reads_the_raw_file_when_no_rows_are_given(spark, layout, raw_dir):
+    path = pipeline.stage_file(spark, raw_dir, "us-cities-demographics", layout)
+    assert path.endswith("us_cities_demographics.parquet")
+    assert spark.read.parquet(path).count() == 8
+    rows = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/immigration_records.parquet")
+    path = pipeline.stage_file(spark, raw_dir, "immigration_data_sample", layout, rows, ["i94yr", "i94mon"])
+    assert spark.read.parquet(path).count() == rows.count()
+    assert any(d.startswith("i94yr=") for d in os.listdir(path))

@@ -158,8 +158,8 @@ def parquet_overwrite(spark: SparkSession, source_dir: str, layout: Layout | Non
 
 def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the raw tables in the catalog and scan the arrival records by name."""
-    register_source_tables(spark, source_dir)
-    return spark.table("arrivals_sources.immigration_records")
+    register_source_tables(spark, source_dir, names=(IMMIGRATION,))
+    return spark.table(f"arrivals_sources.{IMMIGRATION}")
 
 
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
