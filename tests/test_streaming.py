@@ -73,3 +73,19 @@ def test_replayed_batch_rewrites_instead_of_adding(spark, tmp_path):
     current = {r.port_id: r.arrivals for r in jobs.latest_values(spark, sink, ["port_id"], ["arrivals"]).collect()}
     assert current == {"HBR": 5, "XYZ": 1}
     assert spark.read.parquet(sink).count() == 3
+
+
+def test_snapshot_then_later_batches_equal_full_read(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    write = jobs._batch_writer(sink)
+    # Made-up running counts of three ports over four batches.
+    batches = [[("A", 1), ("B", 2)], [("A", 4)], [("C", 1)], [("B", 7), ("C", 3)]]
+    for i, rows in enumerate(batches[:2]):
+        write(spark.createDataFrame(rows, "port_id string, arrivals long"), i)
+    snap = jobs.write_snapshot(spark, sink, ["port_id"], ["arrivals"], str(tmp_path / "snap1"))
+    for i, rows in enumerate(batches[2:], start=2):
+        write(spark.createDataFrame(rows, "port_id string, arrivals long"), i)
+    full = {r.port_id: r.arrivals for r in jobs.latest_values(spark, sink, ["port_id"], ["arrivals"]).collect()}
+    fast = {r.port_id: r.arrivals for r in
+            jobs.latest_values(spark, sink, ["port_id"], ["arrivals"], snapshot=snap).collect()}
+    assert full == fast == {"A": 4, "B": 7, "C": 3}

@@ -64,13 +64,39 @@ def _upsert_stream(df: DataFrame, sink: str, checkpoint: str) -> None:
     _run(df.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint)
 
 
-def latest_values(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current table of an aggregating job: each group's value from its latest batch."""
+def latest_values(
+    spark: SparkSession, sink: str, keys: list[str], values: list[str], snapshot: str | None = None
+) -> DataFrame:
+    """The current table of an aggregating job: each group's value from its latest batch.
+
+    With a ``snapshot`` (see :func:`write_snapshot`), only batches after the one it
+    covers are read; the ``batch_id`` filter prunes older batch folders at the scan.
+    """
     written = spark.read.parquet(sink)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        covered = base.agg(F.max(BATCH)).collect()[0][0]
+        if covered is not None:
+            written = base.unionByName(written.where(F.col(BATCH) > covered))
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     return written.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def write_snapshot(
+    spark: SparkSession, sink: str, keys: list[str], values: list[str], snapshot: str, previous: str | None = None
+) -> str:
+    """Write the current table, tagged with the last batch it covers, to a new folder.
+
+    Readers then start from the snapshot instead of every batch ever written.  Written
+    with ``errorifexists``: each snapshot goes to a folder of its own.
+    """
+    written = spark.read.parquet(sink)
+    last = written.agg(F.max(BATCH)).collect()[0][0]
+    current = latest_values(spark, sink, keys, values, previous).withColumn(BATCH, F.lit(last).cast("long"))
+    current.write.mode("errorifexists").parquet(snapshot)
+    return snapshot
+
+
 # ---------------------------------------------------------------- jobs
 
 
