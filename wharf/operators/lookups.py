@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups are broadcast only when they hold at most this many distinct codes.
-BROADCAST_ROW_LIMIT = 200_000
+# Lookups are broadcast only when they hold at most this many rows.  The reduced
+# lookups have two or three narrow columns, so this keeps a broadcast near 10 MB.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
