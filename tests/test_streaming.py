@@ -89,3 +89,32 @@ def test_snapshot_then_later_batches_equal_full_read(spark, tmp_path):
     fast = {r.port_id: r.arrivals for r in
             jobs.latest_values(spark, sink, ["port_id"], ["arrivals"], snapshot=snap).collect()}
     assert full == fast == {"A": 4, "B": 7, "C": 3}
+
+
+def _stop_after_batches(query, batches, timeout=120):
+    import time
+
+    deadline = time.time() + timeout
+    while time.time() < deadline:
+        progress = query.lastProgress
+        if progress is not None and progress["batchId"] >= batches:
+            break
+        time.sleep(0.2)
+    query.stop()
+
+
+def test_running_stream_stopped_mid_run_then_restarted(spark, tmp_path):
+    rows = read_table(spark, data_dir("odd"), "immigration_records")
+    rows.repartition(6).write.parquet(str(tmp_path / "in" / "all"))
+    source = str(tmp_path / "in" / "*" / "*.parquet")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    running = jobs.start_port_day_stream(spark, source, sink, ckpt, files_per_batch=1, every="200 milliseconds")
+    _stop_after_batches(running, 2)
+    result = jobs.stream_port_day_counts(spark, source, sink, ckpt)
+    expected = jobs.port_day_counts(rows)
+    assert same(result, expected)
+
+    fact_sink, fact_ckpt = str(tmp_path / "fact"), str(tmp_path / "fact_ckpt")
+    running = jobs.start_fact_stream(spark, source, fact_sink, fact_ckpt, files_per_batch=1, every="200 milliseconds")
+    _stop_after_batches(running, 1)
+    assert same(jobs.stream_fact(spark, source, fact_sink, fact_ckpt), build_fact(rows))

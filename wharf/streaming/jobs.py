@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wharf.functions.dates import calendar_columns, epoch_days_to_date
 from wharf.plans.staging import yearly_temperatures
@@ -35,16 +36,22 @@ def deliveries(spark: SparkSession, source: str, schema: str, files_per_batch: i
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def _run(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _start(writer, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start the query: every ``every`` (e.g. '1 minute') or, when None, on what is
+    available now and then stop.  Progress is kept in ``checkpoint``."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _appending(df: DataFrame, sink: str):
+    return df.writeStream.format("parquet").outputMode("append").option("path", sink)
+
+
+def _upserting(df: DataFrame, sink: str):
+    return df.writeStream.outputMode("update").foreachBatch(_batch_writer(sink))
 
 
-def _append(df: DataFrame, sink: str, checkpoint: str) -> None:
-    _run(df.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
 def _batch_writer(sink: str):
@@ -60,8 +67,6 @@ def _batch_writer(sink: str):
     return write
 
 
-def _upsert_stream(df: DataFrame, sink: str, checkpoint: str) -> None:
-    _run(df.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint)
 
 
 def latest_values(
@@ -100,12 +105,68 @@ def write_snapshot(
 # ---------------------------------------------------------------- jobs
 
 
+def fact_rows(records: DataFrame) -> DataFrame:
+    return build_fact(records)
+
+
+def calendar_rows(records: DataFrame) -> DataFrame:
+    """Arrival dates not seen before, once each, with their calendar attributes."""
+    dates = records.select(epoch_days_to_date("arrdate").alias("date")).dropDuplicates(["date"])
+    return dates.select(*calendar_columns("date"))
+
+
+PORT_DAY = ["port_id", "arrival_date"]
+
+
+def port_day_counts(records: DataFrame) -> DataFrame:
+    """Arrivals per port and arrival day; late rows count on their own day."""
+    return (
+        records.select(F.col("i94port").alias("port_id"), epoch_days_to_date("arrdate").alias("arrival_date"))
+        .where(F.col("arrival_date").isNotNull())
+        .groupBy(*PORT_DAY)
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+
+
+YEAR_SERIES = ["year", *SERIES_KEYS]
+
+
+def start_fact_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                      files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+    """Start appending fact rows; stop and start it again at any time."""
+    records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
+    return _start(_appending(fact_rows(records), sink), checkpoint, every)
+
+
+def start_calendar_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                          files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+    records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
+    return _start(_appending(calendar_rows(records), sink), checkpoint, every)
+
+
+def start_port_day_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                          files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+    records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
+    return _start(_upserting(port_day_counts(records), sink), checkpoint, every)
+
+
+def start_yearly_temperature_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                                    files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+    readings = deliveries(spark, source, TEMPERATURE_SCHEMA, files_per_batch)
+    return _start(_upserting(yearly_temperatures(readings), sink), checkpoint, every)
+
+
+def _to_completion(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def stream_fact(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Append one fact row per arriving record; returns the fact table read from the sink."""
-    records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
-    _append(build_fact(records), sink, checkpoint)
+    _to_completion(start_fact_stream(spark, source, sink, checkpoint, files_per_batch))
     return spark.read.parquet(sink)
 
 
@@ -113,37 +174,21 @@ def stream_calendar(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Add each arrival date not seen before to the calendar, once, with its attributes."""
-    records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
-    dates = records.select(epoch_days_to_date("arrdate").alias("date")).dropDuplicates(["date"])
-    _append(dates.select(*calendar_columns("date")), sink, checkpoint)
+    _to_completion(start_calendar_stream(spark, source, sink, checkpoint, files_per_batch))
     return spark.read.parquet(sink)
 
 
-PORT_DAY = ["port_id", "arrival_date"]
-
-
 def stream_port_day_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Keep arrivals per port and arrival day current; late rows count on their own day."""
-    records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
-    counts = (
-        records.select(F.col("i94port").alias("port_id"), epoch_days_to_date("arrdate").alias("arrival_date"))
-        .where(F.col("arrival_date").isNotNull())
-        .groupBy(*PORT_DAY)
-        .agg(F.count(F.lit(1)).alias("arrivals"))
-    )
-    _upsert_stream(counts, sink, checkpoint)
+    """Keep arrivals per port and arrival day current; returns the current counts."""
+    _to_completion(start_port_day_stream(spark, source, sink, checkpoint, files_per_batch))
     return latest_values(spark, sink, PORT_DAY, ["arrivals"])
 
 
-YEAR_SERIES = ["year", *SERIES_KEYS]
-
-
 def stream_yearly_temperatures(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep the yearly mean of every series current as monthly readings arrive."""
-    readings = deliveries(spark, source, TEMPERATURE_SCHEMA, files_per_batch)
-    _upsert_stream(yearly_temperatures(readings), sink, checkpoint)
+    _to_completion(start_yearly_temperature_stream(spark, source, sink, checkpoint, files_per_batch))
     return latest_values(spark, sink, YEAR_SERIES, ["AverageTemperature"])
