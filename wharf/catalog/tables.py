@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wharf.sources.parquet import MAX_RECORDS_PER_FILE
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -71,7 +73,7 @@ def replace_table_as(
     Returns the stored table.
     """
     version = f"{data_root.rstrip('/')}/{table.split('.')[-1]}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(version)
+    df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(version)
     stored = spark.read.parquet(version)
     q = _quoted(table)
     if spark.catalog.tableExists(table) and spark.table(table).schema == stored.schema:
