@@ -12,9 +12,11 @@ resumes after the last committed batch: nothing is lost or counted twice.
   with a dynamic overwrite, so a replayed batch rewrites the same rows.  The current
   table is the latest value of each group across batches.
 
-No watermark is set: late rows must still count on their own day.  State therefore
-holds one entry per group (per port and day, per series and year, per date), a size
-set by the calendar and the lookups rather than by the number of records.
+By default no watermark is set: late rows must still count on their own day.  State
+therefore holds one entry per group (per port and day, per series and year, per
+date), a size set by the calendar and the lookups rather than by the number of
+records.  The port-day counts accept an optional lateness bound for deployments that
+prefer bounded state over counting very late rows.
 """
 
 from __future__ import annotations
@@ -118,13 +120,23 @@ def calendar_rows(records: DataFrame) -> DataFrame:
 PORT_DAY = ["port_id", "arrival_date"]
 
 
-def port_day_counts(records: DataFrame) -> DataFrame:
-    """Arrivals per port and arrival day; late rows count on their own day."""
+def port_day_counts(records: DataFrame, late_limit: str | None = None) -> DataFrame:
+    """Arrivals per port and arrival day; late rows count on their own day.
+
+    Without ``late_limit`` no row is ever dropped and the state keeps one entry per
+    port and day.  With a limit such as ``'120 days'`` Spark's watermark drops rows
+    arriving later than that behind the newest arrival day and evicts older state.
+    """
+    days = records.select(
+        F.col("i94port").alias("port_id"), epoch_days_to_date("arrdate").alias("arrival_date")
+    ).where(F.col("arrival_date").isNotNull())
+    if late_limit is None:
+        return days.groupBy(*PORT_DAY).agg(F.count(F.lit(1)).alias("arrivals"))
+    timed = days.withColumn("_day", F.col("arrival_date").cast("timestamp")).withWatermark("_day", late_limit)
     return (
-        records.select(F.col("i94port").alias("port_id"), epoch_days_to_date("arrdate").alias("arrival_date"))
-        .where(F.col("arrival_date").isNotNull())
-        .groupBy(*PORT_DAY)
+        timed.groupBy("port_id", "_day")
         .agg(F.count(F.lit(1)).alias("arrivals"))
+        .select("port_id", F.col("_day").cast("date").alias("arrival_date"), "arrivals")
     )
 
 
@@ -145,9 +157,10 @@ def start_calendar_stream(spark: SparkSession, source: str, sink: str, checkpoin
 
 
 def start_port_day_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+                          files_per_batch: int = 1, every: str | None = None,
+                          late_limit: str | None = None) -> StreamingQuery:
     records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
-    return _start(_upserting(port_day_counts(records), sink), checkpoint, every)
+    return _start(_upserting(port_day_counts(records, late_limit), sink), checkpoint, every)
 
 
 def start_yearly_temperature_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -179,10 +192,11 @@ def stream_calendar(
 
 
 def stream_port_day_counts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1,
+    late_limit: str | None = None,
 ) -> DataFrame:
     """Keep arrivals per port and arrival day current; returns the current counts."""
-    _to_completion(start_port_day_stream(spark, source, sink, checkpoint, files_per_batch))
+    _to_completion(start_port_day_stream(spark, source, sink, checkpoint, files_per_batch, late_limit=late_limit))
     return latest_values(spark, sink, PORT_DAY, ["arrivals"])
 
 
