@@ -28,6 +28,7 @@ def _query(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the refresh or the query, return the exit code."""
     parser = argparse.ArgumentParser(prog="wharf", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="stage a raw CSV folder and rebuild the warehouse")

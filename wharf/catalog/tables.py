@@ -27,6 +27,7 @@ def _quoted(name: str) -> str:
 
 
 def ensure_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create database ``name`` at ``location`` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_literal(location)}")
 
 
@@ -56,6 +57,7 @@ def table_scan(spark: SparkSession, table: str) -> DataFrame:
 
 
 def table_description(spark: SparkSession, table: str) -> str | None:
+    """The table's stored description (comment), or None."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(table)}").where("col_name = 'Comment'").collect()
     return rows[0]["data_type"] if rows else None
 

@@ -42,4 +42,5 @@ def code_as_text(df: DataFrame, name: str) -> Column:
 
 
 def exact_decimal(c: Column | str) -> Column:
+    """The value as exact ``decimal(38,9)`` (33.75 stays 33.75)."""
     return _col(c).cast(EXACT)

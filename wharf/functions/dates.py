@@ -29,6 +29,7 @@ def epoch_days_to_date(days: Column | str, epoch: str = EPOCH) -> Column:
 
 
 def year_of(d: Column | str) -> Column:
+    """Calendar year of a date or timestamp."""
     return F.year(_col(d))
 
 

@@ -247,6 +247,7 @@ STAY_OVERFLOW = ">365"
 
 
 def stay_bucket(stay: Column) -> Column:
+    """Label of the stay-length bucket a stay in days falls into."""
     expr = None
     for label, upper in STAY_BUCKETS:
         expr = F.when(stay <= upper, F.lit(label)) if expr is None else expr.when(stay <= upper, F.lit(label))

@@ -61,16 +61,19 @@ def build_fact(records: DataFrame) -> DataFrame:
 
 
 def build_country(countries: DataFrame) -> DataFrame:
+    """Country dimension rows: codes as text without decimals, names unchanged."""
     return countries.select(
         code_as_text(countries, "code").alias("country_id"), F.col("i94ctry").alias("country_name")
     )
 
 
 def build_port(ports: DataFrame) -> DataFrame:
+    """Port dimension rows: codes and names unchanged."""
     return ports.select(F.col("id").alias("port_id"), F.col("port").alias("port_name"))
 
 
 def build_state(states: DataFrame) -> DataFrame:
+    """State dimension rows: codes (including 'NA' and '99') and names unchanged."""
     return states.select(F.col("code").alias("state_id"), F.col("state").alias("state_name"))
 
 
@@ -158,6 +161,7 @@ def store(spark: SparkSession, df: DataFrame, name: str, layout: Layout) -> Data
 
 
 def register_staged(spark: SparkSession, dataset: str, layout: Layout) -> DataFrame:
+    """Register a staged dataset as a table in the staging database and return it."""
     ensure_database(spark, layout.staging_db, f"{layout.staging_dir}/_catalog")
     return register_external_table(spark, layout.staged_table(dataset), layout.staged_path(dataset))
 
@@ -172,16 +176,19 @@ def f_immigration_data(spark: SparkSession, source_dir: str, layout: Layout | No
 
 
 def d_country(spark: SparkSession, source_dir: str, layout: Layout | None = None) -> DataFrame:
+    """Build and store the country dimension from the country lookup."""
     layout = layout or default_layout(spark)
     return store(spark, build_country(read_table(spark, source_dir, COUNTRIES)), "d_country", layout)
 
 
 def d_port(spark: SparkSession, source_dir: str, layout: Layout | None = None) -> DataFrame:
+    """Build and store the port dimension from the port lookup."""
     layout = layout or default_layout(spark)
     return store(spark, build_port(read_table(spark, source_dir, PORTS)), "d_port", layout)
 
 
 def d_state(spark: SparkSession, source_dir: str, layout: Layout | None = None) -> DataFrame:
+    """Build and store the state dimension from the state lookup."""
     layout = layout or default_layout(spark)
     return store(spark, build_state(read_table(spark, source_dir, STATES)), "d_state", layout)
 

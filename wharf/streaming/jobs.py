@@ -108,6 +108,7 @@ def write_snapshot(
 
 
 def fact_rows(records: DataFrame) -> DataFrame:
+    """Fact rows of arriving records, exactly as the batch fact builds them."""
     return build_fact(records)
 
 
@@ -152,6 +153,7 @@ def start_fact_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
 
 def start_calendar_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                           files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+    """Start growing the calendar with arrival dates not seen before."""
     records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
     return _start(_appending(calendar_rows(records), sink), checkpoint, every)
 
@@ -159,12 +161,14 @@ def start_calendar_stream(spark: SparkSession, source: str, sink: str, checkpoin
 def start_port_day_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                           files_per_batch: int = 1, every: str | None = None,
                           late_limit: str | None = None) -> StreamingQuery:
+    """Start keeping arrivals per port and day current."""
     records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
     return _start(_upserting(port_day_counts(records, late_limit), sink), checkpoint, every)
 
 
 def start_yearly_temperature_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                     files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+    """Start keeping yearly mean temperatures per series current."""
     readings = deliveries(spark, source, TEMPERATURE_SCHEMA, files_per_batch)
     return _start(_upserting(yearly_temperatures(readings), sink), checkpoint, every)
 
