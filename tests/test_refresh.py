@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from wharf.catalog.tables import replace_table_as, table_description
-from wharf.plans import pipeline
+from wharf.plans import refresh
 from wharf.plans.warehouse import DESCRIPTIONS, build_weather
 from wharf.sources.csv import read_csv_checked
 from wharf.sources.manifest import raw_file_manifest
@@ -67,7 +67,7 @@ def rows(spark, layout, table):
 
 
 def test_full_refresh_goldens(spark, layout, raw_dir):
-    counts = {r.table_name: r.rows for r in pipeline.build_warehouse(spark, raw_dir, layout).collect()}
+    counts = {r.table_name: r.rows for r in refresh.build_warehouse(spark, raw_dir, layout).collect()}
     assert counts == {"f_immigration_data": 6, "d_country": 3, "d_port": 2, "d_state": 3,
                       "d_weather": 3, "d_city_demo": 3, "d_time": 4}
     fact = {r["cicid"]: r for r in rows(spark, layout, "f_immigration_data")}
@@ -87,17 +87,17 @@ def test_full_refresh_goldens(spark, layout, raw_dir):
     assert demo[("Alder", "New York")]["white_population"] == 610
     assert demo[("Birch", "Illinois")]["white_population"] is None
     assert demo[("Alder", "Illinois")]["asian_population"] == 30
-    assert pipeline.warehouse_descriptions(spark, layout) == DESCRIPTIONS
+    assert refresh.warehouse_descriptions(spark, layout) == DESCRIPTIONS
 
 
 def test_changed_input_reaches_calendar_in_same_run(spark, layout, tmp_path):
     raw = write_raw(tmp_path / "raw")
-    pipeline.build_warehouse(spark, raw, layout)
+    refresh.build_warehouse(spark, raw, layout)
     changed = dict(RAW)
     changed["immigration_data_sample.csv"] = RAW["immigration_data_sample.csv"] + \
         "7.0,101.0,AAA,20600.0,1.0,NY,,30.0,2.0,F,1986.0,B2\n"
     write_raw(tmp_path / "raw", changed)
-    counts = {r.table_name: r.rows for r in pipeline.build_warehouse(spark, raw, layout).collect()}
+    counts = {r.table_name: r.rows for r in refresh.build_warehouse(spark, raw, layout).collect()}
     assert counts["f_immigration_data"] == 7 and counts["d_time"] == 5
 
 
@@ -106,18 +106,18 @@ class Stop(RuntimeError):
 
 
 def test_restart_after_stop_matches_uninterrupted_run(spark, layout, raw_dir):
-    first = sorted(pipeline.build_warehouse(spark, raw_dir, layout).collect())
+    first = sorted(refresh.build_warehouse(spark, raw_dir, layout).collect())
 
     def stop(step):
         if step == "build d_city_demo":
             raise Stop(step)
 
     with pytest.raises(Stop):
-        pipeline.build_warehouse(spark, raw_dir, layout, progress=stop)
+        refresh.build_warehouse(spark, raw_dir, layout, progress=stop)
     # While the run is stopped, every earlier table stays readable with its description.
-    assert pipeline.warehouse_descriptions(spark, layout) == DESCRIPTIONS
+    assert refresh.warehouse_descriptions(spark, layout) == DESCRIPTIONS
     assert spark.table(layout.warehouse_table("d_city_demo")).count() == 3
-    again = sorted(pipeline.build_warehouse(spark, raw_dir, layout).collect())
+    again = sorted(refresh.build_warehouse(spark, raw_dir, layout).collect())
     assert first == again
 
 
@@ -137,7 +137,7 @@ def test_colliding_names_fail_before_writing(spark, layout, tmp_path):
     raw = write_raw(tmp_path / "raw")
     write_raw(tmp_path / "raw" / "sub", {"usstate.csv": RAW["usstate.csv"]})
     with pytest.raises(ValueError, match="usstate"):
-        pipeline.stage_folder(spark, raw, layout)
+        refresh.stage_folder(spark, raw, layout)
     assert not os.path.exists(layout.staging_dir)
 
 
@@ -153,12 +153,12 @@ def test_manifest_names_and_skips(spark, tmp_path):
 
 
 def test_registration_replaces_stale_definitions(spark, layout, raw_dir):
-    pipeline.stage_folder(spark, raw_dir, layout)
-    first = {r.table_name: r.rows for r in pipeline.register_staged_tables(spark, layout).collect()}
+    refresh.stage_folder(spark, raw_dir, layout)
+    first = {r.table_name: r.rows for r in refresh.register_staged_tables(spark, layout).collect()}
     assert first["uscountry"] == 3 and first["globallandtemperaturesbycity"] == 5
     write_raw(raw_dir, {"uscountry.csv": "code,i94ctry,extra\n101,Northland,x\n"})
-    pipeline.stage_folder(spark, raw_dir, layout)
-    second = {r.table_name: (r.rows, r.columns) for r in pipeline.register_staged_tables(spark, layout).collect()}
+    refresh.stage_folder(spark, raw_dir, layout)
+    second = {r.table_name: (r.rows, r.columns) for r in refresh.register_staged_tables(spark, layout).collect()}
     assert second["uscountry"] == (1, 3)
 
 
@@ -175,8 +175,8 @@ def test_quarantine_keeps_every_bad_line(spark, tmp_path):
 
 def test_partition_refresh_touches_only_its_month(spark, layout):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    staged = {(r.i94yr, r.i94mon): r.rows for r in pipeline.stage_arrivals_partitioned(spark, source, layout).collect()}
-    path = layout.staged_path(pipeline.PARTITIONED_DATASET)
+    staged = {(r.i94yr, r.i94mon): r.rows for r in refresh.stage_arrivals_partitioned(spark, source, layout).collect()}
+    path = layout.staged_path(refresh.PARTITIONED_DATASET)
 
     def files():
         found = {}
@@ -187,22 +187,22 @@ def test_partition_refresh_touches_only_its_month(spark, layout):
         return found
 
     # Refreshing stages the dataset again first; take the files after that staging.
-    pipeline.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
+    refresh.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
     before = files()
     records = spark.read.parquet(f"{source}/immigration_records.parquet")
-    pipeline.refresh_month(spark, path, records.where("i94yr = 2016 AND i94mon = 3"))
+    refresh.refresh_month(spark, path, records.where("i94yr = 2016 AND i94mon = 3"))
     after_files = files()
     changed = {k for k in before if before[k] != after_files[k]}
     assert changed == {("i94yr=2016.0", "i94mon=3.0")}
     after = spark.read.parquet(path).groupBy("i94yr", "i94mon").count()
     assert {(r.i94yr, r.i94mon): r["count"] for r in after.collect()} == staged
-    again = pipeline.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
+    again = refresh.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
     assert {(r.i94yr, r.i94mon): r.rows for r in again.collect()} == staged
 
 
 def test_weather_by_stored_sql_equals_builder(spark, layout):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    by_sql = pipeline.weather_by_sql(spark, source, layout)
+    by_sql = refresh.weather_by_sql(spark, source, layout)
     staged = spark.table(layout.staged_table("globallandtemperaturesbycity"))
     assert by_sql.exceptAll(build_weather(staged)).count() == 0
     assert by_sql.count() == build_weather(staged).count()
@@ -217,7 +217,7 @@ def test_full_refresh_from_odd_export_equals_direct_builds(spark, layout, tmp_pa
 
     source = data_dir_of("odd")
     raw = write_csv_export(spark, source, str(tmp_path / "export"))
-    pipeline.build_warehouse(spark, raw, layout)
+    refresh.build_warehouse(spark, raw, layout)
     direct = {
         "f_immigration_data": wh.build_fact(read_table(spark, source, "immigration_records")),
         "d_country": wh.build_country(read_table(spark, source, "country_codes")),
@@ -240,15 +240,15 @@ def data_dir_of(name):
 
 def test_partitioned_dataset_registers_with_all_partitions(spark, layout):
     source = data_dir_of("sf0.001")
-    pipeline.stage_arrivals_partitioned(spark, source, layout)
-    report = {r.table_name: r.rows for r in pipeline.register_staged_tables(spark, layout).collect()}
+    refresh.stage_arrivals_partitioned(spark, source, layout)
+    report = {r.table_name: r.rows for r in refresh.register_staged_tables(spark, layout).collect()}
     total = spark.read.parquet(f"{source}/immigration_records.parquet").count()
-    assert report[pipeline.PARTITIONED_DATASET] == total
-    assert spark.table(layout.staged_table(pipeline.PARTITIONED_DATASET)).where("i94mon = 12").count() > 0
+    assert report[refresh.PARTITIONED_DATASET] == total
+    assert spark.table(layout.staged_table(refresh.PARTITIONED_DATASET)).where("i94mon = 12").count() > 0
 
 
 def test_declared_schema_skips_inference(spark, layout, raw_dir):
-    pipeline.stage_folder(spark, raw_dir, layout, schemas={"uscountry": "code string, i94ctry string"})
+    refresh.stage_folder(spark, raw_dir, layout, schemas={"uscountry": "code string, i94ctry string"})
     staged = spark.read.parquet(layout.staged_path("uscountry"))
     assert staged.schema.simpleString() == "struct<code:string,i94ctry:string>"
     inferred = spark.read.parquet(layout.staged_path("usstate"))
@@ -256,7 +256,7 @@ def test_declared_schema_skips_inference(spark, layout, raw_dir):
 
 
 def test_failure_in_one_concurrent_build_is_raised(spark, layout, raw_dir):
-    pipeline.build_warehouse(spark, raw_dir, layout)
+    refresh.build_warehouse(spark, raw_dir, layout)
     before = {t: spark.table(layout.warehouse_table(t)).count() for t in DESCRIPTIONS}
 
     def fail_port(step):
@@ -264,17 +264,17 @@ def test_failure_in_one_concurrent_build_is_raised(spark, layout, raw_dir):
             raise Stop(step)
 
     with pytest.raises(Stop):
-        pipeline.build_warehouse(spark, raw_dir, layout, progress=fail_port)
+        refresh.build_warehouse(spark, raw_dir, layout, progress=fail_port)
     after = {t: spark.table(layout.warehouse_table(t)).count() for t in DESCRIPTIONS}
     assert after == before
-    assert pipeline.warehouse_descriptions(spark, layout) == DESCRIPTIONS
+    assert refresh.warehouse_descriptions(spark, layout) == DESCRIPTIONS
 
 
 def test_stage_file_reads_the_raw_file_when_no_rows_are_given(spark, layout, raw_dir):
-    path = pipeline.stage_file(spark, raw_dir, "us-cities-demographics", layout)
+    path = refresh.stage_file(spark, raw_dir, "us-cities-demographics", layout)
     assert path.endswith("us_cities_demographics.parquet")
     assert spark.read.parquet(path).count() == 8
     rows = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/immigration_records.parquet")
-    path = pipeline.stage_file(spark, raw_dir, "immigration_data_sample", layout, rows, ["i94yr", "i94mon"])
+    path = refresh.stage_file(spark, raw_dir, "immigration_data_sample", layout, rows, ["i94yr", "i94mon"])
     assert spark.read.parquet(path).count() == rows.count()
     assert any(d.startswith("i94yr=") for d in os.listdir(path))

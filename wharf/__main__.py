@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from wharf.catalog.layout import Layout, default_layout
-from wharf.plans.pipeline import build_warehouse
+from wharf.plans.refresh import build_warehouse
 
 
 def _query(name: str):

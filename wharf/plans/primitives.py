@@ -15,7 +15,7 @@ from wharf.functions.casts import code_as_text, exact_decimal
 from wharf.functions.dates import epoch_days_to_date, rounded_days, sunday_week, year_of
 from wharf.functions.labels import race_column
 from wharf.operators.aggregates import distinct_values
-from wharf.plans.pipeline import register_source_tables
+from wharf.plans.refresh import register_source_tables
 from wharf.plans.staging import renamed_demographics, yearly_temperatures
 from wharf.plans.warehouse import build_city_demo, build_fact
 from wharf.sources.parquet import write_parquet
