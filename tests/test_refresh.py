@@ -278,3 +278,23 @@ def test_stage_file_reads_the_raw_file_when_no_rows_are_given(spark, layout, raw
     path = refresh.stage_file(spark, raw_dir, "immigration_data_sample", layout, rows, ["i94yr", "i94mon"])
     assert spark.read.parquet(path).count() == rows.count()
     assert any(d.startswith("i94yr=") for d in os.listdir(path))
+
+
+def test_partitioned_staging_replaces_the_whole_dataset(spark, tmp_path):
+    from wharf.sources.parquet import write_parquet_partitioned
+
+    path = str(tmp_path / "by_month")
+    # Made-up monthly rows: twelve months first, then a single month.
+    full = spark.createDataFrame([(2016.0, float(m), m) for m in range(1, 13)], "i94yr double, i94mon double, v int")
+    write_parquet_partitioned(full, path, ["i94yr", "i94mon"])
+    write_parquet_partitioned(full.where("i94mon = 1"), path, ["i94yr", "i94mon"])
+    back = spark.read.parquet(path)
+    assert back.count() == 1 and back.first().i94mon == 1.0
+
+
+def test_manifest_flags_names_that_collide_across_folders(spark, tmp_path):
+    # Made-up tree: the same export name in two folders and a dashed twin.
+    folder = write_raw(tmp_path / "tree", {"usstate.csv": "a\n1\n", "us-port.csv": "a\n1\n"})
+    write_raw(tmp_path / "tree" / "old", {"usstate.csv": "a\n1\n", "us_port.csv": "a\n1\n"})
+    got = sorted((r.dataset, r.collides) for r in raw_file_manifest(spark, folder).collect())
+    assert got == [("us_port", True), ("us_port", True), ("usstate", True), ("usstate", True)]
