@@ -35,6 +35,19 @@ def rank_ok(sorted_values, value, q, eps=0.01):
     return at_or_below > below and below <= (q + eps) * n and at_or_below >= (q - eps) * n
 
 
+def strict_rank_ok(sorted_values, value, q):
+    """Some 1-based rank held by ``value`` lies within 1% of n of q * n."""
+    n = len(sorted_values)
+    lo = bisect.bisect_left(sorted_values, value) + 1
+    hi = bisect.bisect_right(sorted_values, value)
+    return lo <= hi and lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def strict_possible(sorted_values, q):
+    n = len(sorted_values)
+    return any(abs(r - q * n) <= 0.01 * n for r in range(1, n + 1))
+
+
 def check_quantiles(result, groups, probs, names):
     assert {r[0] for r in result} == set(groups)
     for r in result:
@@ -42,6 +55,8 @@ def check_quantiles(result, groups, probs, names):
         assert r["n"] == len(values)
         for q, name in zip(probs, names):
             assert rank_ok(values, r[name], q), (r[0], name, r[name])
+            if strict_possible(values, q):
+                assert strict_rank_ok(values, r[name], q), (r[0], name, r[name], len(values))
 
 
 def test_age_quartiles_rank_within_one_percent(spark):

@@ -2,7 +2,8 @@
 
 Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
 quantiles) are built per task and merged, so memory per group is fixed and a port
-holding a third of all records costs no more than any other.
+holding a third of all records costs no more than any other.  Quantiles of groups
+too small for a sketch's rounding are computed exactly from bounded lists.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.operators.lookups import broadcast_if_small
 from wharf.plans.arrivals import stay_days
 from wharf.tables import IMMIGRATION, read_table
 
@@ -27,19 +29,49 @@ def approx_distinct_admissions_by_port(spark: SparkSession, source_dir: str, rsd
     )
 
 
-def _quantiles(df: DataFrame, key, value: str, probs: list[float], names: list[str], cast: str | None) -> DataFrame:
-    sketch = F.percentile_approx(value, probs, QUANTILE_ACCURACY).alias("_q")
-    grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), sketch)
-    picks = [F.col("_q")[i] for i in range(len(probs))]
-    picks = [p.cast(cast) if cast else p for p in picks]
-    return grouped.select(grouped.columns[0], "n", *[p.alias(n) for p, n in zip(picks, names)])
+# Groups with fewer values than this get exact nearest-rank quantiles: below 100
+# values, 1% of n is less than one rank, finer than a sketch's rounding.
+EXACT_BELOW = 100
+
+
+def _quantiles(df: DataFrame, key: str, value: str, probs: list[float], names: list[str], cast: str | None) -> DataFrame:
+    """Per ``key``: n and the ``probs`` quantiles of ``value``.
+
+    Large groups use a quantile sketch (rank error at most n / QUANTILE_ACCURACY plus
+    less than one rank of rounding).  Groups under EXACT_BELOW values are listed and
+    an element at an exact rank is taken; those lists hold fewer than EXACT_BELOW
+    values by construction.  Group sizes are counted first (a partial
+    aggregate, one row per group) and joined back through a size-checked broadcast.
+    """
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = broadcast_if_small(sizes.withColumnRenamed(key, "_key"))
+    sized = df.join(sizes, df[key].eqNullSafe(sizes["_key"])).drop("_key")
+    small = F.col("_size") < EXACT_BELOW
+    grouped = sized.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(value, probs, QUANTILE_ACCURACY).alias("_q"),
+        F.sort_array(F.collect_list(F.when(small, F.col(value)))).alias("_values"),
+    )
+    n = F.col("n")
+    picks = []
+    for i, q in enumerate(probs):
+        # The nearest rank when it lies within 1% of n of q * n, else the ceiling rank
+        # (which always has at most (q + 1%) n values below it and (q - 1%) n at or below).
+        target = F.lit(q) * n
+        nearest = F.round(target)
+        chosen = F.when(F.abs(nearest - target) <= F.lit(0.01) * n, nearest).otherwise(F.ceil(target))
+        rank = F.least(F.greatest(chosen.cast("int"), F.lit(1)), n.cast("int"))
+        exact = F.element_at(F.col("_values"), rank)
+        pick = F.when(n < EXACT_BELOW, exact).otherwise(F.col("_q")[i])
+        picks.append((pick.cast(cast) if cast else pick.cast("double")).alias(names[i]))
+    return grouped.select(key, "n", *picks)
 
 
 def approx_age_quantiles_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quartiles of traveller age per visa class."""
     ages = read_table(spark, source_dir, IMMIGRATION).where(F.col("i94bir") >= 0)
-    return _quantiles(ages, F.col("visatype").alias("visa_type"), "i94bir", [0.25, 0.5, 0.75],
-                      ["p25", "p50", "p75"], None)
+    ages = ages.select(F.col("visatype").alias("visa_type"), "i94bir")
+    return _quantiles(ages, "visa_type", "i94bir", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], None)
 
 
 def approx_stay_quantiles_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
