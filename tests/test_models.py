@@ -70,7 +70,7 @@ def test_age_quartiles_rank_within_one_percent(spark):
 
 def test_stay_percentiles_rank_within_one_percent(spark):
     rec = records(spark)
-    stays = rec.select("i94port", stay_days(rec).alias("s")).where("s >= 0").collect()
+    stays = rec.select("i94port", stay_days().alias("s")).where("s >= 0").collect()
     groups = {}
     for row in stays:
         groups.setdefault(row.i94port, []).append(row.s)

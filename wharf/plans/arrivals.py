@@ -19,6 +19,7 @@ from wharf.operators.ranking import first_by, top_with_ties
 from wharf.plans.warehouse import build_fact
 from wharf.tables import COUNTRIES, IMMIGRATION, PORTS, STATES, read_table
 
+
 def _rows() -> Column:
     return F.count(F.lit(1))
 
@@ -45,7 +46,7 @@ def _state_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return broadcast_if_small(names)
 
 
-def stay_days(records: DataFrame) -> Column:
+def stay_days() -> Column:
     """Departure minus arrival date in days (NULL unless both are known)."""
     return F.datediff(_arrival("depdate"), _arrival("arrdate"))
 
@@ -209,7 +210,7 @@ def visa_mix_per_port(spark: SparkSession, source_dir: str) -> DataFrame:
 def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips with both dates per visa class: count, mean and longest stay, negative stays."""
     rec = _records(spark, source_dir)
-    stays = rec.select(F.col("visatype").alias("visa_type"), stay_days(rec).alias("stay")).where(
+    stays = rec.select(F.col("visatype").alias("visa_type"), stay_days().alias("stay")).where(
         F.col("stay").isNotNull()
     )
     ok = F.col("stay") >= 0
@@ -225,7 +226,7 @@ def stay_length_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips with both dates per country of residence, with the country's name:
     count, mean and longest non-negative stay, and stays dated before arrival."""
     rec = _records(spark, source_dir)
-    stays = rec.select("i94res", stay_days(rec).alias("stay")).where(
+    stays = rec.select("i94res", stay_days().alias("stay")).where(
         F.col("i94res").isNotNull() & F.col("stay").isNotNull()
     )
     ok = F.col("stay") >= 0
@@ -257,7 +258,7 @@ def stay_bucket(stay: Column) -> Column:
 def stay_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips per visa category and stay-length bucket."""
     rec = _records(spark, source_dir)
-    stays = rec.select(code_as_text(rec, "i94visa").alias("visa_category"), stay_days(rec).alias("stay")).where(
+    stays = rec.select(code_as_text(rec, "i94visa").alias("visa_category"), stay_days().alias("stay")).where(
         F.col("stay").isNotNull()
     )
     return stays.groupBy("visa_category", stay_bucket(F.col("stay")).alias("bucket")).agg(_rows().alias("trips"))
