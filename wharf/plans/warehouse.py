@@ -77,14 +77,19 @@ def build_state(states: DataFrame) -> DataFrame:
     return states.select(F.col("code").alias("state_id"), F.col("state").alias("state_name"))
 
 
-def build_calendar(fact: DataFrame) -> DataFrame:
-    """Distinct arrival dates of the fact with their calendar attributes, sorted by date.
+def calendar_rows(fact: DataFrame) -> DataFrame:
+    """Distinct arrival dates of the fact with their calendar attributes (unsorted).
 
     The distinct runs before the date parts, so only one row per date is shuffled.  A
     NULL arrival date gives one all-NULL row.
     """
     dates = fact.select(F.col("arrival_date").alias("date")).distinct()
-    return dates.select(*calendar_columns("date")).orderBy("date")
+    return dates.select(*calendar_columns("date"))
+
+
+def build_calendar(fact: DataFrame) -> DataFrame:
+    """The calendar dimension: :func:`calendar_rows` sorted by date (NULL first)."""
+    return calendar_rows(fact).orderBy("date")
 
 
 def weather_rows(staged_temperatures: DataFrame) -> DataFrame:
