@@ -112,7 +112,7 @@ def fact_rows(records: DataFrame) -> DataFrame:
     return build_fact(records)
 
 
-def calendar_rows(records: DataFrame) -> DataFrame:
+def unseen_calendar_dates(records: DataFrame) -> DataFrame:
     """Arrival dates not seen before, once each, with their calendar attributes."""
     dates = records.select(epoch_days_to_date("arrdate").alias("date")).dropDuplicates(["date"])
     return dates.select(*calendar_columns("date"))
@@ -155,7 +155,7 @@ def start_calendar_stream(spark: SparkSession, source: str, sink: str, checkpoin
                           files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
     """Start growing the calendar with arrival dates not seen before."""
     records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
-    return _start(_appending(calendar_rows(records), sink), checkpoint, every)
+    return _start(_appending(unseen_calendar_dates(records), sink), checkpoint, every)
 
 
 def start_port_day_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
