@@ -18,10 +18,10 @@ def test_query_writes_its_result(spark, tmp_path):
 
 def test_refresh_from_a_raw_folder(spark, tmp_path, capsys):
     raw = write_raw(tmp_path / "raw")
-    code = main(["refresh", raw, "--staging", str(tmp_path / "s"), "--warehouse", str(tmp_path / "w")])
+    code = main(["refresh", raw, "--staging", str(tmp_path / "s"), "--warehouse", str(tmp_path / "w"), "--check"])
     assert code == 0
     printed = capsys.readouterr().out
-    assert "wharf: stage" in printed and "f_immigration_data" in printed
+    assert "wharf: stage" in printed and "wharf: check" in printed and "f_immigration_data" in printed
 
 
 def test_unknown_query_name_is_refused():

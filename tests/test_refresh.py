@@ -298,3 +298,23 @@ def test_manifest_flags_names_that_collide_across_folders(spark, tmp_path):
     write_raw(tmp_path / "tree" / "old", {"usstate.csv": "a\n1\n", "us_port.csv": "a\n1\n"})
     got = sorted((r.dataset, r.collides) for r in raw_file_manifest(spark, folder).collect())
     assert got == [("us_port", True), ("us_port", True), ("usstate", True), ("usstate", True)]
+
+
+def test_checked_refresh_passes_and_reports_every_invariant(spark, layout, raw_dir):
+    steps = []
+    refresh.build_warehouse(spark, raw_dir, layout, progress=steps.append, check=True)
+    assert steps[-1] == "check"
+    rows = {r.name: (r.expected, r.actual, r.ok) for r in refresh.reconcile_stored(spark, layout).collect()}
+    assert rows == {"fact_rows": (6, 6, True), "calendar_rows": (4, 4, True),
+                    "weather_rows": (3, 3, True), "label_total": (1085, 1085, True)}
+
+
+def test_checked_refresh_fails_on_a_broken_table(spark, layout, raw_dir):
+    refresh.build_warehouse(spark, raw_dir, layout)
+    # Simulate a damaged calendar: store it again without its NULL-date row.
+    broken = spark.table(layout.warehouse_table("d_time")).where("date IS NOT NULL")
+    from wharf.plans.warehouse import store
+
+    store(spark, broken, "d_time", layout)
+    bad = [r.name for r in refresh.reconcile_stored(spark, layout).collect() if not r.ok]
+    assert bad == ["calendar_rows"]

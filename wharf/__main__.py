@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("raw_dir")
     refresh.add_argument("--staging", help="folder of staged datasets")
     refresh.add_argument("--warehouse", help="folder of warehouse table versions")
+    refresh.add_argument("--check", action="store_true", help="reconcile the stored tables afterwards")
     query = sub.add_parser("query", help="run one query over a folder of Parquet tables")
     query.add_argument("name", help="<module>.<function> in wharf.plans")
     query.add_argument("source_dir")
@@ -47,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
             layout = Layout(staging_dir=args.staging, warehouse_dir=args.warehouse)
         else:
             layout = default_layout(spark)
-        build_warehouse(spark, args.raw_dir, layout, progress=lambda step: print(f"wharf: {step}")).show()
+        report = build_warehouse(
+            spark, args.raw_dir, layout, progress=lambda step: print(f"wharf: {step}"), check=args.check
+        )
+        report.show()
     else:
         result = _query(args.name)(spark, args.source_dir)
         if args.out:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from wharf.catalog.layout import Layout, default_layout
 from wharf.catalog.sql import sql_transform
 from wharf.catalog.tables import ensure_database, register_external_table, replace_table_as, table_description
+from wharf.plans.quality import reconcile
 from wharf.plans.staging import (
     DEMOGRAPHICS_DATASET,
     TEMPERATURE_DATASET,
@@ -238,18 +239,40 @@ def build_warehouse(
     layout: Layout | None = None,
     progress: Progress = _noop,
     schemas: Schemas | None = None,
+    check: bool = False,
 ) -> DataFrame:
     """Full refresh from the raw CSV folder; returns each warehouse table's row count.
 
     ``progress`` is called with the name of each step before it starts; ``schemas``
-    declares raw schemas by dataset name instead of inferring them.
+    declares raw schemas by dataset name instead of inferring them.  With ``check``
+    the stored tables are reconciled with the staged inputs afterwards and a failed
+    invariant raises ``WarehouseCheckError``.
     """
     layout = layout or default_layout(spark)
     progress("stage")
     stage_folder(spark, raw_dir, layout, schemas)
     progress("register")
     register_staged_tables(spark, layout)
-    return build_tables(spark, layout, progress)
+    counts = build_tables(spark, layout, progress)
+    if check:
+        progress("check")
+        failed = [r for r in reconcile_stored(spark, layout).collect() if not r["ok"]]
+        if failed:
+            raise WarehouseCheckError(failed)
+    return counts
+
+
+class WarehouseCheckError(RuntimeError):
+    """A stored warehouse table disagrees with its staged input."""
+
+
+def reconcile_stored(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Reconcile the stored warehouse tables of ``layout`` with its staged tables."""
+    staged = [spark.table(layout.staged_table(n)) for n in (ARRIVALS_DATASET, TEMPERATURE_DATASET,
+                                                             DEMOGRAPHICS_DATASET)]
+    stored = [spark.table(layout.warehouse_table(n)) for n in ("f_immigration_data", "d_time", "d_weather",
+                                                               "d_city_demo")]
+    return reconcile(*staged, *stored)
 
 
 def warehouse_descriptions(spark: SparkSession, layout: Layout) -> dict[str, str | None]:
