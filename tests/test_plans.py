@@ -50,3 +50,14 @@ def test_yearly_rollup_and_weather_share_one_shuffle(spark):
     text = tree(plan(climate.temperature_anomaly_by_year(spark, data_dir("sf0.001"))))
     # One exchange for both aggregations, one for the per-series window.
     assert text.count("Exchange") == 2
+
+
+def test_winner_per_key_aggregates_partially_before_the_shuffle(spark):
+    from wharf.plans import approximate, corrections
+
+    source = data_dir("sf0.001")
+    # A key holding a third of all rows still sends one partial row per task.
+    assert "partial_min(" in plan(arrivals.busiest_day_per_port(spark, source))
+    assert "partial_max(" in plan(corrections.merge_arrival_corrections(spark, source))
+    assert "partial_percentile_approx(" in plan(approximate.approx_stay_quantiles_by_port(spark, source))
+    assert "partial_approx_count_distinct(" in plan(approximate.approx_distinct_admissions_by_port(spark, source))
