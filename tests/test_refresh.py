@@ -318,3 +318,29 @@ def test_checked_refresh_fails_on_a_broken_table(spark, layout, raw_dir):
     store(spark, broken, "d_time", layout)
     bad = [r.name for r in refresh.reconcile_stored(spark, layout).collect() if not r.ok]
     assert bad == ["calendar_rows"]
+
+
+def test_line_numbers_are_exact_across_many_splits_and_files(spark, tmp_path):
+    # Made-up numeric CSV: two files, every 37th line damaged, read as many small splits.
+    folder = tmp_path / "many"
+    folder.mkdir()
+    expected_bad = []
+    for f in range(2):
+        lines = ["a,b"]
+        for i in range(2, 1202):
+            lines.append(f"{i},x{i}" if i % 37 == 0 else f"{i},{i * 2}")
+            if i % 37 == 0:
+                expected_bad.append((f"part{f}.csv", i))
+        (folder / f"part{f}.csv").write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        good, bad = read_csv_checked(spark, str(folder), "a long, b long")
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 4
+        got_bad = sorted((r.file.rsplit("/", 1)[-1], r.line_number) for r in bad.collect())
+        assert got_bad == sorted(expected_bad)
+        assert all(r.line == f"{r.line_number},x{r.line_number}" for r in bad.collect())
+        rows = good.collect()
+        assert len(rows) == 2 * 1200 - len(expected_bad) and all(r.b == 2 * r.a for r in rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
