@@ -344,3 +344,14 @@ def test_line_numbers_are_exact_across_many_splits_and_files(spark, tmp_path):
         assert len(rows) == 2 * 1200 - len(expected_bad) and all(r.b == 2 * r.a for r in rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_quoted_fields_parse_with_the_declared_schema(spark, tmp_path):
+    # Made-up lookup lines: a quoted comma, a doubled quote, a trailing blank, an empty field.
+    text = 'id,port\nAAA,"Alder, NY"\nBBB,"Say ""hi"""\nCCC,Cedar \nDDD,\n'
+    path = tmp_path / "ports.csv"
+    path.write_text(text)
+    good, bad = read_csv_checked(spark, str(path), "id string, port string")
+    assert bad.count() == 0
+    assert sorted(tuple(r) for r in good.collect()) == [
+        ("AAA", "Alder, NY"), ("BBB", 'Say "hi"'), ("CCC", "Cedar "), ("DDD", None)]
