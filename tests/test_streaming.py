@@ -20,7 +20,7 @@ def run_in_waves(spark, tmp_path, table, job, waves=3):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     for w in range(waves):
         rows.where(F.col("_w") == w).drop("_w").repartition(2).write.parquet(str(tmp_path / "in" / f"w{w}"))
-        result = job(spark, source, sink, ckpt)
+        result = job(spark, source, sink, ckpt, files_per_batch=1)
     # Starting again with nothing new changes nothing.
     again = job(spark, source, sink, ckpt)
     assert same(result, again)

@@ -33,9 +33,13 @@ from wharf.tables import IMMIGRATION_SCHEMA, SERIES_KEYS, TEMPERATURE_SCHEMA
 BATCH = "batch_id"
 
 
-def deliveries(spark: SparkSession, source: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files under ``source``, ``files_per_batch`` per batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def deliveries(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files under ``source``: all new files per batch, or at
+    most ``files_per_batch`` of them."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def _start(writer, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -145,21 +149,21 @@ YEAR_SERIES = ["year", *SERIES_KEYS]
 
 
 def start_fact_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+                      files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
     """Start appending fact rows; stop and start it again at any time."""
     records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
     return _start(_appending(fact_rows(records), sink), checkpoint, every)
 
 
 def start_calendar_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+                          files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
     """Start growing the calendar with arrival dates not seen before."""
     records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
     return _start(_appending(unseen_calendar_dates(records), sink), checkpoint, every)
 
 
 def start_port_day_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          files_per_batch: int = 1, every: str | None = None,
+                          files_per_batch: int | None = None, every: str | None = None,
                           late_limit: str | None = None) -> StreamingQuery:
     """Start keeping arrivals per port and day current."""
     records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
@@ -167,7 +171,7 @@ def start_port_day_stream(spark: SparkSession, source: str, sink: str, checkpoin
 
 
 def start_yearly_temperature_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                                    files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+                                    files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
     """Start keeping yearly mean temperatures per series current."""
     readings = deliveries(spark, source, TEMPERATURE_SCHEMA, files_per_batch)
     return _start(_upserting(yearly_temperatures(readings), sink), checkpoint, every)
@@ -180,7 +184,7 @@ def _to_completion(query: StreamingQuery) -> None:
 
 
 def stream_fact(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append one fact row per arriving record; returns the fact table read from the sink."""
     _to_completion(start_fact_stream(spark, source, sink, checkpoint, files_per_batch))
@@ -188,7 +192,7 @@ def stream_fact(
 
 
 def stream_calendar(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Add each arrival date not seen before to the calendar, once, with its attributes."""
     _to_completion(start_calendar_stream(spark, source, sink, checkpoint, files_per_batch))
@@ -196,7 +200,7 @@ def stream_calendar(
 
 
 def stream_port_day_counts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None,
     late_limit: str | None = None,
 ) -> DataFrame:
     """Keep arrivals per port and arrival day current; returns the current counts."""
@@ -205,7 +209,7 @@ def stream_port_day_counts(
 
 
 def stream_yearly_temperatures(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the yearly mean of every series current as monthly readings arrive."""
     _to_completion(start_yearly_temperature_stream(spark, source, sink, checkpoint, files_per_batch))
