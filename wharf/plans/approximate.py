@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wharf.operators.lookups import broadcast_if_small
 from wharf.plans.arrivals import stay_days
 from wharf.tables import IMMIGRATION, read_table
+from wharf.workspace import checkpoint_root
 
 # Relative standard deviation of the distinct-count sketch (about 12 KB per group).
 DISTINCT_RSD = 0.01
@@ -43,8 +44,10 @@ def _quantiles(df: DataFrame, key: str, value: str, probs: list[float], names: l
     values by construction.  Group sizes are counted first (a partial
     aggregate, one row per group) and joined back through a size-checked broadcast.
     """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
-    sizes = broadcast_if_small(sizes.withColumnRenamed(key, "_key"))
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_size")).withColumnRenamed(key, "_key")
+    # One row per group, written once so the size check and the join reuse it.
+    checkpoint_root(df.sparkSession)
+    sizes = broadcast_if_small(sizes.checkpoint())
     sized = df.join(sizes, df[key].eqNullSafe(sizes["_key"])).drop("_key")
     small = F.col("_size") < EXACT_BELOW
     grouped = sized.groupBy(key).agg(
