@@ -355,3 +355,23 @@ def test_quoted_fields_parse_with_the_declared_schema(spark, tmp_path):
     assert bad.count() == 0
     assert sorted(tuple(r) for r in good.collect()) == [
         ("AAA", "Alder, NY"), ("BBB", 'Say "hi"'), ("CCC", "Cedar "), ("DDD", None)]
+
+
+def test_refresh_with_declared_export_schemas_builds_the_same_warehouse(spark, tmp_path):
+    from tests.support import write_csv_export
+    from wharf.catalog.layout import Layout
+
+    raw = write_csv_export(spark, data_dir_of("odd"), str(tmp_path / "export"))
+    inferred = Layout(staging_dir=str(tmp_path / "s1"), warehouse_dir=str(tmp_path / "w1"),
+                      staging_db="inferred_staging", warehouse_db="inferred_dwh")
+    declared = Layout(staging_dir=str(tmp_path / "s2"), warehouse_dir=str(tmp_path / "w2"),
+                      staging_db="declared_staging", warehouse_db="declared_dwh")
+    refresh.build_warehouse(spark, raw, inferred)
+    refresh.build_warehouse(spark, raw, declared, schemas=refresh.EXPORT_SCHEMAS, check=True)
+    for table in DESCRIPTIONS:
+        a = spark.table(inferred.warehouse_table(table))
+        b = spark.table(declared.warehouse_table(table))
+        assert a.schema == b.schema, table
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0, table
+    staged = spark.table(declared.staged_table("immigration_data_sample"))
+    assert dict(staged.dtypes)["dtadfile"] == "string"

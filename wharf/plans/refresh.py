@@ -46,7 +46,18 @@ from wharf.plans.warehouse import (
 from wharf.sources.csv import read_csv
 from wharf.sources.manifest import raw_file_manifest
 from wharf.sources.parquet import overwrite_partitions, write_parquet, write_parquet_partitioned
-from wharf.tables import IMMIGRATION, RAW_TABLES, read_table
+from wharf.tables import (
+    AIRPORT_SCHEMA,
+    COUNTRY_SCHEMA,
+    DEMOGRAPHICS_SCHEMA,
+    IMMIGRATION,
+    IMMIGRATION_SCHEMA,
+    PORT_SCHEMA,
+    RAW_TABLES,
+    STATE_SCHEMA,
+    TEMPERATURE_SCHEMA,
+    read_table,
+)
 from wharf.workspace import fresh_workspace
 
 # Staged dataset names of the raw export files (file name without '.csv', '-' -> '_',
@@ -62,6 +73,18 @@ SEPARATORS = {DEMOGRAPHICS_DATASET: ";"}
 Progress = Callable[[str], None]
 T = TypeVar("T")
 
+# Declared schemas of the export files by dataset name, for refreshes that should not
+# pay a type-inference pass over every file (pass as ``schemas=EXPORT_SCHEMAS``).
+EXPORT_SCHEMAS = {
+    ARRIVALS_DATASET: IMMIGRATION_SCHEMA,
+    COUNTRY_DATASET: COUNTRY_SCHEMA,
+    PORT_DATASET: PORT_SCHEMA,
+    STATE_DATASET: STATE_SCHEMA,
+    TEMPERATURE_DATASET: TEMPERATURE_SCHEMA,
+    DEMOGRAPHICS_DATASET: DEMOGRAPHICS_SCHEMA,
+    "airport_codes_csv": AIRPORT_SCHEMA,
+}
+
 # Independent Spark jobs (one per staged file, one per table) submitted at the same time.
 CONCURRENT_JOBS = 4
 

@@ -37,3 +37,18 @@ TEMPERATURE_SCHEMA = (
     "dt date, AverageTemperature double, AverageTemperatureUncertainty double, "
     "City string, Country string, Latitude string, Longitude string"
 )
+
+# Declared schemas of the other raw tables, in file column order.
+DEMOGRAPHICS_SCHEMA = (
+    "City string, State string, Median_Age double, Male_Population bigint, Female_Population bigint, "
+    "Total_Population bigint, Number_of_Veterans bigint, Foreign_born bigint, "
+    "Average_Household_Size double, State_Code string, Race string, Count bigint"
+)
+COUNTRY_SCHEMA = "code bigint, i94ctry string"
+PORT_SCHEMA = "id string, port string"
+STATE_SCHEMA = "code string, state string"
+AIRPORT_SCHEMA = (
+    "ident string, type string, name string, elevation_ft double, continent string, iso_country string, "
+    "iso_region string, municipality string, gps_code string, iata_code string, local_code string, "
+    "coordinates string"
+)
