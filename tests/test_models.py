@@ -132,3 +132,13 @@ def test_forecast_equals_least_squares_line(spark):
             else:
                 want = max(0.0, y[0])
             assert math.isclose(got[(port, h)], want, rel_tol=1e-6, abs_tol=1e-6), (port, h)
+
+
+def test_country_stay_percentiles_rank_within_one_percent(spark):
+    rec = records(spark)
+    stays = rec.select(rec.i94res.cast("long").alias("c"), stay_days().alias("s")).where("s >= 0").collect()
+    groups = {}
+    for row in stays:
+        groups.setdefault(row.c, []).append(row.s)
+    result = a.approx_stay_quantiles_by_country(spark, data_dir("odd")).collect()
+    check_quantiles(result, groups, [0.5, 0.9, 0.99], ["p50", "p90", "p99"])

@@ -84,6 +84,16 @@ def approx_stay_quantiles_by_port(spark: SparkSession, source_dir: str) -> DataF
     return _quantiles(stays, "port_id", "stay", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], "long")
 
 
+def approx_stay_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of stay length per country of
+    residence (stays of zero days or more; NULL country is a group)."""
+    rec = read_table(spark, source_dir, IMMIGRATION)
+    stays = rec.select(F.col("i94res").cast("long").alias("country_code"), stay_days().alias("stay")).where(
+        F.col("stay") >= 0
+    )
+    return _quantiles(stays, "country_code", "stay", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], "long")
+
+
 # Default share and seed of the reproducible sample.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
