@@ -61,3 +61,9 @@ def test_winner_per_key_aggregates_partially_before_the_shuffle(spark):
     assert "partial_max(" in plan(corrections.merge_arrival_corrections(spark, source))
     assert "partial_percentile_approx(" in plan(approximate.approx_stay_quantiles_by_port(spark, source))
     assert "partial_approx_count_distinct(" in plan(approximate.approx_distinct_admissions_by_port(spark, source))
+
+
+def test_known_date_filters_reach_the_scan(spark):
+    source = data_dir("sf0.001")
+    assert "PushedFilters: [IsNotNull(arrdate)]" in plan(arrivals.arrivals_by_weekday(spark, source))
+    assert "IsNotNull(arrdate), IsNotNull(depdate)" in plan(arrivals.stay_length_by_visa(spark, source))

@@ -28,6 +28,11 @@ def _records(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, IMMIGRATION)
 
 
+def _known(c: str) -> Column:
+    """``c`` is not NULL; written on raw columns so the filter reaches the Parquet scan."""
+    return F.col(c).isNotNull()
+
+
 def _arrival(c: str = "arrdate") -> Column:
     return epoch_days_to_date(c)
 
@@ -56,9 +61,10 @@ def stay_days() -> Column:
 
 def arrivals_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly arrivals per country of residence with the country's name."""
-    rec = _records(spark, source_dir).select("i94res", _arrival().alias("d"))
+    rec = _records(spark, source_dir).where(F.col("i94res").isNotNull() & _known("arrdate"))
+    rec = rec.select("i94res", _arrival().alias("d"))
     counts = (
-        rec.where(F.col("i94res").isNotNull() & F.col("d").isNotNull())
+        rec
         .groupBy("i94res", F.year("d").alias("year"), F.month("d").alias("month"))
         .agg(_rows().alias("arrivals"))
     )
@@ -132,7 +138,7 @@ def arrivals_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     instead of joining the fact to the calendar table; the result is the same and the
     fact is never shuffled for a join.
     """
-    d = _records(spark, source_dir).select(_arrival().alias("d")).where(F.col("d").isNotNull())
+    d = _records(spark, source_dir).where(_known("arrdate")).select(_arrival().alias("d"))
     return d.groupBy(
         F.year("d").cast("long").alias("year"), F.dayofweek("d").cast("long").alias("dayofweek")
     ).agg(_rows().alias("arrivals"))
@@ -140,27 +146,27 @@ def arrivals_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per year and Sunday-based week number (0-53)."""
-    d = _records(spark, source_dir).select(_arrival().alias("d")).where(F.col("d").isNotNull())
+    d = _records(spark, source_dir).where(_known("arrdate")).select(_arrival().alias("d"))
     return d.groupBy(F.year("d").cast("long").alias("year"), sunday_week("d").alias("weekofyear")).agg(
         _rows().alias("arrivals")
     )
 
 
 def _port_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    rec = _records(spark, source_dir).select(F.col("i94port").alias("port_id"), _arrival().alias("arrival_date"))
+    rec = _records(spark, source_dir).where(_known("i94port") & _known("arrdate"))
+    rec = rec.select(F.col("i94port").alias("port_id"), _arrival().alias("arrival_date"))
     return (
-        rec.where(F.col("port_id").isNotNull() & F.col("arrival_date").isNotNull())
-        .groupBy("port_id", "arrival_date")
+        rec.groupBy("port_id", "arrival_date")
         .agg(_rows().alias("arrivals"))
     )
 
 
 def top_ports_per_month(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` busiest ports of each arrival month, ties at the cut kept."""
-    rec = _records(spark, source_dir).select(F.col("i94port").alias("port_id"), _arrival().alias("d"))
+    rec = _records(spark, source_dir).where(_known("i94port") & _known("arrdate"))
+    rec = rec.select(F.col("i94port").alias("port_id"), _arrival().alias("d"))
     counts = (
-        rec.where(F.col("port_id").isNotNull() & F.col("d").isNotNull())
-        .groupBy(F.year("d").alias("year"), F.month("d").alias("month"), "port_id")
+        rec.groupBy(F.year("d").alias("year"), F.month("d").alias("month"), "port_id")
         .agg(_rows().alias("arrivals"))
     )
     return top_with_ties(counts, ["year", "month"], F.col("arrivals").desc(), k)
@@ -210,8 +216,8 @@ def visa_mix_per_port(spark: SparkSession, source_dir: str) -> DataFrame:
 def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips with both dates per visa class: count, mean and longest stay, negative stays."""
     rec = _records(spark, source_dir)
-    stays = rec.select(F.col("visatype").alias("visa_type"), stay_days().alias("stay")).where(
-        F.col("stay").isNotNull()
+    stays = rec.where(_known("arrdate") & _known("depdate")).select(
+        F.col("visatype").alias("visa_type"), stay_days().alias("stay")
     )
     ok = F.col("stay") >= 0
     return stays.groupBy("visa_type").agg(
@@ -226,8 +232,8 @@ def stay_length_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips with both dates per country of residence, with the country's name:
     count, mean and longest non-negative stay, and stays dated before arrival."""
     rec = _records(spark, source_dir)
-    stays = rec.select("i94res", stay_days().alias("stay")).where(
-        F.col("i94res").isNotNull() & F.col("stay").isNotNull()
+    stays = rec.where(_known("i94res") & _known("arrdate") & _known("depdate")).select(
+        "i94res", stay_days().alias("stay")
     )
     ok = F.col("stay") >= 0
     per_country = stays.groupBy("i94res").agg(
@@ -258,8 +264,8 @@ def stay_bucket(stay: Column) -> Column:
 def stay_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips per visa category and stay-length bucket."""
     rec = _records(spark, source_dir)
-    stays = rec.select(code_as_text(rec, "i94visa").alias("visa_category"), stay_days().alias("stay")).where(
-        F.col("stay").isNotNull()
+    stays = rec.where(_known("arrdate") & _known("depdate")).select(
+        code_as_text(rec, "i94visa").alias("visa_category"), stay_days().alias("stay")
     )
     return stays.groupBy("visa_category", stay_bucket(F.col("stay")).alias("bucket")).agg(_rows().alias("trips"))
 
