@@ -79,7 +79,7 @@ def approx_age_quantiles_by_visa(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_stay_quantiles_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of stay length per port."""
-    rec = read_table(spark, source_dir, IMMIGRATION)
+    rec = read_table(spark, source_dir, IMMIGRATION).where(F.col("arrdate").isNotNull() & F.col("depdate").isNotNull())
     stays = rec.select(F.col("i94port").alias("port_id"), stay_days().alias("stay")).where(F.col("stay") >= 0)
     return _quantiles(stays, "port_id", "stay", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], "long")
 
@@ -87,7 +87,7 @@ def approx_stay_quantiles_by_port(spark: SparkSession, source_dir: str) -> DataF
 def approx_stay_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of stay length per country of
     residence (stays of zero days or more; NULL country is a group)."""
-    rec = read_table(spark, source_dir, IMMIGRATION)
+    rec = read_table(spark, source_dir, IMMIGRATION).where(F.col("arrdate").isNotNull() & F.col("depdate").isNotNull())
     stays = rec.select(F.col("i94res").cast("long").alias("country_code"), stay_days().alias("stay")).where(
         F.col("stay") >= 0
     )
