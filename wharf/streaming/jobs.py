@@ -132,9 +132,9 @@ def port_day_counts(records: DataFrame, late_limit: str | None = None) -> DataFr
     port and day.  With a limit such as ``'120 days'`` Spark's watermark drops rows
     arriving later than that behind the newest arrival day and evicts older state.
     """
-    days = records.select(
+    days = records.where(F.col("arrdate").isNotNull()).select(
         F.col("i94port").alias("port_id"), epoch_days_to_date("arrdate").alias("arrival_date")
-    ).where(F.col("arrival_date").isNotNull())
+    )
     if late_limit is None:
         return days.groupBy(*PORT_DAY).agg(F.count(F.lit(1)).alias("arrivals"))
     timed = days.withColumn("_day", F.col("arrival_date").cast("timestamp")).withWatermark("_day", late_limit)
