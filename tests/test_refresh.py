@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from wharf.catalog.tables import replace_table_as, table_description
-from wharf.plans import refresh
+from wharf.plans import monthly, refresh
 from wharf.plans.warehouse import DESCRIPTIONS, build_weather
 from wharf.sources.csv import read_csv_checked
 from wharf.sources.manifest import raw_file_manifest
@@ -175,8 +175,8 @@ def test_quarantine_keeps_every_bad_line(spark, tmp_path):
 
 def test_partition_refresh_touches_only_its_month(spark, layout):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    staged = {(r.i94yr, r.i94mon): r.rows for r in refresh.stage_arrivals_partitioned(spark, source, layout).collect()}
-    path = layout.staged_path(refresh.PARTITIONED_DATASET)
+    staged = {(r.i94yr, r.i94mon): r.rows for r in monthly.stage_arrivals_partitioned(spark, source, layout).collect()}
+    path = layout.staged_path(monthly.PARTITIONED_DATASET)
 
     def files():
         found = {}
@@ -187,16 +187,16 @@ def test_partition_refresh_touches_only_its_month(spark, layout):
         return found
 
     # Refreshing stages the dataset again first; take the files after that staging.
-    refresh.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
+    monthly.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
     before = files()
     records = spark.read.parquet(f"{source}/immigration_records.parquet")
-    refresh.refresh_month(spark, path, records.where("i94yr = 2016 AND i94mon = 3"))
+    monthly.refresh_month(spark, path, records.where("i94yr = 2016 AND i94mon = 3"))
     after_files = files()
     changed = {k for k in before if before[k] != after_files[k]}
     assert changed == {("i94yr=2016.0", "i94mon=3.0")}
     after = spark.read.parquet(path).groupBy("i94yr", "i94mon").count()
     assert {(r.i94yr, r.i94mon): r["count"] for r in after.collect()} == staged
-    again = refresh.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
+    again = monthly.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
     assert {(r.i94yr, r.i94mon): r.rows for r in again.collect()} == staged
 
 
@@ -240,11 +240,11 @@ def data_dir_of(name):
 
 def test_partitioned_dataset_registers_with_all_partitions(spark, layout):
     source = data_dir_of("sf0.001")
-    refresh.stage_arrivals_partitioned(spark, source, layout)
+    monthly.stage_arrivals_partitioned(spark, source, layout)
     report = {r.table_name: r.rows for r in refresh.register_staged_tables(spark, layout).collect()}
     total = spark.read.parquet(f"{source}/immigration_records.parquet").count()
-    assert report[refresh.PARTITIONED_DATASET] == total
-    assert spark.table(layout.staged_table(refresh.PARTITIONED_DATASET)).where("i94mon = 12").count() > 0
+    assert report[monthly.PARTITIONED_DATASET] == total
+    assert spark.table(layout.staged_table(monthly.PARTITIONED_DATASET)).where("i94mon = 12").count() > 0
 
 
 def test_declared_schema_skips_inference(spark, layout, raw_dir):

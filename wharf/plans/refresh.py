@@ -45,7 +45,7 @@ from wharf.plans.warehouse import (
 )
 from wharf.sources.csv import read_csv
 from wharf.sources.manifest import raw_file_manifest
-from wharf.sources.parquet import overwrite_partitions, write_parquet, write_parquet_partitioned
+from wharf.sources.parquet import write_parquet, write_parquet_partitioned
 from wharf.tables import (
     AIRPORT_SCHEMA,
     COUNTRY_SCHEMA,
@@ -303,62 +303,6 @@ def warehouse_descriptions(spark: SparkSession, layout: Layout) -> dict[str, str
     return {t: table_description(spark, layout.warehouse_table(t)) for t in WAREHOUSE_TABLES}
 
 
-# ---------------------------------------------------------------- partitioned staging
-
-PARTITIONED_DATASET = "immigration_records_by_month"
-FILE_MONTH = ["i94yr", "i94mon"]
-
-
-def _partition_counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).groupBy(*FILE_MONTH).agg(F.count(F.lit(1)).alias("rows"))
-
-
-def stage_arrivals_partitioned(spark: SparkSession, source_dir: str, layout: Layout | None = None) -> DataFrame:
-    """Stage the arrival records with one folder per file year and month.
-
-    The whole dataset is replaced, including partitions the new data lacks.  Returns
-    the rows of each partition as read back from the staged files.
-    """
-    layout = layout or default_layout(spark)
-    path = layout.staged_path(PARTITIONED_DATASET)
-    write_parquet_partitioned(read_table(spark, source_dir, IMMIGRATION), path, FILE_MONTH)
-    return _partition_counts(spark, path)
-
-
-def refresh_month(spark: SparkSession, path: str, delivery: DataFrame) -> None:
-    """Rewrite only the file months present in ``delivery``; rerunning changes nothing."""
-    overwrite_partitions(delivery, path, FILE_MONTH)
-
-
-def latest_file_month(records: DataFrame) -> tuple[float, float]:
-    """The greatest (file year, file month) of the records."""
-    row = records.agg(F.max(F.struct(*FILE_MONTH)).alias("m")).collect()[0]["m"]
-    return row["i94yr"], row["i94mon"]
-
-
-def refresh_arrivals_month(
-    spark: SparkSession,
-    source_dir: str,
-    year: float | None = None,
-    month: float | None = None,
-    layout: Layout | None = None,
-) -> DataFrame:
-    """Stage the records partitioned, then replace one file month from a new delivery.
-
-    The delivery is the table's rows of that month (by default the latest month), so
-    the refreshed dataset reads back equal to the staged one.
-    """
-    layout = layout or default_layout(spark)
-    path = layout.staged_path(PARTITIONED_DATASET)
-    stage_arrivals_partitioned(spark, source_dir, layout)
-    records = read_table(spark, source_dir, IMMIGRATION)
-    if year is None or month is None:
-        year, month = latest_file_month(records)
-    delivery = records.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
-    refresh_month(spark, path, delivery)
-    return _partition_counts(spark, path)
-
-
 # ---------------------------------------------------------------- catalog queries
 
 
@@ -423,8 +367,6 @@ def weather_by_sql(spark: SparkSession, source_dir: str, layout: Layout | None =
 
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
-PARTITION_COUNTS_SQL = "SELECT i94yr, i94mon, count(*) AS rows FROM immigration_records GROUP BY ALL"
-
 REGISTER_SOURCE_TABLES_SQL = """
 SELECT 'immigration_records' AS table_name, count(*) AS rows, CAST(23 AS INTEGER) AS columns
 FROM immigration_records
