@@ -266,8 +266,9 @@ def build_warehouse(
 ) -> DataFrame:
     """Full refresh from the raw CSV folder; returns each warehouse table's row count.
 
-    ``progress`` is called with the name of each step before it starts; ``schemas``
-    declares raw schemas by dataset name instead of inferring them.  With ``check``
+    ``progress`` is called with the name of each step before it starts (table builds
+    run concurrently, so it may be called from several threads); ``schemas`` declares
+    raw schemas by dataset name instead of inferring them.  With ``check``
     the stored tables are reconciled with the staged inputs afterwards and a failed
     invariant raises ``WarehouseCheckError``.
     """
