@@ -93,8 +93,9 @@ def monthly_port_history(records: DataFrame) -> DataFrame:
     span = records.agg(F.min(file_month).alias("first"), F.max(file_month).alias("last")).collect()[0]
     month = F.trunc(epoch_days_to_date("arrdate"), "month")
     counts = (
-        records.select(F.col("i94port").alias("port_id"), month.alias("month"))
-        .where(F.col("port_id").isNotNull() & F.col("month").between(span["first"], span["last"]))
+        records.where(F.col("i94port").isNotNull() & F.col("arrdate").isNotNull())
+        .select(F.col("i94port").alias("port_id"), month.alias("month"))
+        .where(F.col("month").between(span["first"], span["last"]))
         .groupBy("port_id", "month")
         .agg(F.count(F.lit(1)).alias("arrivals"))
     )
