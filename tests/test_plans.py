@@ -67,3 +67,13 @@ def test_known_date_filters_reach_the_scan(spark):
     source = data_dir("sf0.001")
     assert "PushedFilters: [IsNotNull(arrdate)]" in plan(arrivals.arrivals_by_weekday(spark, source))
     assert "IsNotNull(arrdate), IsNotNull(depdate)" in plan(arrivals.stay_length_by_visa(spark, source))
+
+
+def test_label_pivot_is_one_aggregation(spark):
+    from wharf.plans.staging import renamed_demographics
+    from wharf.plans.warehouse import city_demo_rows
+    from wharf.tables import DEMOGRAPHICS, read_table
+
+    rows = city_demo_rows(renamed_demographics(read_table(spark, data_dir("sf0.001"), DEMOGRAPHICS)))
+    text = tree(plan(rows))
+    assert text.count("Exchange") == 1 and text.count("HashAggregate") == 2
