@@ -93,7 +93,7 @@ class Vocabulary(dict):
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     """The KNOWN_WORDS most frequent words with their counts, and sums for all others."""
-    frequent = counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect()
+    frequent = counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).checkpoint().collect()
     if not frequent:
         return Vocabulary([], {})
     last = frequent[-1]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,16 @@ TOKENIZER = "word_bpe_49k.json"
 LENGTH = 2048
 END = 1
 BLOCK_TOKENS = 4_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 ID_BITS = 33  # sequences a task may number
 
 
 class WordCache:
     """Token ids of texts, as little-endian 32-bit numbers, with the ids of words kept.
 
-    For tokenizers that drop white space and never join what it separates: the ids of a text
-    are then those of its words in turn.
+    For tokenizers that drop white space and case and never join letters with what surrounds
+    them: the ids of a text are then those of its words in turn.  The first ``size`` words are
+    kept, which takes in the frequent ones.
     """
 
     def __init__(self, tokenizer, size: int = CACHED_WORDS):
@@ -42,15 +44,41 @@ class WordCache:
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         split = [text.split() if text else [] for text in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > self.size:
-            self.known = {}
-            new = list({w for words in split for w in words})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            encoded = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        known = self.known
+        new = {w: _parts(w) for w in set().union(*split) - known.keys()}
+        parts = [p for p in {p for ps in new.values() for p in ps} if p not in known]
+        ids = {}
+        for at in range(0, len(parts), 10_000):
+            some = parts[at:at + 10_000]
+            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
+            ids.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, encoded))
+        ids.update([(w, b"".join(ids[p] if p in ids else known[p] for p in ps)) for w, ps in new.items()])
+        if len(known) < self.size:
+            known.update(ids)
+            ids = {}
+        if ids:
+            return [b"".join([known[w] if w in known else ids[w] for w in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    """A word in lower case, apart from a full stop or comma after an ASCII letter or digit.
+
+    What may be the name of a special token stays as it is.
+    """
+    if b"<|" in word:
+        return (word,)
+    word = word.lower()
+    return (word[:-1], word[-1:]) if word[-1:] in (b".", b",") and word[-2:-1].isalnum() else (word,)
+
+
+@lru_cache(1)
+def word_cache(path: str) -> WordCache:
+    """The cache of a tokenizer file, shared by the tasks that a Python worker runs in turn."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
+    from tokenizers import Tokenizer
+
+    return WordCache(Tokenizer.from_file(path))
 
 
 class RoomTree:
@@ -137,9 +165,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, en
     last = int(end).to_bytes(4, "little")
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        cache = WordCache(Tokenizer.from_file(path))
+        cache = word_cache(path)
         number = TaskContext.get().partitionId() << ID_BITS
         keys, tokens, held, arrow = [], [], 0, None
 
