@@ -142,3 +142,16 @@ def test_country_stay_percentiles_rank_within_one_percent(spark):
         groups.setdefault(row.c, []).append(row.s)
     result = a.approx_stay_quantiles_by_country(spark, data_dir("odd")).collect()
     check_quantiles(result, groups, [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark):
+    def sampled():
+        return sorted(r.cicid for r in a.sample_immigration_records(spark, data_dir("sf0.01"), 0.05, 3).collect())
+
+    before, setting = sampled(), "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "200000")
+    try:
+        assert sampled() == before
+    finally:
+        spark.conf.set(setting, usual)

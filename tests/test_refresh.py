@@ -270,14 +270,14 @@ def test_failure_in_one_concurrent_build_is_raised(spark, layout, raw_dir):
     assert refresh.warehouse_descriptions(spark, layout) == DESCRIPTIONS
 
 
-def test_stage_file_reads_the_raw_file_when_no_rows_are_given(spark, layout, raw_dir):
-    path = refresh.stage_file(spark, raw_dir, "us-cities-demographics", layout)
-    assert path.endswith("us_cities_demographics.parquet")
-    assert spark.read.parquet(path).count() == 8
-    rows = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/immigration_records.parquet")
-    path = refresh.stage_file(spark, raw_dir, "immigration_data_sample", layout, rows, ["i94yr", "i94mon"])
-    assert spark.read.parquet(path).count() == rows.count()
-    assert any(d.startswith("i94yr=") for d in os.listdir(path))
+def test_file_names_with_pattern_characters_are_staged(spark, layout, tmp_path):
+    # Made-up exports: one named like a pattern, one hidden although it looks like a partition.
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a[1].csv").write_text("x,y\n1,2\n3,4\n")
+    (tmp_path / "raw" / "_x=1.csv").write_text("x,y\n1,2\n")
+    staged = refresh.stage_folder(spark, str(tmp_path / "raw"), layout).collect()
+    assert [tuple(r) for r in staged] == [("a[1]", 2)]
+    assert "_x=1" not in [r.dataset for r in refresh.raw_file_manifest(spark, str(tmp_path / "raw")).collect()]
 
 
 def test_partitioned_staging_replaces_the_whole_dataset(spark, tmp_path):
@@ -375,3 +375,19 @@ def test_refresh_with_declared_export_schemas_builds_the_same_warehouse(spark, t
         assert a.count() == b.count() and a.exceptAll(b).count() == 0, table
     staged = spark.table(declared.staged_table("immigration_data_sample"))
     assert dict(staged.dtypes)["dtadfile"] == "string"
+
+
+def test_checked_reader_loses_no_line_when_splits_change_before_reading(spark, tmp_path):
+    # Made-up export with damaged and empty lines among good ones.
+    lines = ["a,b", *(f"{i},{i}" if i % 50 else ("" if i % 100 else "x,y,z") for i in range(1, 5001))]
+    (tmp_path / "rows.csv").write_text("\n".join(lines) + "\n")
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "4000")
+        good, bad = read_csv_checked(spark, str(tmp_path / "rows.csv"), "a long, b long")
+        spark.conf.set(setting, "9000")
+        assert (good.count(), bad.count()) == (4900, 100)
+        assert {lines[r.line_number - 1] for r in bad.collect()} == {"", "x,y,z"}
+    finally:
+        spark.conf.set(setting, usual)

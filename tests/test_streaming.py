@@ -118,12 +118,3 @@ def test_running_stream_stopped_mid_run_then_restarted(spark, tmp_path):
     running = jobs.start_fact_stream(spark, source, fact_sink, fact_ckpt, files_per_batch=1, every="200 milliseconds")
     _stop_after_batches(running, 1)
     assert same(jobs.stream_fact(spark, source, fact_sink, fact_ckpt), build_fact(rows))
-
-
-def test_lateness_bound_wider_than_the_data_changes_nothing(spark, tmp_path):
-    rows = read_table(spark, data_dir("odd"), "immigration_records")
-    rows.repartition(3).write.parquet(str(tmp_path / "in" / "all"))
-    source = str(tmp_path / "in" / "*" / "*.parquet")
-    result = jobs.stream_port_day_counts(spark, source, str(tmp_path / "sink"), str(tmp_path / "ckpt"),
-                                         late_limit="3650 days")
-    assert same(result, jobs.port_day_counts(rows))

@@ -1,25 +1,20 @@
 """Approximate aggregates and sampling over the arrival records.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles) are built per task and merged, so memory per group is fixed and a port
-holding a third of all records costs no more than any other.  Quantiles of groups
-too small for a sketch's rounding are computed exactly from bounded lists.
+Distinct counts use HyperLogLog++ sketches and quantiles use counts per value.  Both are
+built per task and merged, so a port holding a third of all records costs no more than
+any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wharf.operators.lookups import broadcast_if_small
 from wharf.plans.arrivals import stay_days
 from wharf.tables import IMMIGRATION, read_table
-from wharf.workspace import checkpoint_root
 
 # Relative standard deviation of the distinct-count sketch (about 12 KB per group).
 DISTINCT_RSD = 0.01
-# Quantile sketch accuracy: the rank error is at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_admissions_by_port(spark: SparkSession, source_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -30,44 +25,27 @@ def approx_distinct_admissions_by_port(spark: SparkSession, source_dir: str, rsd
     )
 
 
-# Groups with fewer values than this get exact nearest-rank quantiles: below 100
-# values, 1% of n is less than one rank, finer than a sketch's rounding.
-EXACT_BELOW = 100
-
-
 def _quantiles(df: DataFrame, key: str, value: str, probs: list[float], names: list[str], cast: str | None) -> DataFrame:
     """Per ``key``: n and the ``probs`` quantiles of ``value``.
 
-    Large groups use a quantile sketch (rank error at most n / QUANTILE_ACCURACY plus
-    less than one rank of rounding).  Groups under EXACT_BELOW values are listed and
-    an element at an exact rank is taken; those lists hold fewer than EXACT_BELOW
-    values by construction.  Group sizes are counted first (a partial
-    aggregate, one row per group) and joined back through a size-checked broadcast.
+    Rows are counted per group and value first; running sums over those counts give the
+    rank of every value.  Ages and stays take few distinct values, so what is ranked stays
+    small however many rows a group has.
     """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_size")).withColumnRenamed(key, "_key")
-    # One row per group, written once so the size check and the join reuse it.
-    checkpoint_root(df.sparkSession)
-    sizes = broadcast_if_small(sizes.checkpoint())
-    sized = df.join(sizes, df[key].eqNullSafe(sizes["_key"])).drop("_key")
-    small = F.col("_size") < EXACT_BELOW
-    grouped = sized.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, probs, QUANTILE_ACCURACY).alias("_q"),
-        F.sort_array(F.collect_list(F.when(small, F.col(value)))).alias("_values"),
-    )
-    n = F.col("n")
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(key)
+    ranked = counts.withColumn("n", F.sum("_rows").over(group)).withColumn(
+        "_last", F.sum("_rows").over(group.orderBy(value)))
     picks = []
-    for i, q in enumerate(probs):
+    for q, name in zip(probs, names):
         # The nearest rank when it lies within 1% of n of q * n, else the ceiling rank
         # (which always has at most (q + 1%) n values below it and (q - 1%) n at or below).
-        target = F.lit(q) * n
+        target = F.lit(q) * F.col("n")
         nearest = F.round(target)
-        chosen = F.when(F.abs(nearest - target) <= F.lit(0.01) * n, nearest).otherwise(F.ceil(target))
-        rank = F.least(F.greatest(chosen.cast("int"), F.lit(1)), n.cast("int"))
-        exact = F.element_at(F.col("_values"), rank)
-        pick = F.when(n < EXACT_BELOW, exact).otherwise(F.col("_q")[i])
-        picks.append((pick.cast(cast) if cast else pick.cast("double")).alias(names[i]))
-    return grouped.select(key, "n", *picks)
+        chosen = F.when(F.abs(nearest - target) <= F.lit(0.01) * F.col("n"), nearest).otherwise(F.ceil(target))
+        rank = F.least(F.greatest(chosen.cast("long"), F.lit(1)), F.col("n"))
+        picks.append(F.min(F.when(F.col("_last") >= rank, F.col(value))).cast(cast or "double").alias(name))
+    return ranked.groupBy(key).agg(F.max("n").alias("n"), *picks)
 
 
 def approx_age_quantiles_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,6 +80,11 @@ SAMPLE_SEED = 42
 def sample_immigration_records(
     spark: SparkSession, source_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Keep each record (repeats separately) with probability ``fraction``; same seed and
-    input give the same rows."""
-    return read_table(spark, source_dir, IMMIGRATION).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each record (repeats separately) with probability ``fraction``.
+
+    A record is chosen by a hash of the seed and its place in its file, so the same seed and
+    input give the same rows however the files are split.
+    """
+    rec = read_table(spark, source_dir, IMMIGRATION)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return rec.where(F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))

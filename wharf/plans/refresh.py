@@ -44,7 +44,7 @@ from wharf.plans.warehouse import (
     store,
 )
 from wharf.sources.csv import read_csv
-from wharf.sources.manifest import raw_file_manifest
+from wharf.sources.manifest import literal_path, raw_file_manifest
 from wharf.sources.parquet import write_parquet, write_parquet_partitioned
 from wharf.tables import (
     AIRPORT_SCHEMA,
@@ -127,32 +127,6 @@ def stage_raw_file(spark: SparkSession, path: str, dataset: str, schema: StructT
     return rows
 
 
-def stage_file(
-    spark: SparkSession,
-    raw_dir: str,
-    name: str,
-    layout: Layout,
-    df: DataFrame | None = None,
-    partition_by: list[str] | None = None,
-) -> str:
-    """Stage one dataset, replacing earlier output; returns the staged path.
-
-    ``name`` is the raw file name without ``.csv``; the dataset is named from it as the
-    manifest names files.  Without ``df`` the raw file ``<raw_dir>/<name>.csv`` is read
-    first (header, inferred types).  With ``partition_by`` the dataset gets one folder
-    per value and is replaced whole.
-    """
-    dataset = name.replace("-", "_").lower()
-    rows = df if df is not None else read_csv(spark, f"{raw_dir.rstrip('/')}/{name}.csv",
-                                               sep=SEPARATORS.get(dataset, ","))
-    path = layout.staged_path(dataset)
-    if partition_by:
-        write_parquet_partitioned(rows, path, partition_by)
-    else:
-        write_parquet(rows, path)
-    return path
-
-
 def stage_folder(
     spark: SparkSession, raw_dir: str, layout: Layout | None = None, schemas: Schemas | None = None
 ) -> DataFrame:
@@ -172,8 +146,8 @@ def stage_folder(
 
     def stage(f) -> tuple[str, int]:
         path = layout.staged_path(f["dataset"])
-        write_parquet(stage_raw_file(spark, f["path"], f["dataset"], schemas.get(f["dataset"])), path)
-        return f["dataset"], spark.read.parquet(path).count()
+        write_parquet(stage_raw_file(spark, literal_path(f["path"]), f["dataset"], schemas.get(f["dataset"])), path)
+        return f["dataset"], spark.read.parquet(literal_path(path)).count()
 
     written = concurrently([lambda f=f: stage(f) for f in sorted(files, key=lambda f: f["dataset"])])
     return spark.createDataFrame(written, "dataset string, rows bigint")

@@ -125,24 +125,15 @@ def unseen_calendar_dates(records: DataFrame) -> DataFrame:
 PORT_DAY = ["port_id", "arrival_date"]
 
 
-def port_day_counts(records: DataFrame, late_limit: str | None = None) -> DataFrame:
+def port_day_counts(records: DataFrame) -> DataFrame:
     """Arrivals per port and arrival day; late rows count on their own day.
 
-    Without ``late_limit`` no row is ever dropped and the state keeps one entry per
-    port and day.  With a limit such as ``'120 days'`` Spark's watermark drops rows
-    arriving later than that behind the newest arrival day and evicts older state.
+    No row is ever dropped for lateness; the state keeps one entry per port and day.
     """
     days = records.where(F.col("arrdate").isNotNull()).select(
         F.col("i94port").alias("port_id"), epoch_days_to_date("arrdate").alias("arrival_date")
     )
-    if late_limit is None:
-        return days.groupBy(*PORT_DAY).agg(F.count(F.lit(1)).alias("arrivals"))
-    timed = days.withColumn("_day", F.col("arrival_date").cast("timestamp")).withWatermark("_day", late_limit)
-    return (
-        timed.groupBy("port_id", "_day")
-        .agg(F.count(F.lit(1)).alias("arrivals"))
-        .select("port_id", F.col("_day").cast("date").alias("arrival_date"), "arrivals")
-    )
+    return days.groupBy(*PORT_DAY).agg(F.count(F.lit(1)).alias("arrivals"))
 
 
 YEAR_SERIES = ["year", *SERIES_KEYS]
@@ -163,11 +154,10 @@ def start_calendar_stream(spark: SparkSession, source: str, sink: str, checkpoin
 
 
 def start_port_day_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          files_per_batch: int | None = None, every: str | None = None,
-                          late_limit: str | None = None) -> StreamingQuery:
+                          files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
     """Start keeping arrivals per port and day current."""
     records = deliveries(spark, source, IMMIGRATION_SCHEMA, files_per_batch)
-    return _start(_upserting(port_day_counts(records, late_limit), sink), checkpoint, every)
+    return _start(_upserting(port_day_counts(records), sink), checkpoint, every)
 
 
 def start_yearly_temperature_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -200,11 +190,10 @@ def stream_calendar(
 
 
 def stream_port_day_counts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None,
-    late_limit: str | None = None,
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep arrivals per port and arrival day current; returns the current counts."""
-    _to_completion(start_port_day_stream(spark, source, sink, checkpoint, files_per_batch, late_limit=late_limit))
+    _to_completion(start_port_day_stream(spark, source, sink, checkpoint, files_per_batch))
     return latest_values(spark, sink, PORT_DAY, ["arrivals"])
 
 
