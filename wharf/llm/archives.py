@@ -81,7 +81,7 @@ def _with_shards(records: DataFrame, shard_bytes: int) -> DataFrame:
         return records.withColumn("shard", F.lit(0.0))
     splits = [float("-inf"), *bounds, float("inf")]
     return Bucketizer(splits=splits, inputCol="place", outputCol="shard", handleInvalid="keep").transform(
-        records.withColumn("place", F.col("page_id").cast("double"))).drop("place")
+        records.withColumn("place", F.coalesce(F.col("page_id").cast("double"), F.lit(float("nan"))))).drop("place")
 
 
 def _records(pages: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ vote.  Related languages are thus separated by what distinguishes just these two
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm.rows import column, utf8, with_fields
+from wharf.llm.rows import column, utf8
 from wharf.tables import read_table
 from wharf.workspace import fresh_workspace
 
@@ -36,6 +36,7 @@ BATCH = 4096
 RATE = 0.5
 COUNTED_WORDS = 300_000
 
+FIELDS = ["n_words", "log_likelihood", "score"]
 CLASSES = OWN_CLASS + ENDINGS
 EDGE = CLASSES  # stands for what lies before the first and after the last word
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -196,7 +197,7 @@ def pseudo_likelihood(docs: DataFrame, text: str = "text", rounds: int = ROUNDS)
     each count.  Intermediate tables are kept in the session's checkpoint folder.
     """
     spark, folder = docs.sparkSession, fresh_workspace(docs.sparkSession, "masked_lm")
-    kept = [column(c) for c in docs.columns if c.lower() != text.lower()]
+    kept = [column(c) for c in docs.columns if c.lower() not in (text.lower(), *FIELDS)]
     count_words(docs.select(column(text).alias("text"))).write.parquet(f"{folder}/counts")
     vocabulary = spark.sparkContext.broadcast(learn_vocabulary(spark.read.parquet(f"{folder}/counts")))
 
@@ -206,7 +207,7 @@ def pseudo_likelihood(docs: DataFrame, text: str = "text", rounds: int = ROUNDS)
             [pa.array([bytes(c for c, _ in words) for words in out], pa.binary()),
              pa.array([sum(p for _, p in words) for words in out], pa.float64())], ["classes", "within"])
 
-    coded = docs.select(F.struct(*kept or [F.lit(0)]).alias("row"), F.arrow_udf(code, "classes binary, within double")(
+    coded = docs.select(F.struct(*kept).alias("row"), F.arrow_udf(code, "classes binary, within double")(
         column(text)).alias("coded")).select("row", "coded.*")
     coded.write.parquet(f"{folder}/coded")
     coded, network = spark.read.parquet(f"{folder}/coded"), Network()
@@ -226,10 +227,7 @@ def pseudo_likelihood(docs: DataFrame, text: str = "text", rounds: int = ROUNDS)
 
     total = F.col("within") + F.arrow_udf(read, "double")("classes")
     out = coded.select("row", F.octet_length("classes").cast("long").alias("n_words"), total.alias("log_likelihood"))
-    result = F.struct("n_words", "log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)").alias("score"))
-    names = ["n_words", "log_likelihood", "score"]
-    out = out.select("row", result.alias("result"))
-    return with_fields(out.select("row.*", "result") if kept else out, F.col("result"), names).drop("result")
+    return out.select("row.*", "n_words", "log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)").alias("score"))
 
 
 def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 import re
 import secrets
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date
 from functools import lru_cache
 
 import pyarrow as pa
