@@ -3,9 +3,10 @@
 The join is exact: two texts whose sets of shingles reach the threshold always end up in one
 group.
 
-1. Every set is cut into parts by ranges of hash values, more parts than two similar sets can
-   have differences, so similar sets agree on at least one whole part.  Texts that share a
-   part are candidates; most documents share none and drop out here.
+1. Two similar sets share several of the shingles with the least hashes of each.  Every set
+   lists a few more of those than it must and then leaves out as many of the most frequent
+   ones, so passages that many texts quote do not make them candidates.  Most documents share
+   none of the others and drop out here.
 2. Candidates are connected into clusters, and each cluster is searched on its own: for every
    set, the documents that occur in enough of the inverted lists of its shingles are found by
    merging the short lists and probing the long ones by binary search (DivideSkip).  Large
@@ -13,20 +14,19 @@ group.
 3. Links are contracted to components.  Equal sets count as one text all along, and texts
    known to be connected are not compared again, so groups are never expanded into pairs.
 
-Shingles, parts and sets are compared by 64-bit hashes.
+Shingles and sets are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.llm.components import components
@@ -38,10 +38,11 @@ BLOCK_SHINGLES = 1_500_000
 CHUNK_BYTES = 250_000
 LIST_COST = 0.01  # weight of a list's length, by its log, in how many lists count as long
 PROBE_COST = 50  # entries merged in the time of one probe
+SPARE = 10  # of so many shingles, one more is listed, and the most frequent one left out
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _SPACE = b" \t\n\r\x0b\f"
-_MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+_MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -115,44 +116,12 @@ def _rolled(words: np.ndarray, width: int) -> np.ndarray:
     return _mixed(rolled)
 
 
-class Schemes:
-    """How sets are cut into parts, by their size.
-
-    Scheme k serves pairs whose larger set has from ``sizes[k]`` to below ``sizes[k + 1]``
-    shingles.  ``parts[k]`` exceeds the most differences such a pair can have by ``spare[k]``.
-    """
-
-    def __init__(self, percent: int):
-        self.percent, step = percent, max(1.3, 100 / percent + 0.05)
-        self.sizes, self.parts, self.spare = [1], [], []
-        while self.sizes[-1] < 1 << 31:
-            self.sizes.append(max(self.sizes[-1] + 1, math.ceil(self.sizes[-1] * step)))
-            differences = 2 * (self.sizes[-1] - 1) * (100 - percent) // (100 + percent)
-            self.spare.append(3 + differences // 20)
-            self.parts.append(differences + self.spare[-1])
-
-    def of(self, size: int) -> list[int]:
-        """The schemes in which a set of this size can have a partner."""
-        k = bisect_right(self.sizes, size) - 1
-        return [k, k + 1] if 100 * size >= self.percent * self.sizes[k + 1] else [k]
-
-    def signatures(self, shingles: np.ndarray) -> np.ndarray:
-        """One hash for each part of the set, over all its schemes."""
-        if not len(shingles):
-            return shingles
-        out, mixed = [], _mixed(shingles * _MIX[2])
-        for k in self.of(len(shingles)):
-            parts = self.parts[k]
-            part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            starts = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
-            place = part[starts] + np.uint64(k << 40)
-            out.append(_mixed(np.add.reduceat(mixed, starts) + _mixed(place * _MIX[0] + _MIX[1])))
-            # Similar sets agree on at least ``spare`` parts.  If fewer than that are empty
-            # here, one of those is not; otherwise empty parts count as well.
-            if parts - len(starts) >= self.spare[k]:
-                empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[starts]) + np.uint64(k << 40)
-                out.append(_mixed(_mixed(empty * _MIX[0] + _MIX[1])))
-        return np.concatenate(out)
+def size_bands(percent: int) -> list[int]:
+    """Where bands of set sizes begin; similar sets lie in the same band or in neighbouring ones."""
+    step, sizes = max(1.3, 100 / percent + 0.05), [1]
+    while sizes[-1] < 1 << 31:
+        sizes.append(max(sizes[-1] + 1, math.ceil(sizes[-1] * step)))
+    return sizes
 
 
 def least_common(size: int, percent: int) -> int:
@@ -160,6 +129,12 @@ def least_common(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def listed(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The least shingles of a set: so many that similar sets list 1 + size // SPARE in common, by the smaller size."""
+    size = len(shingles)
+    return shingles[:size - least_common(size, percent) + 1 + size // SPARE]
+
+
 def similar(common, size_a, size_b, percent: int):
     """Whether the Jaccard similarity is at least ``percent`` / 100."""
     return 100 * common >= percent * (size_a + size_b - common)
@@ -240,8 +215,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, ``set_id`` (equal for equal sets) and signatures of the parts of every text."""
-    schemes = Schemes(percent)
+    """doc_id, n_shingles, ``set_id`` (equal for equal sets) and the listed shingles of every text."""
 
     def read(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
@@ -249,23 +223,34 @@ def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
             sets = shingle_sets(utf8(batch), words, hasher)
             yield pa.StructArray.from_arrays(
                 [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
-                 _lists([schemes.signatures(s) for s in sets])], ["n_shingles", "set_id", "parts"])
+                 _lists([listed(s, percent) for s in sets])], ["n_shingles", "set_id", "listed"])
 
-    result = F.arrow_udf(read, "n_shingles bigint, set_id bigint, parts array<bigint>")(F.col("text"))
+    result = F.arrow_udf(read, "n_shingles bigint, set_id bigint, listed array<bigint>")(F.col("text"))
     return docs.withColumn("r", result).select("doc_id", "r.*")
 
 
-def _candidates(prints: DataFrame) -> DataFrame:
-    """Clusters of sets that may be similar: ``node``, a set_id, and ``root``."""
-    parts = prints.where("set_id is not null").select("set_id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-    shared = shared.where("least < most").select("part", "least")
-    return components(parts.join(shared, "part").where("set_id <> least").select("set_id", "least"))
+def _candidates(prints: DataFrame, percent: int) -> DataFrame:
+    """Clusters of sets that may be similar: ``node``, a set_id, and ``root``.
+
+    A set leaves out fewer of its most frequent shingles than it has in common with any similar
+    set, so the rarest one that two similar sets both list always stays in both lists.
+    """
+    listed = prints.where("set_id is not null").select("set_id", "n_shingles", F.explode("listed").alias("shingle"))
+    shared = listed.groupBy("shingle").agg(
+        F.count("*").alias("rows"), F.min("set_id").alias("least"), F.max("set_id").alias("most"))
+    shared = shared.where("least < most").select("shingle", "rows")
+    held = listed.join(shared, "shingle").groupBy("set_id", "n_shingles", "shingle").agg(F.max("rows").alias("rows"))
+    frequent_first = Window.partitionBy("set_id").orderBy(F.desc("rows"), "shingle")
+    smallest_partner = F.ceil(F.col("n_shingles") * percent / 100)
+    held = held.withColumn("place", F.row_number().over(frequent_first)).where(
+        F.col("place") > F.floor(smallest_partner / SPARE)).select("set_id", "shingle").checkpoint()
+    least = held.groupBy("shingle").agg(F.min("set_id").alias("least"))
+    return components(held.join(least, "shingle").where("set_id <> least").select("set_id", "least"))
 
 
 def _links(docs: DataFrame, prints: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of set_ids that connect all similar sets of each cluster."""
-    bands = F.array(*map(F.lit, Schemes(percent).sizes))
+    bands = F.array(*map(F.lit, size_bands(percent)))
 
     def read(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
@@ -326,11 +311,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     """
     spark = docs.sparkSession
     docs = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
-    at = fresh_workspace(spark, "near_duplicates")
+    at = fresh_workspace(spark, "near_duplicates")  # also sets the checkpoint folder up
     _fingerprints(docs, words, percent).write.parquet(at)
     prints = spark.read.parquet(at)
-    groups = components(_links(docs, prints, _candidates(prints), words, percent))
-    rooted = prints.drop("parts").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    groups = components(_links(docs, prints, _candidates(prints, percent), words, percent))
+    rooted = prints.drop("listed").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(least, "root", "left").select(
