@@ -17,6 +17,8 @@ TABLES = (
     "port_codes",
     "state_codes",
     "airport_codes",
+    "airport_additions",
+    "reentry_records",
 )
 
 

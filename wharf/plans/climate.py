@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wharf.functions.dates import epoch_days_to_date
 from wharf.operators.ranking import top_with_ties
 from wharf.plans.staging import yearly_temperatures
 from wharf.plans.warehouse import weather_rows
-from wharf.tables import SERIES_KEYS, TEMPERATURES, read_table
+from wharf.tables import DEMOGRAPHICS, IMMIGRATION, SERIES_KEYS, TEMPERATURES, read_table
 
 SERIES_OUT = ["city", "country", "latitude", "longitude"]
 
@@ -109,6 +110,41 @@ def weather_country_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Years of readings that stand for the climate arrivals meet; readings end before they begin.
+ARRIVAL_CLIMATE_YEARS = (1990, 2013)
+
+
+def arrival_month_temperature(
+    spark: SparkSession, source_dir: str, years: tuple[int, int] = ARRIVAL_CLIMATE_YEARS
+) -> DataFrame:
+    """Arrivals per destination state and calendar month with the mean temperature met there.
+
+    A state's readings are those of United States series named like one of its cities.  They
+    are summed per city name and month before the join, and arrivals per state and month.
+    """
+    first, last = (F.lit(f"{year}-{day}").cast("date") for year, day in zip(years, ("01-01", "12-31")))
+    by_city = (
+        _readings(spark, source_dir)
+        .where(F.col("dt").between(first, last) & (F.col("Country") == "United States"))
+        .where(F.col("AverageTemperature").isNotNull())
+        .groupBy("City", F.month("dt").alias("month"))
+        .agg(F.count("*").alias("n"), F.sum("AverageTemperature").alias("total"))
+    )
+    cities = read_table(spark, source_dir, DEMOGRAPHICS).select(
+        "City", F.col("State_Code").alias("destination_state")).distinct()
+    by_state = by_city.join(cities, "City").groupBy("destination_state", "month").agg(
+        F.sum("n").alias("readings"), (F.sum("total") / F.sum("n")).alias("mean_temperature"))
+    arrivals = (
+        read_table(spark, source_dir, IMMIGRATION)
+        .where(F.col("i94addr").isNotNull() & F.col("arrdate").isNotNull())
+        .groupBy(F.col("i94addr").alias("destination_state"), F.month(epoch_days_to_date("arrdate")).alias("month"))
+        .agg(F.count("*").alias("arrivals"))
+    )
+    return arrivals.join(by_state, ["destination_state", "month"], "left").select(
+        "destination_state", "month", "arrivals",
+        F.coalesce("readings", F.lit(0)).alias("readings"), "mean_temperature")
+
+
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _YEARLY = """
@@ -166,3 +202,16 @@ WEATHER_COUNTRY_VARIANTS_SQL = """
 SELECT Country AS country, count(*) AS readings, Country = 'United States' AS kept
 FROM city_temperatures WHERE lower(trim(Country)) = 'united states' GROUP BY Country
 """
+
+ARRIVAL_MONTH_TEMPERATURE_SQL = """
+WITH t AS (
+  SELECT c.State_Code AS s, month(dt) AS m, count(*) AS readings, avg(AverageTemperature) AS mean_temperature
+  FROM city_temperatures JOIN (SELECT DISTINCT City, State_Code FROM city_demographics) c USING (City)
+  WHERE year(dt) BETWEEN 1990 AND 2013 AND Country = 'United States' AND AverageTemperature IS NOT NULL
+  GROUP BY ALL),
+a AS (
+  SELECT i94addr AS s, month(DATE '1960-01-01' + CAST(round(arrdate) AS INTEGER)) AS m, count(*) AS arrivals
+  FROM immigration_records WHERE i94addr IS NOT NULL AND arrdate IS NOT NULL GROUP BY ALL)
+SELECT s AS destination_state, m AS month, arrivals, coalesce(readings, 0) AS readings, mean_temperature
+FROM a LEFT JOIN t USING (s, m)
+"""

@@ -11,6 +11,8 @@ COUNTRIES = "country_codes"
 PORTS = "port_codes"
 STATES = "state_codes"
 AIRPORTS = "airport_codes"
+AIRPORT_ADDITIONS = "airport_additions"
+REENTRIES = "reentry_records"
 
 RAW_TABLES = (IMMIGRATION, COUNTRIES, PORTS, STATES, TEMPERATURES, DEMOGRAPHICS, AIRPORTS)
 
