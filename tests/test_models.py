@@ -155,3 +155,10 @@ def test_sample_does_not_depend_on_how_files_are_split(spark):
         assert sampled() == before
     finally:
         spark.conf.set(setting, usual)
+
+
+def test_every_port_has_a_forecast(spark):
+    # Made-up records: port B only has an arrival before the first file month.
+    rows = [("A", 2016.0, 1.0, 20460.0), ("A", 2016.0, 2.0, 20490.0), ("B", 2016.0, 1.0, 20400.0)]
+    history = models.monthly_port_history(spark.createDataFrame(rows, "i94port string, i94yr double, i94mon double, arrdate double"))
+    assert {r.port_id for r in models.trend_forecast(history).collect()} == {"A", "B"}

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from wharf.functions.dates import calendar_columns, epoch_days_to_date, parse_mmddyyyy, sunday_week
 from wharf.operators import (
-    broadcast_if_small,
     conditional_pivot,
     first_by,
     lookup_names,
@@ -33,12 +32,6 @@ def test_first_by_prefers_larger_count_then_earlier_date(spark):
     assert got == {"p": (dt.date(2016, 1, 1), 4), "q": (dt.date(2016, 5, 1), 1)}
 
 
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    assert "broadcast" in str(broadcast_if_small(small, 10)._jdf.queryExecution().logical()).lower()
-    assert "broadcast" not in str(broadcast_if_small(small, 9)._jdf.queryExecution().logical()).lower()
-
-
 def test_lookup_names_one_row_per_code_smallest_name(spark):
     # Made-up lookup rows: a repeated code with two names, an exact repeat, a NULL code.
     rows = [(1, "Zeta"), (1, "Alpha"), (2, "Beta"), (2, "Beta"), (None, "Nil"), (3, "Émile"), (3, "Ezra")]

@@ -190,7 +190,7 @@ def test_partition_refresh_touches_only_its_month(spark, layout):
     monthly.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
     before = files()
     records = spark.read.parquet(f"{source}/immigration_records.parquet")
-    monthly.refresh_month(spark, path, records.where("i94yr = 2016 AND i94mon = 3"))
+    monthly.refresh_month(path, records, 2016, 3)
     after_files = files()
     changed = {k for k in before if before[k] != after_files[k]}
     assert changed == {("i94yr=2016.0", "i94mon=3.0")}
@@ -198,6 +198,9 @@ def test_partition_refresh_touches_only_its_month(spark, layout):
     assert {(r.i94yr, r.i94mon): r["count"] for r in after.collect()} == staged
     again = monthly.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
     assert {(r.i94yr, r.i94mon): r.rows for r in again.collect()} == staged
+    monthly.refresh_month(path, records.limit(0), 2016, 3)
+    emptied = spark.read.parquet(path).groupBy("i94yr", "i94mon").count().collect()
+    assert {(r.i94yr, r.i94mon) for r in emptied} == set(staged) - {(2016.0, 3.0)}
 
 
 def test_weather_by_stored_sql_equals_builder(spark, layout):

@@ -8,11 +8,10 @@ from wharf.operators.aggregates import (
     rollup_counts,
 )
 from wharf.operators.columns import rename_columns
-from wharf.operators.lookups import broadcast_if_small, lookup_names
+from wharf.operators.lookups import lookup_names
 from wharf.operators.ranking import first_by, top_with_ties
 
 __all__ = [
-    "broadcast_if_small",
     "conditional_pivot",
     "count_where",
     "distinct_values",

@@ -2,8 +2,7 @@
 
 Lookups may repeat a code with different names.  Each lookup is first reduced to one
 row per code holding the smallest name (by code point), so a join never multiplies
-fact rows.  The reduced lookup is broadcast only after its row count has been checked
-against a bound; above the bound the join is left to Spark's shuffle joins.
+fact rows.  Spark broadcasts the reduced lookup if its size allows it.
 """
 
 from __future__ import annotations
@@ -11,19 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups are broadcast only when they hold at most this many rows.  The reduced
-# lookups have two or three narrow columns, so this keeps a broadcast near 10 MB.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on large inputs.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
 
 def lookup_names(lookup: DataFrame, code: str, name: str, code_alias: str, name_alias: str) -> DataFrame:
     """One row per code of ``lookup`` with its smallest name; NULL codes dropped."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wharf.functions.casts import code_as_text, whole_number
 from wharf.functions.dates import epoch_days_to_date, parse_mmddyyyy, sunday_week
 from wharf.operators.aggregates import count_where, rollup_counts
-from wharf.operators.lookups import broadcast_if_small, lookup_names
+from wharf.operators.lookups import lookup_names
 from wharf.operators.ranking import first_by, top_with_ties
 from wharf.plans.warehouse import build_fact
 from wharf.tables import COUNTRIES, IMMIGRATION, PORTS, STATES, read_table
@@ -38,17 +38,15 @@ def _arrival(c: str = "arrdate") -> Column:
 
 
 def _country_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    names = lookup_names(read_table(spark, source_dir, COUNTRIES), "code", "i94ctry", "_code", "country_name")
-    return broadcast_if_small(names)
+    return lookup_names(read_table(spark, source_dir, COUNTRIES), "code", "i94ctry", "_code", "country_name")
 
 
 def _port_names(spark: SparkSession, source_dir: str, alias: str = "port_name") -> DataFrame:
-    return broadcast_if_small(lookup_names(read_table(spark, source_dir, PORTS), "id", "port", "_id", alias))
+    return lookup_names(read_table(spark, source_dir, PORTS), "id", "port", "_id", alias)
 
 
 def _state_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    names = lookup_names(read_table(spark, source_dir, STATES), "code", "state", "_code", "state_name")
-    return broadcast_if_small(names)
+    return lookup_names(read_table(spark, source_dir, STATES), "code", "state", "_code", "state_name")
 
 
 def stay_days() -> Column:
@@ -307,7 +305,7 @@ def overstay_by_visa(spark: SparkSession, source_dir: str, cutoff: str = OVERSTA
 def arrivals_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with country, port and state names and calendar attributes of its date.
 
-    Lookups are reduced to one row per code and broadcast, so the fact streams through
+    Lookups are reduced to one row per code and small enough for Spark to broadcast, so the fact streams through
     three map-side joins without a shuffle and is never multiplied.
     """
     fact = build_fact(_records(spark, source_dir))

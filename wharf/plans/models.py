@@ -86,20 +86,21 @@ HORIZON = 3
 def monthly_port_history(records: DataFrame) -> DataFrame:
     """Arrivals per port and arrival month over the months the deliveries cover.
 
-    Months before the first delivery month hold only late records and are left out;
-    months of the covered span without arrivals count as 0.
+    Months before the first delivery month hold only late records and do not count.  A port's
+    history begins with its first arrivals in the span, or with the span if it has none there;
+    months without arrivals count as 0.
     """
     file_month = F.make_date(F.col("i94yr").cast("int"), F.col("i94mon").cast("int"), F.lit(1))
     span = records.agg(F.min(file_month).alias("first"), F.max(file_month).alias("last")).collect()[0]
     month = F.trunc(epoch_days_to_date("arrdate"), "month")
     counts = (
-        records.where(F.col("i94port").isNotNull() & F.col("arrdate").isNotNull())
+        records.where(F.col("i94port").isNotNull())
         .select(F.col("i94port").alias("port_id"), month.alias("month"))
-        .where(F.col("month").between(span["first"], span["last"]))
         .groupBy("port_id", "month")
         .agg(F.count(F.lit(1)).alias("arrivals"))
     )
-    ports = counts.groupBy("port_id").agg(F.min("month").alias("_first"))
+    covered = F.when(F.col("month").between(span["first"], span["last"]), F.col("month"))
+    ports = counts.groupBy("port_id").agg(F.coalesce(F.min(covered), F.lit(span["first"])).alias("_first"))
     all_months = ports.select(
         "port_id",
         F.explode(F.sequence(F.col("_first"), F.lit(span["last"]), F.expr("INTERVAL 1 MONTH"))).alias("month"),

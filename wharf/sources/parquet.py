@@ -1,4 +1,4 @@
-"""Parquet writers: full replacement, partitioned replacement, partition refresh."""
+"""Parquet writers: full replacement, partitioned replacement."""
 
 from __future__ import annotations
 
@@ -28,17 +28,3 @@ def write_parquet_partitioned(df: DataFrame, path: str, partition_by: Sequence[s
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Rewrite only the partitions present in ``df``; files of other partitions stay.
-
-    Running it again with the same rows gives the same dataset.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
