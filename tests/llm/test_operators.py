@@ -70,6 +70,24 @@ def test_pseudonyms_keep_formats_and_links():
     assert replace("see 4111 1111 1111 1111")[0] == "see " + text[:19]
 
 
+@pytest.mark.parametrize("values", [
+    ["+1 (826) 555-4081", "190.137.223.204"],
+    ["+49 30 123456", "12.50.10.11"],
+    ["+44 (0)20 7946 0958", "4111 1111 1111 1111"],
+    ["+1", "190.137.223.204"],
+    ["BE68 5390 0754 7034", "WAS"],
+    ["BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034"],
+    ["1234", "4111 1111 1111 1111", "2024-02-29", "+1 (826) 555-4081", "+33 1 23 45 67 89"],
+])
+def test_adjacent_values_get_the_pseudonyms_they_have_alone(values):
+    """The numbers are made up or common examples of their formats."""
+    replace = Pseudonymizer(b"key")
+    alone = [replace(value)[0] for value in values]
+    assert replace(" ".join(values))[0] == " ".join(alone)
+    assert all(new != old for new, old in zip(alone, values) if len(old) > 4)
+    assert replace("10.0.0.1-10.0.0.9")[0] == "-".join(replace(ip)[0] for ip in ("10.0.0.1", "10.0.0.9"))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = dict(map(tuple, components.components(spark.createDataFrame(edges, "a long, b long")).collect()))

@@ -29,19 +29,34 @@ KEY_SETTING = "spark.wharf.pseudonym.key"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+_IP = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 _VALUES = re.compile(
     r"(?P<email>[A-Za-z0-9._%+-]*[A-Za-z0-9](?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2}))"
     r"|(?<![\w+])(?:"
     r"(?P<iban>[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)"
     r"|(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
     r"|(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})"
-    r"|(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})"
+    rf"|(?P<ip>{_IP})"
     r"|(?P<day>[0-9]{4}([-/.])[0-9]{2}\7[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\8[0-9]{4})"
-    r")(?![0-9A-Za-z_]|[.-][0-9])"
+    rf")(?![0-9A-Za-z_]|\.[0-9]|-(?!{_IP})[0-9])"
     r"|(?<![\w+])(?P<phone>\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}"
     r"|\([0-9]{3}\)\x20?[0-9]{3}-[0-9]{4}|[0-9]{3}[-.][0-9]{3}[-.][0-9]{4})(?![0-9])"
 )
 _MARKS = re.compile("[0-9@]")  # every value holds one
+_INTERNATIONAL = re.compile(r"\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}")
+
+#: Characters of an IBAN by country.
+_IBAN_LENGTHS = {country: int(size) for size, countries in (part.split(":") for part in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST "
+    "26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA "
+    "30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split())
+    for country in countries.split(",")}
+#: The most digits after the country code, for countries that fix them; others are bounded by E.164.
+_PHONE_DIGITS = {"1": 10, "7": 10, "30": 10, "31": 9, "32": 9, "33": 9, "34": 9, "41": 9, "44": 10, "45": 8, "47": 8,
+                 "48": 9, "52": 10, "55": 11, "61": 9, "65": 8, "81": 10, "86": 11, "90": 10, "91": 10, "351": 9,
+                 "353": 9, "420": 9, "421": 9}
+_E164_DIGITS = 15
 
 
 class Permutation:
@@ -172,6 +187,31 @@ _KINDS = {"card": _card, "iban": _iban, "ssn": _ssn, "ip": _ip, "day": _day, "ph
           "email": lambda value, permute: permute.characters("email", value)}
 
 
+def _too_long(phone: str) -> bool:
+    """Whether an international phone number has more digits than its country gives out."""
+    digits = re.sub("[^0-9]", "", phone)
+    code = next((digits[:n] for n in (1, 2, 3) if digits[:n] in _PHONE_DIGITS), "")
+    # A zero dialled only within the country may be written as well.
+    return len(digits[len(code):].removeprefix("0")) > _PHONE_DIGITS.get(code, _E164_DIGITS)
+
+
+def _readings(kind: str, found: str) -> list[str]:
+    """What ``found`` may stand for: itself or, if groups of something else follow, its beginnings.
+
+    The likeliest comes first: IBANs of their country's length, the longest possible phone number.
+    """
+    if kind == "iban":
+        cuts = [found[:m.start()] for m in re.finditer(" |$", found)]
+        sizes = {cut: len(cut.replace(" ", "")) for cut in cuts}
+        return sorted((c for c in cuts if sizes[c] >= min(_IBAN_LENGTHS.values()) or c == found),
+                      key=lambda c: (sizes[c] != _IBAN_LENGTHS.get(found[:2]), -sizes[c]))
+    if kind == "phone" and found[0] == "+":
+        cuts = [found[:m.start()] for m in re.finditer("[ .-]|$", found)]
+        return sorted(filter(_INTERNATIONAL.fullmatch, cuts),
+                      key=lambda c: (long := _too_long(c), len(c) if long else -len(c)))
+    return [found]
+
+
 class Pseudonymizer:
     """Replaces the personal values of texts under one key."""
 
@@ -179,18 +219,33 @@ class Pseudonymizer:
         permute = Permutation(hashlib.blake2b(key, digest_size=32).digest())
         self.replace = lru_cache(100_000)(lambda kind, value: _KINDS[kind](value, permute))
 
+    def _read(self, text: str, match: re.Match) -> tuple[str, str] | None:
+        """The valid value at the start of ``match`` and its pseudonym."""
+        kind, found = match.lastgroup, match[0]
+        if kind == "phone":  # ends where a value of another kind begins
+            for blank in re.finditer(" ", found):
+                other = _VALUES.match(text, match.start() + blank.end())
+                if other and other.lastgroup != "phone" and self._read(text, other):
+                    found = found[:blank.start()]
+                    break
+        pairs = ((value, self.replace(kind, value)) for value in _readings(kind, found))
+        return next((pair for pair in pairs if pair[1] is not None), None)
+
     def __call__(self, text: str) -> tuple[str, list[dict]]:
         """The new text, and kind, start and end of each pseudonym in it."""
         if not _MARKS.search(text):
             return text, []
-        out, spans, at, size = [], [], 0, 0
-        for match in _VALUES.finditer(text):
-            new = self.replace(match.lastgroup, match[0])
-            if new is not None:
-                out += [text[at:match.start()], new]
-                size += match.start() - at + len(new)
+        out, spans, at, size, match = [], [], 0, 0, _VALUES.search(text)
+        while match:
+            start, read = match.start(), self._read(text, match)
+            if read:
+                value, new = read
+                out += [text[at:start], new]
+                size += start - at + len(new)
                 spans.append({"kind": match.lastgroup, "start": size - len(new), "end": size})
-                at = match.end()
+                at = start + len(value)
+            # What fails a check may still hold a value further on.
+            match = _VALUES.search(text, at if read else start + 1)
         return "".join([*out, text[at:]]), spans
 
 
