@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support import data_dir
 from wharf.llm import archives, components, credentials, decontamination, host_quality, masked_lm, near_duplicates, packing
 from wharf.llm.pseudonyms import Permutation, Pseudonymizer, luhn_digit
 
@@ -44,6 +46,24 @@ def test_host_verdict_spares_clean_documents(spark):
     assert kept == {50, *range(100, 150)}
 
 
+def test_hosts_set_how_much_evidence_their_documents_need(spark):
+    def text(symbols):
+        return " ".join(f"w{i}" + "#" * (i < symbols) for i in range(40))
+
+    rows = [(h, text(0)) for h in ("clean", "mixed") for _ in range(900)] + [("mixed", "x")] * 300
+    rows += [(h, text(n)) for h in ("clean", "mixed") for n in (3, 12)] + [(h, text(0) + "#" * 120) for h in ("clean", "mixed")]
+    judged = host_quality.judge(spark.createDataFrame(rows, "source string, text string")).where("n_words = 40 and n_symbols > 0")
+    kept = {(r.source, r.n_symbols) for r in judged.where("kept").collect()}
+    assert judged.count() == 6 and kept == {("clean", 3), ("clean", 12), ("mixed", 3)}
+
+
+def test_labelled_documents_are_told_apart(spark):
+    docs, labels = (spark.read.parquet(f"{data_dir('sf0.01')}/{t}.parquet") for t in ("documents", "labels"))
+    judged = host_quality.judge(docs).where("not base_failed").join(labels, "doc_id")
+    share = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert share[1] == 1 and share[0] < 0.1
+
+
 def test_best_fit_fills_sequences_without_overlap():
     lengths = np.random.default_rng(1).integers(1, 101, 3000)
     sequence, offset, used = packing.best_fit_decreasing(lengths, 100)

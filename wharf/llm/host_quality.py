@@ -1,10 +1,10 @@
 """Quality rules for documents, judged together with the host they come from.
 
 A document fails by itself if it is very short or mostly repeats itself.  Softer signs of
-junk (lines repeated, words drowned in symbols) also occur on good pages, so they only count
-against documents of hosts where failures are the rule: the failures of every host are
-aggregated, its rate is shrunk towards the rate of all hosts with a beta prior fitted to the
-hosts, and the verdict on the host is joined back to its documents.
+junk (lines repeated, words drowned in symbols) also occur on good pages, so the host decides
+how strong they must be: the failures of every host are aggregated, its rate is shrunk towards
+the rate of all hosts with a beta prior fitted to the hosts and joined back to its documents.
+The rarer failures are on a host, the more evidence one of its documents needs to be dropped.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ REPEAT_WINDOW = 5
 MAX_REPEATED_PERCENT = 20
 MAX_SYMBOLS_PER_WORD = 0.5
 MAX_REPEATED_LINES = 0.3
-HOST_FAILURE_RATE = 0.5
+#: What is enough on hosts where at least half of the documents fail.
+LEAST_SYMBOLS_PER_WORD = 0.1
+LEAST_REPEATED_LINES = 0.3
 PRIOR_STRENGTH = (1.0, 1000.0)
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
@@ -73,11 +75,21 @@ def _judged(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _suspicious():
-    """Softer signs of junk, held against documents of failing hosts only."""
+    """Softer signs of junk, strong enough to count as a failure of the host."""
     return (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words")) | (
         F.col("n_dup_lines") > MAX_REPEATED_LINES * F.col("n_lines"))
 
 
+def _junk_for_its_host():
+    """Whether the softer signs outweigh what the host's rate says for the document.
+
+    A sign's weight grows with its square, against the odds that the host's documents are good.
+    """
+    needed = F.greatest(F.lit(1.0), F.sqrt((1 - F.col("host_rate")) / F.col("host_rate")))
+    return (F.col("n_symbols") > LEAST_SYMBOLS_PER_WORD * needed * F.col("n_words")) | (
+        F.col("n_dup_lines") > LEAST_REPEATED_LINES * needed * F.col("n_lines"))
+
+
 def host_rates(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """One row per host: documents, failures of any rule, and the shrunk failure rate.
 
@@ -104,10 +116,10 @@ def host_rates(docs: DataFrame, text: str = "text", host: str = "source") -> Dat
 def judge(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """``docs`` with the counts of each text, ``base_failed``, ``host_rate`` and ``kept``.
 
-    ``kept`` is false if the document fails by itself, or if its host's shrunk failure rate is
-    above ``HOST_FAILURE_RATE`` and the document shows softer signs of junk.  Added columns
-    replace columns of the same names.  NULL and empty texts have no words and fail.  Repeated
-    documents are judged row by row and each counts for its host.
+    ``kept`` is false if the document fails by itself, or if it shows softer signs of junk that
+    are strong enough given its host's shrunk failure rate.  Added columns replace columns of
+    the same names.  NULL and empty texts have no words and fail.  Repeated documents are
+    judged row by row and each counts for its host.
     """
     key = unused_name(docs, "joined_host")
     rates = host_rates(docs, text, host).select(F.col("host").alias(key), "host_rate")
@@ -115,8 +127,7 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source") -> DataFram
     if "host_rate" in map(str.lower, judged.columns) and host.lower() != "host_rate":
         judged = judged.drop("host_rate")
     out = judged.join(rates, judged[f"`{host}`"].eqNullSafe(rates[key]), "left").drop(key)
-    bad_host = F.col("host_rate") > HOST_FAILURE_RATE
-    return out.withColumn("kept", ~F.col("base_failed") & ~(bad_host & _suspicious()))
+    return out.withColumn("kept", ~F.col("base_failed") & ~_junk_for_its_host())
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
