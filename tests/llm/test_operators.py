@@ -168,3 +168,14 @@ def test_network_learns_from_both_sides():
         for i in range(0, len(own), 4096):
             network.train(around[i:i + 4096], own[i:i + 4096], 0.5)
     assert network.log_probability(around, own).mean() > counts["before"] + 3
+
+
+def test_every_word_is_scored_with_its_own_count(spark, monkeypatch):
+    """Words beyond those that every task holds, alike in all but their counts."""
+    monkeypatch.setattr(masked_lm, "KNOWN_WORDS", 130)
+    frequent = " ".join(f"w{i}" for i in range(130))
+    rows = [(i, frequent) for i in range(20)] + [(100 + i, "often_x") for i in range(9)] + [(200, "twice_x"), (201, "twice_x"), (300, "once_x")]
+    got = {r.doc_id: r.log_likelihood for r in masked_lm.pseudo_likelihood(
+        spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert len(got) == len(rows)
+    assert got[100] - got[300] == pytest.approx(np.log(9)) and got[200] - got[300] == pytest.approx(np.log(2))

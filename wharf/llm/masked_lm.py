@@ -7,7 +7,8 @@ the whole corpus, gives the rest of its probability.  The sum of the log-probabi
 words is the document's pseudo-likelihood.
 
 All documents take part in training: tasks train copies of the network on their own rows, at a
-fixed share of the positions, and the copies are averaged, in several rounds.
+fixed share of the positions, and the copies are averaged, in several rounds.  The counts of
+frequent words are sent to all tasks; those of the other words are joined to the documents.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from wharf.workspace import fresh_workspace
 SIDE = 2  # words seen on either side
 OWN_CLASS = 127  # frequent words with a class of their own
 ENDINGS = 64  # classes that other words share
-KNOWN_WORDS = 50_000  # words whose own counts are used; the rest of a class shares what is left
+KNOWN_WORDS = 50_000  # frequent words, whose counts every task holds
 WIDTH = 24
 ROUNDS = 2
 SHARE = 8  # one position in so many is trained on
@@ -74,39 +75,47 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 class Vocabulary(dict):
-    """Class and log-probability within it of every word."""
+    """Class of every word, and the log-probability within it of frequent words.
 
-    def __init__(self, frequent: list[tuple[bytes, int]], totals: dict[int, tuple[int, int]]):
-        """``totals``: for each shared class, the occurrences and number of words without own counts."""
+    For other words the second value lacks the logarithm of the word's own count.
+    """
+
+    def __init__(self, frequent: list[tuple[bytes, int]], others: dict[int, int]):
+        """``others``: for each shared class, the occurrences of words that are not ``frequent``."""
         super().__init__()
-        shared = frequent[OWN_CLASS:]
-        sizes = {c: n for c, (n, _) in totals.items()}
+        sizes, shared = Counter(others), frequent[OWN_CLASS:]
         for word, n in shared:
-            sizes[ending_class(word)] = sizes.get(ending_class(word), 0) + n
-        self.rest = {c: float(np.log(max(n / max(words, 1), 1) / sizes[c])) for c, (n, words) in totals.items()}
+            sizes[ending_class(word)] += n
+        self.rest = {kind: (kind, -float(np.log(n))) for kind, n in sizes.items()}
         self.update((word, (i, 0.0)) for i, (word, _) in enumerate(frequent[:OWN_CLASS]))
         self.update((word, (c := ending_class(word), float(np.log(n / sizes[c])))) for word, n in shared)
 
     def __missing__(self, word: bytes) -> tuple[int, float]:
-        kind = ending_class(word)
-        return kind, self.rest.get(kind, 0.0)
+        return self.rest[ending_class(word)]
 
 
-def learn_vocabulary(counts: DataFrame) -> Vocabulary:
-    """The KNOWN_WORDS most frequent words with their counts, and sums for all others."""
+def learn_vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary with the KNOWN_WORDS most frequent words, and the counts of all others."""
     frequent = counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).checkpoint().collect()
     if not frequent:
-        return Vocabulary([], {})
+        return Vocabulary([], {}), counts
     last = frequent[-1]
 
     def classes(words: pa.Array) -> pa.Array:
         return pa.array([ending_class(bytes.fromhex(w)) for w in words.to_pylist()], pa.int32())
 
     rest = counts.where((F.col("count") < last["count"]) | ((F.col("count") == last["count"]) & (F.col("word") > last.word)))
-    ends = rest.groupBy(F.substring("word", -4, 4).alias("ending")).agg(F.sum("count").alias("n"), F.count("*").alias("words"))
-    totals = ends.groupBy(F.arrow_udf(classes, "int")("ending").alias("kind")).agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
-    return Vocabulary([(bytes.fromhex(r.word), r["count"]) for r in frequent],
-                      {r.kind: (r.n, r.words) for r in totals.collect()})
+    ends = rest.groupBy(F.substring("word", -4, 4).alias("ending")).agg(F.sum("count").alias("n"))
+    totals = ends.groupBy(F.arrow_udf(classes, "int")("ending").alias("kind")).agg(F.sum("n").alias("n"))
+    return Vocabulary([(bytes.fromhex(r.word), r["count"]) for r in frequent], {r.kind: r.n for r in totals.collect()}), rest
+
+
+def _subtract_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Subtract each of ``values`` from its row of ``table``; rows may occur repeatedly."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    table[rows[first]] -= np.add.reduceat(values[order], first, axis=0)
 
 
 class Network:
@@ -146,7 +155,7 @@ class Network:
         self.bias -= wrong.sum(axis=0)
         self.shift -= back.sum(axis=0)
         for i in range(2 * SIDE):
-            np.subtract.at(self.inputs[i], around[:, i], back)
+            _subtract_rows(self.inputs[i], around[:, i], back)
 
 
 def windows(classes: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -199,16 +208,24 @@ def pseudo_likelihood(docs: DataFrame, text: str = "text", rounds: int = ROUNDS)
     spark, folder = docs.sparkSession, fresh_workspace(docs.sparkSession, "masked_lm")
     kept = [column(c) for c in docs.columns if c.lower() not in (text.lower(), *FIELDS)]
     count_words(docs.select(column(text).alias("text"))).write.parquet(f"{folder}/counts")
-    vocabulary = spark.sparkContext.broadcast(learn_vocabulary(spark.read.parquet(f"{folder}/counts")))
+    vocabulary, others = learn_vocabulary(spark.read.parquet(f"{folder}/counts"))
+    vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def code(texts: pa.Array) -> pa.Array:
-        out = [[*map(vocabulary.value.__getitem__, words_of(t))] for t in utf8(texts)]
+        known, classes, within, rare = vocabulary.value, [], [], []
+        for text in utf8(texts):
+            words = words_of(text)
+            found = [*map(known.__getitem__, words)]
+            classes.append(bytes([c for c, _ in found]))
+            within.append(sum([p for _, p in found]))
+            rare.append([*Counter([w for w in words if w not in known]).items()])
         return pa.StructArray.from_arrays(
-            [pa.array([bytes(c for c, _ in words) for words in out], pa.binary()),
-             pa.array([sum(p for _, p in words) for words in out], pa.float64())], ["classes", "within"])
+            [pa.array(classes, pa.binary()), pa.array(within, pa.float64()), pa.array(rare, pa.map_(pa.binary(), pa.int64()))],
+            ["classes", "within", "rare"])
 
-    coded = docs.select(F.struct(*kept).alias("row"), F.arrow_udf(code, "classes binary, within double")(
-        column(text)).alias("coded")).select("row", "coded.*")
+    coded = docs.select(F.struct(*kept).alias("row"), F.monotonically_increasing_id().alias("place"), F.arrow_udf(
+        code, "classes binary, within double, rare map<binary,bigint>")(column(text)).alias("coded"))
+    coded = coded.select("row", "place", "coded.*")
     coded.write.parquet(f"{folder}/coded")
     coded, network = spark.read.parquet(f"{folder}/coded"), Network()
     for number in range(rounds):
@@ -225,8 +242,13 @@ def pseudo_likelihood(docs: DataFrame, text: str = "text", rounds: int = ROUNDS)
                                 for i in range(0, len(masked), BATCH)))
             yield pa.array(sums, pa.float64())
 
+    # Words that occur once add log(1) = 0 and need no partner.
+    own = others.where("count > 1").select(F.unhex("word").alias("word"), F.log("count").alias("own"))
+    rare = coded.select("place", F.explode("rare").alias("word", "times")).join(own, "word")
+    rare = rare.groupBy("place").agg(F.sum(F.col("times") * F.col("own")).alias("own"))
     total = F.col("within") + F.arrow_udf(read, "double")("classes")
-    out = coded.select("row", F.octet_length("classes").cast("long").alias("n_words"), total.alias("log_likelihood"))
+    out = coded.select("row", "place", F.octet_length("classes").cast("long").alias("n_words"), total.alias("total"))
+    out = out.join(rare, "place", "left").withColumn("log_likelihood", F.col("total") + F.coalesce("own", F.lit(0.0)))
     return out.select("row.*", "n_words", "log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)").alias("score"))
 
 
