@@ -179,3 +179,16 @@ def test_every_word_is_scored_with_its_own_count(spark, monkeypatch):
         spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert len(got) == len(rows)
     assert got[100] - got[300] == pytest.approx(np.log(9)) and got[200] - got[300] == pytest.approx(np.log(2))
+
+
+def test_every_position_is_trained_on_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    class Counted(masked_lm.Network):
+        def train(self, around, masked, rate):
+            seen.add(len(masked))
+
+    monkeypatch.setattr(masked_lm, "Network", Counted)
+    rows = [(i, " ".join(["word"] * i)) for i in range(30)]
+    masked_lm.pseudo_likelihood(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert seen.value == sum(range(30))

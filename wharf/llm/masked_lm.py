@@ -6,8 +6,8 @@ masked word and predicts its class; how often the word occurs within its class,
 the whole corpus, gives the rest of its probability.  The sum of the log-probabilities of all
 words is the document's pseudo-likelihood.
 
-All documents take part in training: tasks train copies of the network on their own rows, at a
-fixed share of the positions, and the copies are averaged, in several rounds.  The counts of
+Every word of every document is trained on once: tasks train copies of the network on their own
+rows and the copies are averaged, in several rounds that share out the positions.  The counts of
 frequent words are sent to all tasks; those of the other words are joined to the documents.
 """
 
@@ -32,7 +32,6 @@ ENDINGS = 64  # classes that other words share
 KNOWN_WORDS = 50_000  # frequent words, whose counts every task holds
 WIDTH = 24
 ROUNDS = 2
-SHARE = 8  # one position in so many is trained on
 BATCH = 4096
 RATE = 0.5
 COUNTED_WORDS = 300_000
@@ -166,8 +165,11 @@ def windows(classes: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([padded[i:i + len(own)] for i in places], axis=1), own
 
 
-def _train_round(coded: DataFrame, network: Network, number: int) -> Network:
-    """The average of copies trained by each task on its documents, weighted by their words."""
+def _train_round(coded: DataFrame, network: Network, number: int, rounds: int) -> Network:
+    """The average of copies trained by each task on its documents, weighted by their words.
+
+    Each position of a document belongs to one of the ``rounds``.
+    """
     weights, rate = network.weights, RATE / (1 + number)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,8 +177,8 @@ def _train_round(coded: DataFrame, network: Network, number: int) -> Network:
         for batch in batches:
             for classes in batch["classes"].to_pylist():
                 around, masked = windows(classes)
-                first = (number + len(masked)) % SHARE
-                held.append((around[first::SHARE], masked[first::SHARE]))
+                first = (number + len(masked)) % rounds
+                held.append((around[first::rounds], masked[first::rounds]))
                 size += len(held[-1][1])
                 if size >= BATCH:
                     own.train(*map(np.concatenate, zip(*held)), rate)
@@ -229,7 +231,7 @@ def pseudo_likelihood(docs: DataFrame, text: str = "text", rounds: int = ROUNDS)
     coded.write.parquet(f"{folder}/coded")
     coded, network = spark.read.parquet(f"{folder}/coded"), Network()
     for number in range(rounds):
-        network = _train_round(coded, network, number)
+        network = _train_round(coded, network, number, rounds)
     weights = network.weights
 
     def read(classes: Iterator[pa.Array]) -> Iterator[pa.Array]:
