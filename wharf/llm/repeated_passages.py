@@ -5,8 +5,9 @@ Each window is filed under the least hash of its short runs of words (its minimi
 consecutive windows mostly share it, they travel together as one piece of text to the place
 where all windows with that minimiser meet.  There they are sorted and counted.
 
-Minimisers that very many pieces share are not gathered in one place: their windows are hashed
-one by one, and Spark finds the first document of each by a partial aggregation.
+Pieces stay where they are if no other document has one with the same minimiser.  Minimisers
+that very many texts share are not gathered in one place: their windows are hashed one by
+one, and Spark finds the first document of each by a partial aggregation.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from wharf.workspace import fresh_workspace
 
 WINDOW = 50
 KEY_WORDS = 8
-HOT_PIECES = 100_000  # pieces of text that one minimiser may gather in one place
+HOT_PIECES = 100_000  # texts whose pieces one minimiser may gather in one place
 CHUNK_BYTES = 1_000_000
 NO_ID = (1 << 63) - 1  # stands for a NULL id, behind all others
 
@@ -100,33 +102,49 @@ def _chunks(batch: pa.RecordBatch, name: str) -> Iterator[tuple[int, list[bytes
             at, size = i + 1, 0
 
 
-def _pieces(docs: DataFrame, window: int, key_words: int) -> DataFrame:
-    """All pieces of ``docs``: owner, version, first (word), key and piece."""
+def _piece_keys(docs: DataFrame, window: int, key_words: int) -> DataFrame:
+    """The minimiser of every piece of ``docs`` (owner, version and text), once for each text."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             for at, texts in _chunks(batch, "text"):
-                row, first, key, text = pieces(texts, hasher, window, key_words)
-                rows = pa.array(row + at)
+                row, _, key, _ = pieces(texts, hasher, window, key_words)
+                order = np.lexsort((key, row))
+                row, key = row[order], key[order]
+                new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(key, prepend=0) != 0))
+                rows = pa.array(row[new] + at)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["owner"].take(rows), batch["version"].take(rows), pa.array(first, pa.int64()),
-                     pa.array(key, pa.int64()), pa.array(text, pa.binary())], ["owner", "version", "first", "key", "piece"])
+                    [batch["owner"].take(rows), batch["version"].take(rows), pa.array(key[new], pa.int64())],
+                    ["owner", "version", "key"])
 
-    return docs.mapInArrow(cut, "owner bigint, version bigint, first bigint, key bigint, piece binary")
+    return docs.mapInArrow(read, "owner bigint, version bigint, key bigint")
 
 
-def _keys(docs: DataFrame, window: int, key_words: int) -> DataFrame:
-    """How many pieces each minimiser has."""
+def _pieces(docs: DataFrame, names: tuple[str, str, str], wanted: str, window: int, key_words: int) -> DataFrame:
+    """The pieces of ``docs`` whose keys the column ``wanted`` lists: owner, version, first (word), key and piece."""
+    owner, version, text = names
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for _, texts in _chunks(batch, "text"):
-                keys, counts = np.unique(pieces(texts, hasher, window, key_words)[2], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["key", "n"])
+            batch = batch.filter(pa.compute.greater(pa.compute.list_value_length(batch[wanted]), 0))
+            for at, texts in _chunks(batch, text):
+                row, first, key, piece = pieces(texts, hasher, window, key_words)
+                lists = batch[wanted].slice(at, len(texts))
+                own, keys = pa.compute.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+                kept = np.zeros(len(row), bool)
+                for i, end in enumerate(np.searchsorted(row, np.arange(len(texts)), "right").tolist()):
+                    begin = int(np.searchsorted(row, i))
+                    a, b = np.searchsorted(own, [i, i + 1])
+                    kept[begin:end] = np.isin(key[begin:end], keys[a:b])
+                rows = pa.array(row[kept] + at)
+                yield pa.RecordBatch.from_arrays(
+                    [batch[owner].take(rows), batch[version].take(rows), pa.array(first[kept], pa.int64()),
+                     pa.array(key[kept], pa.int64()), pa.array(piece, pa.binary()).filter(pa.array(kept))],
+                    ["owner", "version", "first", "key", "piece"])
 
-    return docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(cut, "owner bigint, version bigint, first bigint, key bigint, piece binary")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -207,25 +225,35 @@ def _repeated_one_by_one(found: DataFrame, window: int) -> DataFrame:
         "owner", "version", "begin", (F.col("begin") + window).alias("end"))
 
 
-def repeated_stretches(docs: DataFrame, window: int = WINDOW, key_words: int = KEY_WORDS,
-                       hot_pieces: int = HOT_PIECES) -> DataFrame:
+def repeated_stretches(docs: DataFrame, names: tuple[str, str, str], window: int = WINDOW,
+                       key_words: int = KEY_WORDS, hot_pieces: int = HOT_PIECES) -> DataFrame:
     """Stretches of words that smaller owners hold: owner, version, begin and end (exclusive).
 
-    ``docs`` has the columns ``owner`` and ``version`` (bigint, not NULL) and ``text``.
-    Stretches of one text may overlap.
+    ``names`` are the columns of ``docs`` with the owner and version (bigint, not NULL) and the
+    text.  Stretches of one text may overlap.  Pieces travel only if another owner has one with
+    the same minimiser.
     """
     spark = docs.sparkSession
+    owner, version, text = names
+    keys = _piece_keys(docs.select(column(owner).alias("owner"), column(version).alias("version"),
+                                   column(text).alias("text")), window, key_words)
     at = fresh_workspace(spark, "repeated_passages")
-    _keys(docs, window, key_words).where(F.col("n") > hot_pieces).select("key").write.parquet(at)
-    hot = spark.read.parquet(at)
-    found = _pieces(docs, window, key_words)
-    one_by_one = None
-    if not hot.isEmpty():
-        one_by_one = _repeated_one_by_one(found.join(hot, "key", "left_semi").select(found.columns), window)
-        found = found.join(hot, "key", "left_anti").select(found.columns)
+    keys.groupBy("key").agg(F.min("owner").alias("least"), F.max("owner").alias("most"), F.count("*").alias("n")).where(
+        "least < most").select("key", (F.col("n") > hot_pieces).alias("hot")).write.parquet(at)
+    shared = spark.read.parquet(at)
+    few, many = unused_name(docs, "few"), unused_name(docs, "many")
+    wanted = keys.join(shared, "key").groupBy("owner", "version").agg(
+        F.collect_set(F.when(~F.col("hot"), F.col("key"))).alias(few),
+        F.collect_set(F.when(F.col("hot"), F.col("key"))).alias(many))
+    # All columns of the texts go along here, so that Spark moves them once for both joins.
+    wanted = wanted.withColumnsRenamed({"owner": owner, "version": version})
+    found = docs.join(wanted, [owner, version])
     schema = "owner bigint, version bigint, begin bigint, end bigint"
-    together = found.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _repeated(b, window), schema)
-    return together.union(one_by_one) if one_by_one else together
+    together = _pieces(found, names, few, window, key_words).repartition("key").sortWithinPartitions("key").mapInArrow(
+        lambda batches: _repeated(batches, window), schema)
+    if shared.where("hot").isEmpty():
+        return together
+    return together.union(_repeated_one_by_one(_pieces(found, names, many, window, key_words), window))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text",
@@ -241,9 +269,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, doc_id: str
     owner, version = unused_name(docs, "owner"), unused_name(docs, "version")
     docs = docs.withColumns({owner: F.coalesce(column(doc_id).cast("bigint"), F.lit(NO_ID)),
                              version: F.xxhash64(column(text))})
-    found = repeated_stretches(
-        docs.select(column(owner).alias("owner"), column(version).alias("version"), column(text).alias("text")),
-        window, key_words, hot_pieces)
+    found = repeated_stretches(docs, (owner, version, text), window, key_words, hot_pieces)
     found = found.groupBy("owner", "version").agg(F.collect_set(F.struct("begin", "end")).alias("found"))
     held = unused_name(docs, "found")
     found = found.select(F.col("owner").alias(owner), F.col("version").alias(version), F.col("found").alias(held))
