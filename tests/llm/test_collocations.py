@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wharf.llm import collocations as module
@@ -50,6 +51,14 @@ def test_phrases_are_those_of_plain_counting(spark, monkeypatch):
     assert collocations(docs.limit(0)).collect() == []
 
 
+def test_places_among_bounds():
+    rng = random.Random(4)
+    paths = [tuple(rng.choices(range(4), k=3)) for _ in range(500)]
+    bounds = sorted({tuple(rng.choices(range(4), k=3)) for _ in range(12)})
+    found = module.places([np.array(x) for x in zip(*paths)], np.array(bounds))
+    assert found.tolist() == [sum(b <= p for b in bounds) for p in paths]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3_000_000_000_001, 3_000_000_000_002, 3_000_000_000_003
     row = spark.createDataFrame([(a, left, right)], "a long, b long, c long").select(module._score("a", "b", "c")).first()

@@ -2,12 +2,12 @@
 
 Phrases are counted by weighted acyclic automata: states are the beginnings of phrases, arcs
 are words, and a state's weight tells how often its phrase occurs.  Every task sorts the
-three-word runs of its texts and builds the automaton of each share from them.  Their paths are
-sorted over the cluster by ranges of prefixes, where those of all shares are united and their
-weights summed.  The automaton is then composed with itself to look up how often the parts of a
-phrase occur.
+three-word runs of its texts and builds the automaton of each share from them.  Their paths meet
+in ranges of prefixes, where those of all shares are united and their weights summed.  The
+automaton is then composed with itself to look up how often the parts of a phrase occur.
 
-Words are compared by 64-bit hashes.
+The ranges come from a small sample of the texts, which evens out their sizes and changes no
+result: they may end amid the phrases of a frequent word.  Words are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,12 +28,14 @@ MIN_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
 SHARE_BYTES = 8_000_000
+SAMPLED_TEXTS = 2_000
+SAMPLED_PATHS = 20_000
 UNKNOWN = "und"
 SCALE = 1_000_000
 
 # A-Z in lower case; marks and line ends that close a piece become line feeds.
 _LOWER = bytes(10 if c in b".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
-PATHS = "lang string, w1 bigint, w2 bigint, w3 bigint, n bigint, word string"
+PATHS = "range int, lang string, w1 bigint, w2 bigint, w3 bigint, n bigint, word string"
 
 
 class Automaton:
@@ -59,15 +61,29 @@ class Automaton:
         return begins, np.add.reduceat(self.weights, begins) if len(begins) else self.weights[:0]
 
 
-def share_paths(langs: np.ndarray, texts: list[bytes | None], hasher: WordHasher) -> Iterator[tuple]:
-    """The weighted paths of some texts: language, three words, weight and text of single words.
+def places(paths: list[np.ndarray], bounds: np.ndarray) -> np.ndarray:
+    """For each path, how many of the sorted ``bounds`` (a path in each row) it does not come before."""
+    if len(paths) == 1:
+        return np.searchsorted(bounds[:, 0], paths[0], "right")
+    out = np.searchsorted(bounds[:, 0], paths[0], "left")
+    equal = np.flatnonzero(np.isin(paths[0], bounds[:, 0]))
+    equal = equal[np.argsort(paths[0][equal], kind="stable")]
+    firsts = np.unique(bounds[:, 0])
+    edges = np.searchsorted(paths[0][equal], firsts), np.searchsorted(paths[0][equal], firsts, "right")
+    for first, a, b in zip(firsts, *edges):
+        if a < b:
+            rows = equal[a:b]
+            out[rows] += places([x[rows] for x in paths[1:]], bounds[bounds[:, 0] == first][:, 1:])
+    return out
 
-    First come the words of each language with their texts, then the paths of two words and more.
+
+def share_automaton(langs: np.ndarray, texts: list[bytes | None], hasher: WordHasher) -> tuple[Automaton, list]:
+    """The automaton of some texts, whose paths are a language and up to three words.
+
+    Also returns the text of a path's first word where that word's paths begin, else None.
     """
     joined = b"\n".join(t or b"" for t in texts).translate(_LOWER)
     words, begins = hasher(joined)
-    if not len(words):
-        return
     words = words.view(np.int64)
     piece = np.cumsum(np.frombuffer(joined, np.uint8) == 10)[begins]
     lang = np.repeat(langs, np.diff(np.searchsorted(begins, np.cumsum([len(t or b"") + 1 for t in texts])), prepend=0))
@@ -75,21 +91,19 @@ def share_paths(langs: np.ndarray, texts: list[bytes | None], hasher: WordHasher
     second[:-1] = np.where(piece[1:] == piece[:-1], words[1:], 0)
     third[:-2] = np.where(piece[2:] == piece[:-2], words[2:], 0)
     order = np.lexsort((third, second, words, lang))
-    paths = [x[order] for x in (lang, words, second, third)]
-    automaton = Automaton(paths, np.ones(len(order), np.int64))
-    at, weights = automaton.states(1)
-    first = order[at]
+    runs = Automaton([x[order] for x in (lang, words, second, third)], np.ones(len(order), np.int64))
+    at, weights = runs.states(3)
+    automaton = Automaton([x[at] for x in runs.paths], weights)
+    first, _ = automaton.states(1)
     ends = np.append(begins, len(joined))
-    spelled = [joined[a:b].split(None, 1)[0] for a, b in zip(ends[first].tolist(), ends[first + 1].tolist())]
-    yield paths[0][at], paths[1][at], None, None, weights, spelled
-    at, weights = automaton.states(3)
-    longer = paths[2][at] != 0
-    at, weights = at[longer], weights[longer]
-    yield *(x[at] for x in paths), weights, None
+    spelled = np.full(len(at), None, object)
+    spelled[first] = [joined[a:b].split(None, 1)[0] for a, b in zip(
+        ends[order[at[first]]].tolist(), ends[order[at[first]] + 1].tolist())]
+    return automaton, spelled
 
 
-def _paths(docs: DataFrame) -> DataFrame:
-    """The paths of the automata of all shares, see :data:`PATHS`; ``word`` only where w2 is NULL."""
+def _paths(docs: DataFrame, bounds: np.ndarray | None = None) -> DataFrame:
+    """The paths of the automata of all shares, see :data:`PATHS`, with the range of each."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -97,13 +111,12 @@ def _paths(docs: DataFrame) -> DataFrame:
 
         def share():
             langs = pa.chunked_array([b["lang"] for b, _ in held]).combine_chunks().dictionary_encode()
-            texts = [t for _, texts in held for t in texts]
-            for lang, w1, w2, w3, n, word in share_paths(langs.indices.to_numpy(), texts, hasher):
-                none = pa.nulls(len(n), pa.int64())
-                columns = [langs.dictionary.take(pa.array(lang)), pa.array(w1), none if w2 is None else pa.array(w2),
-                           none if w3 is None else pa.array(w3), pa.array(n),
-                           pa.nulls(len(n), pa.string()) if word is None else pa.array(word, pa.binary()).cast(pa.string())]
-                yield from pa.Table.from_arrays(columns, ["lang", "w1", "w2", "w3", "n", "word"]).to_batches(200_000)
+            automaton, word = share_automaton(langs.indices.to_numpy(), [t for _, texts in held for t in texts], hasher)
+            lang, *words = automaton.paths
+            ranges = np.zeros(len(lang), np.int32) if bounds is None else places(words, bounds).astype(np.int32)
+            columns = [pa.array(ranges), langs.dictionary.take(pa.array(lang)), *map(pa.array, words),
+                       pa.array(automaton.weights), pa.array(word, pa.binary()).cast(pa.string())]
+            return pa.Table.from_arrays(columns, ["range", "lang", "w1", "w2", "w3", "n", "word"]).to_batches(100_000)
 
         for batch in batches:
             texts = utf8(batch["text"])
@@ -122,31 +135,52 @@ def _paths(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(build, PATHS)
 
 
+def _bounds(docs: DataFrame) -> np.ndarray | None:
+    """Paths that cut all paths in ranges of similar sizes, from a sample of the texts."""
+    ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = _paths(docs.sample(min(1.0, SAMPLED_TEXTS / max(1, docs.count())), 1)).select("w1", "w2", "w3")
+    rows = sorted(tuple(r) for r in sampled.orderBy(F.xxhash64("w1", "w2", "w3")).limit(SAMPLED_PATHS).collect())
+    return np.array([rows[len(rows) * i // ranges] for i in range(1, ranges)]) if len(rows) > ranges > 1 else None
+
+
 def _united(paths: DataFrame, min_count: int) -> DataFrame:
-    """Phrases of two and three words that occur ``min_count`` times: lang, w1, w2, w3 (or NULL) and n."""
+    """Phrases of one to three words that occur ``min_count`` times: lang, w1, w2, w3, n and word.
+
+    w2 and w3 are NULL behind the end; ``word`` is the text of single words.  Rows without w1
+    count the words of a language.
+    """
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            langs = batch["lang"].dictionary_encode().indices.to_numpy()
-            automaton = Automaton([langs, *(batch[c].to_numpy() for c in ("w1", "w2", "w3"))], batch["n"].to_numpy())
-            for depth in (2, 3):
+            place = batch["range"].to_numpy().astype(np.int64) << 32 | batch["lang"].dictionary_encode().indices.to_numpy()
+            automaton = Automaton([place, *(batch[c].to_numpy() for c in ("w1", "w2", "w3"))], batch["n"].to_numpy())
+            spelled = np.flatnonzero(batch["word"].is_valid().to_numpy(zero_copy_only=False))
+            for depth in range(4):
                 at, weights = automaton.states(depth)
-                # The first and last state of a batch may go on in others; their weights are summed below.
+                # States beside the end of a batch or range may go on elsewhere; their weights are summed below.
+                ends = np.flatnonzero(np.diff(place[at])) if depth else np.arange(len(at))
                 kept = weights >= min_count
-                kept[[0, -1]] = True
-                if depth == 3:
-                    kept &= automaton.paths[3][at] != 0
-                rows = batch.take(pa.array(at[kept])).select(["lang", "w1", "w2", "w3"])
-                third = rows["w3"] if depth == 3 else pa.nulls(rows.num_rows, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [rows["lang"], rows["w1"], rows["w2"], third, pa.array(weights[kept])], ["lang", "w1", "w2", "w3", "n"])
+                kept[[0, -1]] = kept[ends] = kept[np.minimum(ends + 1, len(at) - 1)] = True
+                if depth > 1:
+                    kept &= automaton.paths[depth][at] != 0
+                begins, ends = at[kept], np.append(at[1:], batch.num_rows)[kept]
+                rows = batch.take(pa.array(begins))
+                none = pa.nulls(len(begins), pa.int64())
+                word = pa.nulls(len(begins), pa.string())
+                if depth == 1 and len(spelled):
+                    first = spelled[np.minimum(np.searchsorted(spelled, begins), len(spelled) - 1)]
+                    word = batch["word"].take(pa.array(first, mask=(first < begins) | (first >= ends)))
+                words = [rows[c] if depth >= i else none for i, c in enumerate(("w1", "w2", "w3"), 1)]
+                yield pa.RecordBatch.from_arrays([rows["lang"], *words, pa.array(weights[kept]), word],
+                                                 ["lang", "w1", "w2", "w3", "n", "word"])
 
     keys = ["lang", "w1", "w2", "w3"]
-    ranged = paths.where("w2 is not null").select(*keys, "n").repartitionByRange(*keys).sortWithinPartitions(*keys)
-    states = ranged.mapInArrow(unite, "lang string, w1 bigint, w2 bigint, w3 bigint, n bigint")
-    return states.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    ranged = paths.repartition("range").sortWithinPartitions("range", *keys)
+    states = ranged.mapInArrow(unite, "lang string, w1 bigint, w2 bigint, w3 bigint, n bigint, word string")
+    return states.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("word").alias("word")).where(
+        (F.col("n") >= min_count) | F.col("w1").isNull())
 
 
 def _score(a: str, left: str, right: str):
@@ -169,20 +203,13 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, covered_percent: i
     go to the more frequent phrase, then to the first in byte order.  A NULL language counts as
     ``und``; NULL texts have no words.  Repeated rows count each time; other columns are left out.
     """
-    spark = docs.sparkSession
-
-    def stored(rows: DataFrame) -> DataFrame:
-        at = fresh_workspace(spark, "collocations")
-        rows.write.parquet(at)
-        return spark.read.parquet(at)
-
     docs = docs.select(F.coalesce(column(lang), F.lit(UNKNOWN)).alias("lang"), column(text).alias("text"))
-    paths = stored(_paths(docs))
-    words = paths.where("word is not null").groupBy("lang", "w1", "word").agg(F.sum("n").alias("n"))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = stored(words.where(F.col("n") >= min_count))
-    phrases = stored(_united(paths, min_count))
-    pairs, triples = phrases.where("w3 is null").drop("w3"), phrases.where("w3 is not null")
+    at = fresh_workspace(docs.sparkSession, "collocations")
+    _united(_paths(docs, _bounds(docs)), min_count).write.parquet(at)
+    states = docs.sparkSession.read.parquet(at)
+    totals = states.where("w1 is null").select("lang", F.col("n").alias("total"))
+    words = states.where("w1 is not null and w2 is null")
+    pairs, triples = states.where("w2 is not null and w3 is null").drop("w3"), states.where("w3 is not null")
 
     def with_word(rows: DataFrame, place: int) -> DataFrame:
         own = words.select("lang", F.col("w1").alias(f"w{place}"), F.col("word").alias(f"t{place}"), F.col("n").alias(f"n{place}"))
