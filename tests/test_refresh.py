@@ -5,8 +5,17 @@ import os
 from decimal import Decimal
 
 import pytest
-
-from wharf.catalog.tables import replace_table_as, table_description
+from pyspark.sql import functions as F
+
+from wharf.catalog.tables import (
+    drop_table,
+    ensure_database,
+    replace_table_as,
+    table_description,
+    table_location,
+    table_scan,
+)
+from wharf.catalog.versions import current_parts, read_parts
 from wharf.plans import monthly, refresh
 from wharf.plans.warehouse import DESCRIPTIONS, build_weather
 from wharf.sources.csv import read_csv_checked
@@ -122,8 +131,6 @@ def test_restart_after_stop_matches_uninterrupted_run(spark, layout, raw_dir):
 
 
 def test_failed_replacement_keeps_old_table(spark, layout):
-    from pyspark.sql import functions as F
-
     table = layout.warehouse_table("d_port")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.warehouse_db} LOCATION '{layout.warehouse_dir}/_catalog'")
     replace_table_as(spark, spark.range(3), table, "first", layout.warehouse_dir)
@@ -176,31 +183,123 @@ def test_quarantine_keeps_every_bad_line(spark, tmp_path):
 def test_partition_refresh_touches_only_its_month(spark, layout):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     staged = {(r.i94yr, r.i94mon): r.rows for r in monthly.stage_arrivals_partitioned(spark, source, layout).collect()}
-    path = layout.staged_path(monthly.PARTITIONED_DATASET)
-
-    def files():
-        found = {}
-        for year in os.listdir(path):
-            if year.startswith("i94yr="):
-                for month in os.listdir(os.path.join(path, year)):
-                    found[(year, month)] = sorted(os.listdir(os.path.join(path, year, month)))
-        return found
-
-    # Refreshing stages the dataset again first; take the files after that staging.
-    monthly.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
-    before = files()
+
+    def folders():
+        return {p.part: p.path for p in current_parts(spark, layout.staging_dir)[monthly.PARTITIONED_DATASET]}
+
+    def counts():
+        rows = monthly.staged_arrivals(spark, layout).groupBy("i94yr", "i94mon").count().collect()
+        return {(r.i94yr, r.i94mon): r["count"] for r in rows}
+
+    before, earlier = folders(), monthly.staged_arrivals(spark, layout)
     records = spark.read.parquet(f"{source}/immigration_records.parquet")
-    monthly.refresh_month(path, records, 2016, 3)
-    after_files = files()
-    changed = {k for k in before if before[k] != after_files[k]}
-    assert changed == {("i94yr=2016.0", "i94mon=3.0")}
-    after = spark.read.parquet(path).groupBy("i94yr", "i94mon").count()
-    assert {(r.i94yr, r.i94mon): r["count"] for r in after.collect()} == staged
+    monthly.refresh_month(layout, records, 2016, 3)
+    after = folders()
+    assert {k for k in before if before[k] != after[k]} == {"i94yr=2016.0/i94mon=3.0"}
+    assert counts() == staged
+    # A delivery that fails leaves the month as it was.
+    with pytest.raises(Exception, match="boom"):
+        monthly.refresh_month(layout, records.withColumn("i94port", F.raise_error(F.lit("boom"))), 2016, 3)
+    assert counts() == staged and folders() == after
+    monthly.refresh_month(layout, records.limit(0), 2016, 3)
+    assert counts() == {k: n for k, n in staged.items() if k != (2016.0, 3.0)}
+    assert earlier.count() == sum(staged.values())  # what was read before stays readable
+    refresh.register_staged_tables(spark, layout)
+    table = spark.table(layout.staged_table(monthly.PARTITIONED_DATASET))
+    assert table.count() == sum(staged.values()) - staged[2016.0, 3.0]
     again = monthly.refresh_arrivals_month(spark, source, 2016.0, 3.0, layout)
     assert {(r.i94yr, r.i94mon): r.rows for r in again.collect()} == staged
-    monthly.refresh_month(path, records.limit(0), 2016, 3)
-    emptied = spark.read.parquet(path).groupBy("i94yr", "i94mon").count().collect()
-    assert {(r.i94yr, r.i94mon) for r in emptied} == set(staged) - {(2016.0, 3.0)}
+
+
+def test_removed_file_fails_only_the_tables_that_need_it(spark, layout, raw_dir):
+    refresh.build_warehouse(spark, raw_dir, layout)
+    less = {name: text for name, text in RAW.items() if name != "usport.csv"}
+    raw = write_raw(f"{raw_dir}-less", less | {"usstate.csv": "code,state\nNY,New York\n"})
+    with pytest.raises(FileNotFoundError, match="usport"):
+        refresh.build_warehouse(spark, raw, layout)
+    assert spark.table(layout.warehouse_table("d_port")).count() == 2
+    assert spark.table(layout.warehouse_table("d_state")).count() == 1
+
+
+def test_failed_staging_keeps_the_datasets_of_the_run_before(spark, layout, raw_dir, monkeypatch):
+    refresh.stage_folder(spark, raw_dir, layout)
+    before = current_parts(spark, layout.staging_dir)
+    write_raw(raw_dir, {"usport.csv": "id,port\nCCC,Cedar\n"})
+    stage = refresh.stage_raw_file
+
+    def failing(spark, path, dataset, schema=None):
+        if dataset == "usstate":
+            raise Stop(dataset)
+        return stage(spark, path, dataset, schema)
+
+    monkeypatch.setattr(refresh, "stage_raw_file", failing)
+    with pytest.raises(Stop):
+        refresh.stage_folder(spark, raw_dir, layout)
+    assert current_parts(spark, layout.staging_dir) == before
+
+
+@pytest.mark.parametrize("stopped_before", range(1, 6))
+def test_stop_while_a_table_changes_its_columns(spark, layout, monkeypatch, stopped_before):
+    from wharf.catalog import tables
+
+    ensure_database(spark, layout.warehouse_db, f"{layout.warehouse_dir}/_catalog")
+    name = layout.warehouse_table("changing")
+    drop_table(spark, name)
+    replace_table_as(spark, spark.range(3), name, "old", layout.warehouse_dir)
+    steps = []
+
+    class Stopping:
+        """A session that stops before one of the statements that change the catalog."""
+
+        def __getattr__(self, attribute):
+            return getattr(spark, attribute)
+
+        def sql(self, text):
+            if text.startswith(("CREATE", "ALTER", "DROP")):
+                steps.append(text)
+                if len(steps) == stopped_before + 2:  # two statements tidy up before the change
+                    raise Stop(text)
+            return spark.sql(text)
+
+    try:
+        tables.replace_table_as(Stopping(), spark.range(5).selectExpr("cast(id as string) id"), name, "new", layout.warehouse_dir)
+    except Stop:
+        pass
+    found = table_scan(spark, name)
+    assert (found.count(), table_description(spark, name)) == ((5, "new") if found.dtypes[0][1] == "string" else (3, "old"))
+    replace_table_as(spark, spark.range(7).selectExpr("cast(id as double) id"), name, "newer", layout.warehouse_dir)
+    assert spark.table(name).count() == 7 and table_description(spark, name) == "newer"
+    assert [t.name for t in spark.catalog.listTables(layout.warehouse_db) if "changing" in t.name] == ["changing"]
+
+
+def test_only_changed_files_are_staged_and_built_again(spark, layout, raw_dir):
+    def locations():
+        return {t: table_location(spark, layout.warehouse_table(t)) for t in DESCRIPTIONS}
+
+    def run():
+        return {r.table_name for r in refresh.refresh_changed_files(spark, raw_dir, layout).collect() if r.rebuilt}
+
+    refresh.build_warehouse(spark, raw_dir, layout)
+    before = locations()
+    assert run() == set() and locations() == before
+    header, *lines = RAW["immigration_data_sample.csv"].splitlines()
+    write_raw(raw_dir, {"immigration_data_sample.csv": "\n".join([header, *lines[:3]]) + "\n"})
+    # A stop after staging is made up for by the next run.
+    with pytest.raises(Stop):
+        refresh.refresh_changed_files(spark, raw_dir, layout, progress=stop_at("build f_immigration_data"))
+    assert run() == {"f_immigration_data", "d_time"}
+    after = locations()
+    assert {t for t in before if before[t] != after[t]} == {"f_immigration_data", "d_time"}
+    assert spark.table(layout.warehouse_table("d_time")).count() == 2
+    assert run() == set() and locations() == after
+
+
+def stop_at(name):
+    def progress(step):
+        if step == name:
+            raise Stop(step)
+
+    return progress
 
 
 def test_weather_by_stored_sql_equals_builder(spark, layout):
@@ -252,9 +351,10 @@ def test_partitioned_dataset_registers_with_all_partitions(spark, layout):
 
 def test_declared_schema_skips_inference(spark, layout, raw_dir):
     refresh.stage_folder(spark, raw_dir, layout, schemas={"uscountry": "code string, i94ctry string"})
-    staged = spark.read.parquet(layout.staged_path("uscountry"))
+    datasets = current_parts(spark, layout.staging_dir)
+    staged = read_parts(spark, datasets["uscountry"])
     assert staged.schema.simpleString() == "struct<code:string,i94ctry:string>"
-    inferred = spark.read.parquet(layout.staged_path("usstate"))
+    inferred = read_parts(spark, datasets["usstate"])
     assert inferred.count() == 3
 
 

@@ -13,8 +13,8 @@ from wharf.workspace import workspace
 class Layout:
     """Where staged datasets and warehouse tables live, and their database names.
 
-    ``staging_dir`` holds one Parquet dataset per raw file (``<name>.parquet``);
-    ``warehouse_dir`` holds the versioned data folders behind warehouse tables.
+    ``staging_dir`` holds the versions of one Parquet dataset per raw file, and the ledger of
+    those in use; ``warehouse_dir`` holds the versioned data folders behind warehouse tables.
     """
 
     staging_dir: str
@@ -22,9 +22,6 @@ class Layout:
     staging_db: str = "arrivals_staging"
     warehouse_db: str = "arrivals_dwh"
 
-    def staged_path(self, dataset: str) -> str:
-        return f"{self.staging_dir}/{dataset}.parquet"
-
     def staged_table(self, dataset: str) -> str:
         return f"{self.staging_db}.{dataset}"
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.catalog.layout import Layout, default_layout
+from wharf.catalog.versions import new_folder
 from wharf.functions.casts import code_as_text, exact_decimal
 from wharf.functions.dates import epoch_days_to_date, rounded_days, sunday_week, year_of
 from wharf.functions.labels import race_column
@@ -150,7 +151,7 @@ def parquet_overwrite(spark: SparkSession, source_dir: str, layout: Layout | Non
     second write replaces the first entirely (rows and schema), so the read-back holds
     exactly the arrival records."""
     layout = layout or default_layout(spark)
-    path = layout.staged_path("overwritten_dataset")
+    path = new_folder(layout.staging_dir, "overwritten_dataset")
     write_parquet(read_table(spark, source_dir, COUNTRIES), path)
     write_parquet(read_table(spark, source_dir, IMMIGRATION), path)
     return spark.read.parquet(path)

@@ -4,16 +4,16 @@
 register each staged dataset as an external table, then build the fact and the six
 dimensions, the calendar last and from the fact stored in the same run.
 
-Restarting after a stop or failure is safe by construction: staging replaces each
-dataset whole, registration drops and recreates definitions, and every warehouse
-table is swapped to a freshly written folder only after that folder is complete.
-A rerun therefore ends with the same warehouse as an uninterrupted run.
+Restarting after a stop or failure is safe by construction: staged datasets and warehouse
+tables are written to new folders, which come into use only once they are complete.  A
+rerun therefore ends with the same warehouse as an uninterrupted run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
+from graphlib import TopologicalSorter
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +22,28 @@ from pyspark.sql.types import StructType
 
 from wharf.catalog.layout import Layout, default_layout
 from wharf.catalog.sql import sql_transform
-from wharf.catalog.tables import ensure_database, register_external_table, replace_table_as, table_description
+from wharf.catalog.tables import (
+    complete_swap,
+    drop_table,
+    ensure_database,
+    register_external_table,
+    register_parts,
+    replace_table_as,
+    table_description,
+    table_location,
+    table_property,
+)
+from wharf.catalog.versions import Part, current_parts, new_folder, publish
 from wharf.plans.quality import reconcile
 from wharf.plans.staging import (
     DEMOGRAPHICS_DATASET,
     TEMPERATURE_DATASET,
     renamed_demographics,
+    stage_temperatures,
     yearly_temperatures,
 )
 from wharf.plans.warehouse import (
+    BUILT_FROM,
     DESCRIPTIONS,
     WAREHOUSE_TABLES,
     build_calendar,
@@ -127,6 +140,43 @@ def stage_raw_file(spark: SparkSession, path: str, dataset: str, schema: StructT
     return rows
 
 
+def content_print(spark: SparkSession, path: str) -> str:
+    """A fingerprint of a text file's lines, whatever their order; the file is read once, in splits."""
+    line = F.xxhash64("value")
+    row = spark.read.text(literal_path(path)).agg(
+        F.count("*"), F.sum(line.cast("decimal(38,0)")), F.bit_xor(line)).first()
+    return ":".join(map(str, row))
+
+
+def _stage(spark: SparkSession, raw_dir: str, layout: Layout, schemas: Schemas | None, only_changed: bool) -> dict[str, int]:
+    """Stage the raw files, or those whose content changed; returns the rows of each dataset written.
+
+    All new versions become current in one step, after every file is staged.
+    """
+    schemas = schemas or {}
+    files = {f["dataset"]: f for f in raw_file_manifest(spark, raw_dir).collect()}
+    clashes = sorted({f["dataset"] for f in files.values() if f["collides"]})
+    if clashes:
+        raise ValueError(f"raw files map to the same dataset name: {', '.join(clashes)}")
+    held = {name: parts for name, parts in current_parts(spark, layout.staging_dir).items() if parts}
+
+    def stage(name: str, path: str) -> tuple[Part, int] | None:
+        source = content_print(spark, path)
+        if only_changed and name in held and held[name][0].source == source:
+            return None
+        folder = new_folder(layout.staging_dir, name)
+        write_parquet(stage_raw_file(spark, literal_path(path), name, schemas.get(name)), folder)
+        return Part(name, folder, source=source), spark.read.parquet(literal_path(folder)).count()
+
+    staged = concurrently([lambda n=n, f=f: stage(n, f["path"]) for n, f in sorted(files.items())])
+    written = [s for s in staged if s]
+    # Only datasets made of raw files go with them.
+    gone = [Part(name, None) for name, parts in held.items() if name not in files and parts[0].source]
+    if written or gone:
+        publish(spark, layout.staging_dir, [part for part, _ in written] + gone)
+    return {part.dataset: rows for part, rows in written}
+
+
 def stage_folder(
     spark: SparkSession, raw_dir: str, layout: Layout | None = None, schemas: Schemas | None = None
 ) -> DataFrame:
@@ -135,36 +185,24 @@ def stage_folder(
     Fails before writing anything if two files map to the same dataset name.  Returns
     one row per dataset with the number of rows written.  The manifest (one row per
     file) is the only thing collected to the driver.  ``schemas`` optionally declares
-    the raw schema of some datasets by name.
+    the raw schema of some datasets by name.  Datasets whose raw file is gone go, too;
+    if anything fails, the datasets of the run before stay current.
     """
-    layout = layout or default_layout(spark)
-    schemas = schemas or {}
-    files = raw_file_manifest(spark, raw_dir).collect()
-    clashes = sorted({f["dataset"] for f in files if f["collides"]})
-    if clashes:
-        raise ValueError(f"raw files map to the same dataset name: {', '.join(clashes)}")
+    staged = _stage(spark, raw_dir, layout or default_layout(spark), schemas, only_changed=False)
+    return spark.createDataFrame(list(staged.items()), "dataset string, rows bigint")
 
-    def stage(f) -> tuple[str, int]:
-        path = layout.staged_path(f["dataset"])
-        write_parquet(stage_raw_file(spark, literal_path(f["path"]), f["dataset"], schemas.get(f["dataset"])), path)
-        return f["dataset"], spark.read.parquet(literal_path(path)).count()
-
-    written = concurrently([lambda f=f: stage(f) for f in sorted(files, key=lambda f: f["dataset"])])
-    return spark.createDataFrame(written, "dataset string, rows bigint")
-
-
-def staged_datasets(spark: SparkSession, staging_dir: str) -> list[str]:
-    """Names of the datasets (``<name>.parquet`` folders) under ``staging_dir``."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(staging_dir)
-        .select(F.regexp_extract("path", r"/([^/]+)\.parquet/", 1).alias("dataset"))
-        .where(F.col("dataset") != "")
-        .distinct()
-    )
-    return sorted(r["dataset"] for r in files.collect())
+
+def _register_current(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    """Point the staged tables at the current versions; drop those whose dataset is gone."""
+    ensure_database(spark, layout.staging_db, f"{layout.staging_dir}/_catalog")
+    tables = {}
+    for dataset, parts in sorted(current_parts(spark, layout.staging_dir).items()):
+        name = layout.staged_table(dataset)
+        if parts:
+            tables[dataset] = register_parts(spark, name, parts)
+        else:
+            drop_table(spark, name)
+    return tables
 
 
 def register_staged_tables(spark: SparkSession, layout: Layout | None = None) -> DataFrame:
@@ -172,13 +210,7 @@ def register_staged_tables(spark: SparkSession, layout: Layout | None = None) ->
 
     Returns one row per table: its name, row count read through the table, and width.
     """
-    layout = layout or default_layout(spark)
-    ensure_database(spark, layout.staging_db, f"{layout.staging_dir}/_catalog")
-    tables = {
-        dataset: register_external_table(spark, layout.staged_table(dataset), layout.staged_path(dataset))
-        for dataset in staged_datasets(spark, layout.staging_dir)
-    }
-    return table_report(spark, tables)
+    return table_report(spark, _register_current(spark, layout or default_layout(spark)))
 
 
 def table_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -201,33 +233,56 @@ def table_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
 # ---------------------------------------------------------------- full refresh
 
 
-def build_tables(spark: SparkSession, layout: Layout, progress: Progress = _noop) -> DataFrame:
-    """Build the seven warehouse tables from the registered staged tables."""
+# What each warehouse table is built from (a staged dataset or another warehouse table), and how.
+BUILDS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "f_immigration_data": (ARRIVALS_DATASET, build_fact),
+    "d_country": (COUNTRY_DATASET, build_country),
+    "d_port": (PORT_DATASET, build_port),
+    "d_state": (STATE_DATASET, build_state),
+    "d_weather": (TEMPERATURE_DATASET, build_weather),
+    "d_city_demo": (DEMOGRAPHICS_DATASET, build_city_demo),
+    # The calendar reads the fact stored earlier in the same run.
+    "d_time": ("f_immigration_data", build_calendar),
+}
+
 
-    def staged(name: str) -> DataFrame:
-        return spark.table(layout.staged_table(name))
+def build_tables(
+    spark: SparkSession, layout: Layout, progress: Progress = _noop, only_changed: bool = False
+) -> DataFrame:
+    """Build the warehouse tables from the registered staged tables, each after its input.
 
-    builds = [
-        ("f_immigration_data", lambda: build_fact(staged(ARRIVALS_DATASET))),
-        ("d_country", lambda: build_country(staged(COUNTRY_DATASET))),
-        ("d_port", lambda: build_port(staged(PORT_DATASET))),
-        ("d_state", lambda: build_state(staged(STATE_DATASET))),
-        ("d_weather", lambda: build_weather(staged(TEMPERATURE_DATASET))),
-        ("d_city_demo", lambda: build_city_demo(staged(DEMOGRAPHICS_DATASET))),
-        # The calendar reads the fact stored a few steps earlier in this same run.
-        ("d_time", lambda: build_calendar(spark.table(layout.warehouse_table("f_immigration_data")))),
-    ]
+    With ``only_changed``, tables that were built from the current version of their input
+    stay as they are.  Returns one row per table: name, whether it was rebuilt, and its rows.
+    """
     ensure_database(spark, layout.warehouse_db, f"{layout.warehouse_dir}/_catalog")
 
-    def run(name: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
+    def input_table(name: str) -> str:
+        return layout.warehouse_table(name) if name in BUILDS else layout.staged_table(name)
+
+    staged = {source for source, _ in BUILDS.values() if source not in BUILDS}
+    missing = sorted(source for source in staged if not spark.catalog.tableExists(input_table(source)))
+
+    def run(name: str) -> tuple[str, bool, int]:
+        source, build = BUILDS[name]
+        table = layout.warehouse_table(name)
+        complete_swap(spark, table)
+        version = table_location(spark, input_table(source))
+        if only_changed and table_property(spark, table, BUILT_FROM) == version:
+            return name, False, spark.table(table).count()
         progress(f"build {name}")
-        return name, store(spark, build(), name, layout).count()
+        return name, True, store(spark, build(spark.table(input_table(source))), name, layout, version).count()
 
-    # Six independent builds at once, then the calendar from the stored fact.
-    *independent, calendar = builds
-    counts = concurrently([lambda n=n, b=b: run(n, b) for n, b in independent])
-    counts.append(run(*calendar))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    order = TopologicalSorter({name: {source} & BUILDS.keys() for name, (source, _) in BUILDS.items()
+                               if source not in missing})
+    order.prepare()
+    done = []
+    while order.is_active():
+        ready = order.get_ready()
+        done += concurrently([lambda n=n: run(n) for n in sorted(ready)])
+        order.done(*ready)
+    if missing:
+        raise FileNotFoundError(f"no raw file was staged for {', '.join(missing)}; tables built from it stay as they were")
+    return spark.createDataFrame(done, "table_name string, rebuilt boolean, rows bigint")
 
 
 def build_warehouse(
@@ -248,16 +303,38 @@ def build_warehouse(
     """
     layout = layout or default_layout(spark)
     progress("stage")
-    stage_folder(spark, raw_dir, layout, schemas)
+    _stage(spark, raw_dir, layout, schemas, only_changed=False)
     progress("register")
-    register_staged_tables(spark, layout)
+    _register_current(spark, layout)
     counts = build_tables(spark, layout, progress)
     if check:
         progress("check")
         failed = [r for r in reconcile_stored(spark, layout).collect() if not r["ok"]]
         if failed:
             raise WarehouseCheckError(failed)
-    return counts
+    return counts.drop("rebuilt")
+
+
+def refresh_changed_files(
+    spark: SparkSession,
+    raw_dir: str,
+    layout: Layout | None = None,
+    progress: Progress = _noop,
+    schemas: Schemas | None = None,
+) -> DataFrame:
+    """Refresh the warehouse after some raw files changed.
+
+    Only files whose content differs from what was staged last are staged again, and only the
+    tables that read them, directly or through another table, are rebuilt.  Every table keeps
+    the version of the input it was built from, so a run that was stopped is made up for by the
+    next.  Returns one row per warehouse table: ``table_name``, ``rebuilt`` and ``rows``.
+    """
+    layout = layout or default_layout(spark)
+    progress("stage")
+    _stage(spark, raw_dir, layout, schemas, only_changed=True)
+    progress("register")
+    _register_current(spark, layout)
+    return build_tables(spark, layout, progress, only_changed=True)
 
 
 class WarehouseCheckError(RuntimeError):
@@ -326,8 +403,7 @@ def weather_by_sql(spark: SparkSession, source_dir: str, layout: Layout | None =
     """Stage and register the temperatures, then build and store the weather dimension
     from the stored SQL with the staged table's name bound as a parameter."""
     layout = layout or default_layout(spark)
-    write_parquet(yearly_temperatures(read_table(spark, source_dir, "city_temperatures")),
-                  layout.staged_path(TEMPERATURE_DATASET))
+    stage_temperatures(spark, source_dir, layout)
     register_staged(spark, TEMPERATURE_DATASET, layout)
     ensure_database(spark, layout.warehouse_db, f"{layout.warehouse_dir}/_catalog")
     return sql_transform(

@@ -7,11 +7,12 @@ renamed; every other file passes through with its rows and inferred types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from wharf.catalog.layout import Layout, default_layout
+from wharf.catalog.versions import replace_dataset
 from wharf.functions.dates import year_of
 from wharf.operators.aggregates import group_avg
 from wharf.operators.columns import rename_columns
-from wharf.sources.parquet import write_parquet
 from wharf.tables import DEMOGRAPHICS, SERIES_KEYS, TEMPERATURES, read_table
 
 TEMPERATURE_DATASET = "globallandtemperaturesbycity"
@@ -59,17 +60,15 @@ def renamed_demographics(rows: DataFrame) -> DataFrame:
 def stage_temperatures(spark: SparkSession, source_dir: str, layout: Layout | None = None) -> DataFrame:
     """Write the yearly temperatures as the staged temperatures dataset and read it back."""
     layout = layout or default_layout(spark)
-    path = layout.staged_path(TEMPERATURE_DATASET)
-    write_parquet(yearly_temperatures(read_table(spark, source_dir, TEMPERATURES)), path)
-    return spark.read.parquet(path)
+    return replace_dataset(
+        yearly_temperatures(read_table(spark, source_dir, TEMPERATURES)), layout.staging_dir, TEMPERATURE_DATASET)
 
 
 def stage_demographics(spark: SparkSession, source_dir: str, layout: Layout | None = None) -> DataFrame:
     """Write the renamed demographics as the staged demographics dataset and read it back."""
     layout = layout or default_layout(spark)
-    path = layout.staged_path(DEMOGRAPHICS_DATASET)
-    write_parquet(renamed_demographics(read_table(spark, source_dir, DEMOGRAPHICS)), path)
-    return spark.read.parquet(path)
+    return replace_dataset(
+        renamed_demographics(read_table(spark, source_dir, DEMOGRAPHICS)), layout.staging_dir, DEMOGRAPHICS_DATASET)
 
 
 STAGE_TEMPERATURES_SQL = """

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.catalog.layout import Layout, default_layout
-from wharf.catalog.tables import ensure_database, register_external_table, replace_table_as
+from wharf.catalog.tables import ensure_database, register_parts, replace_table_as
+from wharf.catalog.versions import current_parts
 from wharf.functions.casts import code_as_text, exact_decimal
 from wharf.functions.dates import calendar_columns, epoch_days_to_date
 from wharf.functions.labels import RACE_COLUMNS
@@ -38,6 +39,9 @@ DESCRIPTIONS = {
 
 WAREHOUSE_TABLES = tuple(DESCRIPTIONS)
 
+# Table property that names the version of the input a table was built from.
+BUILT_FROM = "wharf.built_from"
+
 
 # ---------------------------------------------------------------- builders
 
@@ -159,16 +163,20 @@ def build_city_demo(staged_demographics: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- storing
 
 
-def store(spark: SparkSession, df: DataFrame, name: str, layout: Layout) -> DataFrame:
-    """Replace warehouse table ``name`` with ``df`` and its description."""
+def store(spark: SparkSession, df: DataFrame, name: str, layout: Layout, built_from: str = "") -> DataFrame:
+    """Replace warehouse table ``name`` with ``df`` and its description.
+
+    ``built_from`` tells which version of its input the table was made of.
+    """
     ensure_database(spark, layout.warehouse_db, f"{layout.warehouse_dir}/_catalog")
-    return replace_table_as(spark, df, layout.warehouse_table(name), DESCRIPTIONS[name], layout.warehouse_dir)
+    return replace_table_as(spark, df, layout.warehouse_table(name), DESCRIPTIONS[name], layout.warehouse_dir,
+                            {BUILT_FROM: built_from})
 
 
 def register_staged(spark: SparkSession, dataset: str, layout: Layout) -> DataFrame:
-    """Register a staged dataset as a table in the staging database and return it."""
+    """Register the current version of a staged dataset as a table in the staging database and return it."""
     ensure_database(spark, layout.staging_db, f"{layout.staging_dir}/_catalog")
-    return register_external_table(spark, layout.staged_table(dataset), layout.staged_path(dataset))
+    return register_parts(spark, layout.staged_table(dataset), current_parts(spark, layout.staging_dir)[dataset])
 
 
 # ---------------------------------------------------------------- queries
