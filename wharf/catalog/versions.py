@@ -96,10 +96,8 @@ def write_partitioned(df: DataFrame, root: str, dataset: str, partition_by: Sequ
     """
     folder = new_folder(root, dataset)
     df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(folder)
-    if df.isEmpty():
-        return []
     place = F.regexp_extract(F.col("_metadata.file_path"), r"/((?:[^/=]+=[^/]*/)+)[^/]+$", 1)
-    places = df.sparkSession.read.parquet(folder).select(place.alias("place")).distinct().collect()
+    places = df.sparkSession.read.schema(df.schema).parquet(folder).select(place.alias("place")).distinct().collect()
     return [Part(dataset, folder, r.place.rstrip("/")) for r in places]
 
 

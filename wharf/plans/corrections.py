@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.catalog.keyed import merge_by_key, read_keyed
+from wharf.catalog.layout import Layout
+from wharf.plans.monthly import FILE_MONTH
 from wharf.tables import IMMIGRATION, IMMIGRATION_COLUMNS, read_table
+from wharf.workspace import fresh_workspace
 
 KEY = "cicid"
+CURRENT_DATASET = "current_arrival_records"
 # Precedence of versions of one record: later file, then later date added to file.
 PRECEDENCE = ["i94yr", "i94mon", "dtadfile"]
 
@@ -44,9 +49,18 @@ def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
     return current_records(current.unionByName(delivery))
 
 
-def merge_arrival_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current arrival records after merging every monthly delivery of the export."""
-    return current_records(read_table(spark, source_dir, IMMIGRATION).select(*IMMIGRATION_COLUMNS))
+def merge_arrival_corrections(spark: SparkSession, source_dir: str, layout: Layout | None = None) -> DataFrame:
+    """Merge every monthly delivery, in file order, into a stored table of current records; returns it.
+
+    The table is split by a hash of the record id, and a delivery rewrites only the splits that
+    hold its records.
+    """
+    root = fresh_workspace(spark, "corrections") if layout is None else layout.warehouse_dir
+    records = read_table(spark, source_dir, IMMIGRATION).select(*IMMIGRATION_COLUMNS)
+    for file in records.select(*FILE_MONTH).distinct().orderBy(*FILE_MONTH).collect():
+        delivery = records.where((F.col("i94yr") == file.i94yr) & (F.col("i94mon") == file.i94mon))
+        merge_by_key(delivery, root, CURRENT_DATASET, KEY, merge_delivery)
+    return read_keyed(spark, root, CURRENT_DATASET).select(*IMMIGRATION_COLUMNS)
 
 
 MERGE_ARRIVAL_CORRECTIONS_SQL = """
