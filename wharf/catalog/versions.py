@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wharf.sources.parquet import MAX_RECORDS_PER_FILE
 
@@ -96,9 +95,9 @@ def write_partitioned(df: DataFrame, root: str, dataset: str, partition_by: Sequ
     """
     folder = new_folder(root, dataset)
     df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(folder)
-    place = F.regexp_extract(F.col("_metadata.file_path"), r"/((?:[^/=]+=[^/]*/)+)[^/]+$", 1)
-    places = df.sparkSession.read.schema(df.schema).parquet(folder).select(place.alias("place")).distinct().collect()
-    return [Part(dataset, folder, r.place.rstrip("/")) for r in places]
+    files = df.sparkSession.read.schema(df.schema).parquet(folder).inputFiles()
+    places = {"/".join(file.split("/")[-1 - len(partition_by):-1]) for file in files}
+    return [Part(dataset, folder, place) for place in sorted(places)]
 
 
 def replace_dataset(df: DataFrame, root: str, dataset: str, source: str | None = None) -> DataFrame:

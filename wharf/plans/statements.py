@@ -145,6 +145,13 @@ def run_statement_set(
                           staged_inputs(spark, source_dir, layout), layout.warehouse_db, layout.warehouse_dir)
 
 
+def enriched_by_sql(spark: SparkSession, source_dir: str, layout: Layout | None = None) -> DataFrame:
+    """The enriched arrivals as their stored SQL fills them, after all statements that it needs."""
+    layout = layout or default_layout(spark)
+    run_statement_set(spark, source_dir, layout)
+    return spark.table(layout.warehouse_table("arrivals_enriched"))
+
+
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 RUN_STATEMENT_SET_SQL = """
