@@ -9,7 +9,9 @@ sequences of a block may stay partly filled.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +29,7 @@ TOKENIZER = "word_bpe_49k.json"
 LENGTH = 2048
 END = 1
 BLOCK_TOKENS = 4_000_000
-CACHED_WORDS = 700_000
+CACHED_WORDS = 200_000
 ID_BITS = 33  # sequences a task may number
 
 
@@ -39,20 +41,33 @@ class WordCache:
     kept, which takes in the frequent ones.
     """
 
-    def __init__(self, tokenizer, size: int = CACHED_WORDS):
-        self.tokenizer, self.size, self.known = tokenizer, size, {}
+    def __init__(self, path: str, size: int = CACHED_WORDS):
+        self.tokenizer, self.plain, self.ends = tokenizers(path)
+        self.size, self.known = size, {}
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        split = [text.split() if text else [] for text in texts]
-        known = self.known
-        new = {w: _parts(w) for w in set().union(*split) - known.keys()}
-        parts = [p for p in {p for ps in new.values() for p in ps} if p not in known]
+    def _ids(self, parts: list[bytes]) -> dict[bytes, bytes]:
+        """The token ids of each part."""
+        plain = [p for p in parts if _PRINTABLE.fullmatch(p) and b"<|" not in p] if self.plain else []
         ids = {}
-        for at in range(0, len(parts), 10_000):
-            some = parts[at:at + 10_000]
+        for at in range(0, len(plain), 1000):
+            some = plain[at:at + 1000]
+            found = np.array(self.plain.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0].ids, "<u4")
+            cuts = [0, *(4 * np.flatnonzero(self.ends[found]) + 4).tolist()]
+            raw = found.tobytes()
+            ids.update(zip(some, (raw[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        other = [p for p in parts if p not in ids]
+        for at in range(0, len(other), 10_000):
+            some = other[at:at + 10_000]
             encoded = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
             ids.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, encoded))
-        ids.update([(w, b"".join(ids[p] if p in ids else known[p] for p in ps)) for w, ps in new.items()])
+        return ids
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        split = [text.split() if text else [] for text in texts]
+        known = self.known
+        new = {w: _parts(w) for w in set().union(*split) if w not in known}
+        parts = self._ids(list({p for ps in new.values() for p in ps}))
+        ids = {w: parts[ps[0]] if len(ps) == 1 else b"".join([parts[p] for p in ps]) for w, ps in new.items()}
         if len(known) < self.size:
             known.update(ids)
             ids = {}
@@ -61,24 +76,45 @@ class WordCache:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+# How the tokenizer splits words of printable ASCII characters.
+_PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+_PRINTABLE = re.compile(rb"[!-~]+")
+
+
 def _parts(word: bytes) -> tuple[bytes, ...]:
-    """A word in lower case, apart from a full stop or comma after an ASCII letter or digit.
+    """The parts of a word that are encoded each on its own, in lower case.
 
     What may be the name of a special token stays as it is.
     """
     if b"<|" in word:
         return (word,)
+    if word.isalpha():
+        return (word.lower(),)
+    if _PRINTABLE.fullmatch(word):
+        return tuple(_PIECES.findall(word.lower()))
     word = word.lower()
     return (word[:-1], word[-1:]) if word[-1:] in (b".", b",") and word[-2:-1].isalnum() else (word,)
 
 
 @lru_cache(1)
-def word_cache(path: str) -> WordCache:
-    """The cache of a tokenizer file, shared by the tasks that a Python worker runs in turn."""
+def tokenizers(path: str):
+    """The tokenizer of a file; one with its vocabulary that takes ASCII parts split by blanks; which ids end a part.
+
+    The latter two are None if the vocabulary does not mark the ends of words.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
     from tokenizers import Tokenizer
 
-    return WordCache(Tokenizer.from_file(path))
+    whole = Tokenizer.from_file(path)
+    spec = json.loads(whole.to_str())
+    if not (mark := spec["model"].get("end_of_word_suffix")):
+        return whole, None, None
+    plain = Tokenizer.from_str(json.dumps(
+        spec | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
+    vocabulary = plain.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+    return whole, plain, ends
 
 
 class RoomTree:
@@ -165,7 +201,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, en
     last = int(end).to_bytes(4, "little")
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = word_cache(path)
+        cache = WordCache(path)
         number = TaskContext.get().partitionId() << ID_BITS
         keys, tokens, held, arrow = [], [], 0, None
 
