@@ -30,8 +30,9 @@ from wharf.llm.rows import column
 from wharf.tables import read_table
 from wharf.workspace import checkpoint_root, fresh_workspace
 
-FILE_BYTES = 64 << 20
-SHARD_BYTES = 16 << 20
+FILE_BYTES = 16 << 20
+SHARD_BYTES = 128 << 20
+READ_TASKS = 10_000
 REVISIT_FROM = 1000
 SAMPLED_IDS = 10_000
 LEVEL = 4
@@ -72,9 +73,10 @@ def _with_shards(records: DataFrame, shard_bytes: int) -> DataFrame:
     The bounds come from the ids with the least hashes, the same sample however rows are
     spread over partitions.
     """
-    size = records.agg(F.sum("payload_bytes")).first()[0] or 0
+    pages = records.where("payload_bytes is not null")
+    size = pages.agg(F.sum("payload_bytes")).first()[0] or 0
     shards = int(size // shard_bytes) + 1
-    sample = records.where("page_id is not null").select("page_id", F.xxhash64("page_id").alias("h"))
+    sample = pages.where("page_id is not null").select("page_id", F.xxhash64("page_id").alias("h"))
     ids = sorted(r.page_id for r in sample.orderBy("h", "page_id").limit(max(SAMPLED_IDS, 10 * shards)).collect())
     bounds = sorted({float(ids[len(ids) * i // shards]) for i in range(1, shards)}) if ids else []
     if not bounds:
@@ -85,14 +87,19 @@ def _with_shards(records: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def _records(pages: DataFrame) -> DataFrame:
-    """page_id, url, payload, its size and digest, and the page whose equal payload stands for it."""
+    """page_id, url, payload, its size and digest, and rows without payload that tell of revisits.
+
+    Such a row has the id and digest of a page and, in ``refers_to``, the page whose equal
+    payload stands for it.  Only ids and digests are moved to find them.
+    """
     records = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     records = records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).withColumn(
         "digest", F.sha1("payload"))
-    repeated = records.where(F.col("payload_bytes") >= REVISIT_FROM).groupBy("digest").agg(
-        F.max("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    return records.join(repeated, "digest", "left").withColumn(
-        "refers_to", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))).drop("first")
+    digests = records.where(F.col("payload_bytes") >= REVISIT_FROM).select("page_id", "digest")
+    repeated = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
+    repeated = repeated.where("copies > 1 and refers_to is not null").drop("copies")
+    revisits = digests.join(repeated, "digest").where("not page_id <=> refers_to").distinct()
+    return records.unionByName(revisits, allowMissingColumns=True)
 
 
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html",
@@ -109,12 +116,14 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     stamp = (date or datetime.fromtimestamp(0, timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = _with_shards(_records(pages.select(
         column(page_id).cast("long").alias("page_id"), column(url).alias("url"), column(html).alias("html"))), shard_bytes)
-    rows = rows.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "digest")
+    rows = rows.repartition("shard").sortWithinPartitions(
+        "shard", "page_id", F.col("refers_to").isNull(), "url", "digest")  # what tells of revisits comes first
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
         attempt, out, done, shard, number = uuid.uuid4().hex, None, [], None, 0
+        page, revisits = None, {}
 
         def close():
             nonlocal out
@@ -125,6 +134,11 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
         for batch in batches:
             for row in batch.to_pylist():
+                if row["page_id"] != page:
+                    page, revisits = row["page_id"], {}
+                if row["payload"] is None:
+                    revisits[row["digest"]] = row["refers_to"]
+                    continue
                 if row["shard"] != shard:
                     close()
                     shard, number = row["shard"], 0
@@ -132,7 +146,8 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                     name = f"{int(shard):06d}-{number:05d}.warc.gz"
                     done.append({"name": name, "written": f"{name}.{attempt}.tmp", "records": 0})
                     out, number = system.open_output_stream(f"{root}/{done[-1]['written']}", compression=None), number + 1
-                out.write(_member(_record(row["page_id"], row["url"], row["payload"], row["digest"], row["refers_to"], stamp)))
+                out.write(_member(_record(row["page_id"], row["url"], row["payload"], row["digest"],
+                                          revisits.get(row["digest"]), stamp)))
                 done[-1]["records"] += 1
                 if out.tell() >= file_bytes:
                     close()
@@ -201,7 +216,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
     files = spark.read.parquet(f"{folder}/{MANIFEST}").select("name")
-    return files.repartition("name").mapInArrow(read, schema)
+    # An explicit number, as Spark would merge a short list of names into one task.
+    return files.repartition(min(READ_TASKS, max(1, files.count())), "name").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
