@@ -1,5 +1,6 @@
 """Text operators against plain versions of what they compute.  All texts are made up."""
 
+import os
 import random
 import zlib
 from collections import defaultdict
@@ -38,6 +39,37 @@ def test_repeated_words_count_once():
     assert host_quality.repeated_words(b"a b c d e f".split()) == 0
 
 
+def test_long_texts_count_repeated_words_alike():
+    rng = random.Random(6)
+    for size in (5, 6, 40, 400):
+        words = [rng.choice((b"a", b"b", b"c")) for _ in range(size)]
+        assert host_quality._repeated_words_of_long_text(words, 5) == host_quality.repeated_words(words)
+
+
+def test_tokens_are_those_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    rng = random.Random(7)
+    odd = ["it's", "DON'T'RE", "'s", "a.b,c!?", "3,14", "x²", "Größe", "naïve.", "<|endoftext|>", "a<|b", "漢字", "e\u0301",
+           "\x1f", "--", "#tag", "İ", "''ll", "O'Reilly's", "\x7f", "tab\tend", "ß,"]
+    texts = [" ".join(rng.choice([rng.choice(odd), "".join(rng.choices("abEF'.1é", k=6))]) for _ in range(50)) for _ in range(300)]
+    cache = packing.WordCache(path, size=500)
+    whole = cache.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for at in range(0, 300, 50):
+        found = cache.encode([t.encode() for t in texts[at:at + 50]])
+        assert [np.frombuffer(f, "<u4").tolist() for f in found] == [e.ids for e in whole[at:at + 50]]
+
+
+def test_one_row_of_each_group_stays(spark):
+    long = " ".join(f"w{i}" for i in range(30))
+    rows = [(None, long), (None, long), (3, long), (3, long), (3, long + " x"), (5, "other words of a text alone"),
+            (None, "a text without id that occurs twice"), (None, "a text without id that occurs twice"), (7, None), (7, "")]
+    docs = spark.createDataFrame([(*r, "v") for r in rows], "doc_id long, text string, version string")
+    kept = near_duplicates.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), len(r.text or "")) for r in kept.collect()) in (
+        [("3", n), ("5", 27), ("7", 0), ("7", 0), ("None", 35)] for n in (len(long), len(long) + 2))
+
+
 def test_host_verdict_spares_clean_documents(spark):
     clean = " ".join(f"w{i}" for i in range(40))
     rows = [(i, "bad", "x") for i in range(50)] + [(50, "bad", clean), (51, "bad", clean + " ###" * 3 + " $%&" * 20)]

@@ -24,7 +24,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     a, b = (F.col(f"`{c}`") for c in edges.columns)
-    edges = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    edges = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -9,16 +9,18 @@ The rarer failures are on a host, the more evidence one of its documents needs t
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm.rows import column, unused_name, utf8, with_fields
+from wharf.llm.rows import column, unused_name, utf8_slices, with_fields
 from wharf.tables import read_table
 from wharf.workspace import checkpoint_root
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
+LONG_TEXT = 20_000  # words
 MAX_REPEATED_PERCENT = 20
 MAX_SYMBOLS_PER_WORD = 0.5
 MAX_REPEATED_LINES = 0.3
@@ -37,6 +39,8 @@ _CONTINUATION = bytes(range(0x80, 0xC0))  # UTF-8 bytes that begin no character
 
 def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     """Words inside windows of ``window`` words that occur at least twice in ``words``."""
+    if len(words) > LONG_TEXT:
+        return _repeated_words_of_long_text(words, window)
     windows = list(zip(*(words[i:] for i in range(window))))
     seen, twice = set(), set()
     if len(set(windows)) == len(windows):
@@ -51,6 +55,20 @@ def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     return total
 
 
+def _repeated_words_of_long_text(words: list[bytes], window: int) -> int:
+    """As :func:`repeated_words`, in little memory: every window gets a number of its own."""
+    numbers: dict[bytes, int] = {}
+    own = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+    runs = own
+    for i in range(1, window):
+        runs = np.unique(runs[:len(own) - i] * len(numbers) + own[i:], return_inverse=True)[1]
+    change = np.zeros(len(own) + 1, np.int64)
+    twice = np.flatnonzero(np.bincount(runs)[runs] > 1)
+    change[twice] += 1
+    change[twice + window] -= 1
+    return int(np.count_nonzero(np.cumsum(change)))
+
+
 def text_counts(text: bytes | None) -> tuple[int, ...]:
     """The ``COUNTS`` of one UTF-8 text; all 0 for NULL."""
     text = text or b""
@@ -63,7 +81,7 @@ def text_counts(text: bytes | None) -> tuple[int, ...]:
 
 
 def _counts(texts: pa.Array) -> pa.Array:
-    columns = zip(*map(text_counts, utf8(texts)))
+    columns = zip(*(text_counts(text) for part in utf8_slices(texts) for text in part))
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns] or [pa.array([], pa.int64())] * 6, COUNTS)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.llm.components import components
-from wharf.llm.rows import column, unused_name, utf8
+from wharf.llm.rows import column, unused_name, utf8, utf8_slices
 from wharf.tables import read_table
 from wharf.workspace import fresh_workspace
 
@@ -215,18 +215,21 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, ``set_id`` (equal for equal sets) and the listed shingles of every text."""
+    """doc_id, version, n_shingles, ``set_id`` (equal for equal sets) and the listed shingles of every text."""
 
     def read(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
         for batch in texts:
-            sets = shingle_sets(utf8(batch), words, hasher)
-            yield pa.StructArray.from_arrays(
-                [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
-                 _lists([listed(s, percent) for s in sets])], ["n_shingles", "set_id", "listed"])
+            found = []
+            for part in utf8_slices(batch):
+                sets = shingle_sets(part, words, hasher)
+                found.append(pa.StructArray.from_arrays(
+                    [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
+                     _lists([listed(s, percent) for s in sets])], ["n_shingles", "set_id", "listed"]))
+            yield pa.concat_arrays(found)
 
     result = F.arrow_udf(read, "n_shingles bigint, set_id bigint, listed array<bigint>")(F.col("text"))
-    return docs.withColumn("r", result).select("doc_id", "r.*")
+    return docs.withColumn("r", result).select("doc_id", F.xxhash64("text").alias("version"), "r.*")
 
 
 def _candidates(prints: DataFrame, percent: int) -> DataFrame:
@@ -298,6 +301,19 @@ def _links(docs: DataFrame, prints: DataFrame, clusters: DataFrame, words: int,
     return rows.mapInArrow(compare, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, version (a hash of the text), n_shingles and ``root``, equal for all rows of a group.
+
+    Rows without shingles have no root.
+    """
+    at = fresh_workspace(docs.sparkSession, "near_duplicates")  # also sets the checkpoint folder up
+    _fingerprints(docs, words, percent).write.parquet(at)
+    prints = docs.sparkSession.read.parquet(at)
+    groups = components(_links(docs, prints, _candidates(prints, percent), words, percent))
+    return prints.drop("listed").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "root", F.coalesce("root", "set_id"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """The near-duplicate group of every document: ``doc_id``, ``n_shingles``, ``component_id``.
@@ -309,14 +325,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     ``doc_id`` are compared as texts of their own.  ``doc_id`` is an integer column; other
     columns are left out.  Intermediate tables are kept in the session's checkpoint folder.
     """
-    spark = docs.sparkSession
-    docs = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
-    at = fresh_workspace(spark, "near_duplicates")  # also sets the checkpoint folder up
-    _fingerprints(docs, words, percent).write.parquet(at)
-    prints = spark.read.parquet(at)
-    groups = components(_links(docs, prints, _candidates(prints, percent), words, percent))
-    rooted = prints.drop("listed").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id"))
+    rooted = _grouped(docs.select(column(doc_id).alias("doc_id"), column(text).alias("text")), words, percent)
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -324,14 +333,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
                        text: str = "text") -> DataFrame:
-    """The documents without near duplicates of others: of each group, its smallest ``doc_id`` stays.
+    """The documents without near duplicates of others: of each group, one row with its smallest ``doc_id`` stays.
 
-    Of rows that repeat a ``doc_id``, all stay or go.
+    A NULL ``doc_id`` counts as the greatest.  Rows whose texts have no words all stay.
     """
-    key = unused_name(docs, "kept_id")
-    kept = near_duplicates(docs, words, percent, doc_id, text).where("doc_id <=> component_id")
-    kept = kept.select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(kept, column(doc_id).eqNullSafe(F.col(key)), "left_semi")
+    key, version, copies = (unused_name(docs, name) for name in ("kept_id", "version", "copies"))
+    rooted = _grouped(docs.select(column(doc_id).alias("doc_id"), column(text).alias("text")), words, percent)
+    rows = rooted.groupBy("root", "doc_id", "version").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version", "copies")).alias("first")
+    kept = rows.where("root is not null").groupBy("root").agg(first).select("first.doc_id", "first.version", "first.copies")
+    kept = kept.union(rows.where("root is null").select("doc_id", "version", F.lit(1)))
+    kept = kept.toDF(key, version, copies).checkpoint()
+    found = docs.join(kept, column(doc_id).eqNullSafe(F.col(key)) & (F.xxhash64(column(text)) == F.col(version)))
+    if not kept.where(F.col(copies) > 1).isEmpty():  # rows that repeat both id and text
+        repeated = found.where(F.col(copies) > 1).dropDuplicates([key, version])
+        found = found.where(F.col(copies) == 1).union(repeated)
+    return found.drop(key, version, copies)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,3 +34,16 @@ def with_fields(df: DataFrame, struct: Column, fields: Iterable[str]) -> DataFra
 def utf8(texts: pa.Array) -> list[bytes | None]:
     """The texts of a string array as UTF-8 bytes, NULL as None."""
     return texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()).to_pylist()
+
+
+SLICE = 1000
+
+
+def utf8_slices(texts: pa.Array) -> Iterator[list[bytes | None]]:
+    """As :func:`utf8`, a thousand texts at a time, so that a task holds little besides its batch.
+
+    Memory that is free again goes back to the system, as Python workers outlive their tasks.
+    """
+    for at in range(0, max(1, len(texts)), SLICE):
+        yield utf8(texts.slice(at, SLICE))
+    pa.default_memory_pool().release_unused()
