@@ -27,7 +27,8 @@ from wharf.workspace import fresh_workspace
 MIN_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
-SHARE_BYTES = 8_000_000
+SHARE_BYTES = 4_000_000
+READ_BYTES = 250_000
 SAMPLED_TEXTS = 2_000
 SAMPLED_PATHS = 20_000
 UNKNOWN = "und"
@@ -77,16 +78,34 @@ def places(paths: list[np.ndarray], bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def _read_words(texts: list[bytes | None], hasher: WordHasher):
+    """The texts in one, and the hashes, places and pieces of all words, and how many each text has.
+
+    A quarter of a megabyte is read at a time, as that takes many times its size.
+    """
+    read, parts, at, breaks, begin, size = [], [], 0, 0, 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or b"") + 1
+        if size < READ_BYTES and i < len(texts) - 1:
+            continue
+        some = [t or b"" for t in texts[begin:i + 1]]
+        joined = b"\n".join([*some, b""]).translate(_LOWER)
+        words, begins = hasher(joined)
+        ends = np.searchsorted(begins, np.cumsum([len(t) + 1 for t in some]))
+        closed = np.flatnonzero(np.frombuffer(joined, np.uint8) == 10)
+        parts.append((words.view(np.int64), begins + at, np.searchsorted(closed, begins) + breaks, np.diff(ends, prepend=0)))
+        read.append(joined)
+        at, breaks, begin, size = at + len(joined), breaks + len(closed), i + 1, 0
+    return b"".join(read), *(np.concatenate(x) for x in zip(*parts))
+
+
 def share_automaton(langs: np.ndarray, texts: list[bytes | None], hasher: WordHasher) -> tuple[Automaton, list]:
     """The automaton of some texts, whose paths are a language and up to three words.
 
     Also returns the text of a path's first word where that word's paths begin, else None.
     """
-    joined = b"\n".join(t or b"" for t in texts).translate(_LOWER)
-    words, begins = hasher(joined)
-    words = words.view(np.int64)
-    piece = np.cumsum(np.frombuffer(joined, np.uint8) == 10)[begins]
-    lang = np.repeat(langs, np.diff(np.searchsorted(begins, np.cumsum([len(t or b"") + 1 for t in texts])), prepend=0))
+    joined, words, begins, piece, counts = _read_words(texts, hasher)
+    lang = np.repeat(langs, counts)
     second, third = np.zeros_like(words), np.zeros_like(words)
     second[:-1] = np.where(piece[1:] == piece[:-1], words[1:], 0)
     third[:-2] = np.where(piece[2:] == piece[:-2], words[2:], 0)
@@ -129,6 +148,7 @@ def _paths(docs: DataFrame, bounds: np.ndarray | None = None) -> DataFrame:
                 if size >= SHARE_BYTES:
                     yield from share()
                     held, size = [], 0
+                    pa.default_memory_pool().release_unused()
         if held:
             yield from share()
 
