@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.llm.near_duplicates import WordHasher
-from wharf.llm.rows import column, utf8
+from wharf.llm.rows import column, utf8, utf8_slices
 from wharf.tables import read_table
 from wharf.workspace import fresh_workspace
 
@@ -121,7 +121,7 @@ def share_automaton(langs: np.ndarray, texts: list[bytes | None], hasher: WordHa
     return automaton, spelled
 
 
-def _paths(docs: DataFrame, bounds: np.ndarray | None = None) -> DataFrame:
+def _paths(docs: DataFrame, bounds: np.ndarray | None) -> DataFrame:
     """The paths of the automata of all shares, see :data:`PATHS`, with the range of each."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +135,7 @@ def _paths(docs: DataFrame, bounds: np.ndarray | None = None) -> DataFrame:
             ranges = np.zeros(len(lang), np.int32) if bounds is None else places(words, bounds).astype(np.int32)
             columns = [pa.array(ranges), langs.dictionary.take(pa.array(lang)), *map(pa.array, words),
                        pa.array(automaton.weights), pa.array(word, pa.binary()).cast(pa.string())]
-            return pa.Table.from_arrays(columns, ["range", "lang", "w1", "w2", "w3", "n", "word"]).to_batches(100_000)
+            return pa.Table.from_arrays(columns, ["range", "lang", "w1", "w2", "w3", "n", "word"]).to_batches(20_000)
 
         for batch in batches:
             texts = utf8(batch["text"])
@@ -158,7 +158,16 @@ def _paths(docs: DataFrame, bounds: np.ndarray | None = None) -> DataFrame:
 def _bounds(docs: DataFrame) -> np.ndarray | None:
     """Paths that cut all paths in ranges of similar sizes, from a sample of the texts."""
     ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = _paths(docs.sample(min(1.0, SAMPLED_TEXTS / max(1, docs.count())), 1)).select("w1", "w2", "w3")
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for texts in filter(None, utf8_slices(batch["text"])):
+                automaton, _ = share_automaton(np.zeros(len(texts), np.int64), texts, hasher)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in automaton.paths[1:]], ["w1", "w2", "w3"])
+
+    texts = docs.sample(min(1.0, SAMPLED_TEXTS / max(1, docs.count())), 1).select("text")
+    sampled = texts.mapInArrow(sample, "w1 bigint, w2 bigint, w3 bigint")
     rows = sorted(tuple(r) for r in sampled.orderBy(F.xxhash64("w1", "w2", "w3")).limit(SAMPLED_PATHS).collect())
     return np.array([rows[len(rows) * i // ranges] for i in range(1, ranges)]) if len(rows) > ranges > 1 else None
 
