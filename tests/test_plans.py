@@ -54,11 +54,13 @@ def test_yearly_rollup_and_weather_share_one_shuffle(spark):
 
 def test_winner_per_key_aggregates_partially_before_the_shuffle(spark):
     from wharf.plans import approximate, corrections
+    from wharf.tables import IMMIGRATION, read_table
 
     source = data_dir("sf0.001")
     # A key holding a third of all rows still sends one partial row per task.
     assert "partial_min(" in plan(arrivals.busiest_day_per_port(spark, source))
-    assert "partial_max(" in plan(corrections.merge_arrival_corrections(spark, source))
+    records = read_table(spark, source, IMMIGRATION)
+    assert "partial_max(" in plan(corrections.merge_delivery(records, records))
     assert "partial_count(" in plan(approximate.approx_stay_quantiles_by_port(spark, source))
     assert "partial_approx_count_distinct(" in plan(approximate.approx_distinct_admissions_by_port(spark, source))
 
@@ -77,3 +79,11 @@ def test_label_pivot_is_one_aggregation(spark):
     rows = city_demo_rows(renamed_demographics(read_table(spark, data_dir("sf0.001"), DEMOGRAPHICS)))
     text = tree(plan(rows))
     assert text.count("Exchange") == 1 and text.count("HashAggregate") == 2
+
+
+def test_sorted_query_stays_sorted(spark):
+    from wharf.plans.primitives import order_by_ordinal
+
+    rows = order_by_ordinal(spark, data_dir("sf0.01")).collect()
+    keys = [(r[1] or "", r[0] or "") for r in rows]
+    assert len(set(keys)) > 10 and keys == sorted(keys)
