@@ -56,3 +56,17 @@ def test_every_document_is_packed(spark, docs):
     pieces = packing.pack(docs, length=64).collect()
     assert sum(p.start == 0 for p in pieces) == 9
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_numerals_are_no_letters():
+    assert not language.features("² ½ ① 7 _").any() and language.features("② b").any()
+
+
+def test_toxicity_keeps_columns_named_like_its_own(spark):
+    names = ["raw_margin", "Rounded_Margin", "calibrated", "__raw", "__margin", "__score"]
+    rows = [(i, "you fool" if i % 2 else "a fine day", *names) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    found = toxicity.score(docs, labels, "true")
+    assert set(names) < set(found.columns) and len(found.columns) == 9 + ("text" in found.columns)
+    assert [found.first()[n] for n in names] == names

@@ -7,7 +7,6 @@ vote.  Related languages are thus separated by what distinguishes just these two
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -33,7 +32,6 @@ FAMILIES = {
     "uralic": ["et", "fi", "hu"],
 }
 _FAMILY = {language: family for family, languages in FAMILIES.items() for language in languages}
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def features(text: str | None) -> np.ndarray:
@@ -42,7 +40,7 @@ def features(text: str | None) -> np.ndarray:
     Letters count in lower case; ASCII characters that are no letters count as one blank.
     All zero for texts without letters.
     """
-    if not text or not _LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return np.zeros(FEATURES, np.float32)
     read = _BYTES[np.frombuffer(f" {text.lower()} ".encode(), np.uint8)].astype(np.uint32)
     pairs = read[:-1] * 131 + read[1:]

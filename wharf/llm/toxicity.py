@@ -129,7 +129,7 @@ def score(docs: DataFrame, labels: DataFrame, train: str, text: str = "text", do
     hashes of their ids, and its lexicon to at most about LEXICON_ROWS.  Three quarters grow the trees and the rest calibrate them.  Labels
     that are NULL are left out; without both labels the score is the mean label, or 0.
     NULL and empty texts are scored like any other text without words.  The two columns
-    replace columns of the same names.
+    replace columns of the same names.  Repeated rows are scored alike.
     """
     checkpoint_root(docs.sparkSession)
     known = labels.select(column(doc_id).alias("id"), column(label).cast("double").alias("label")).where(
@@ -141,6 +141,7 @@ def score(docs: DataFrame, labels: DataFrame, train: str, text: str = "text", do
     def read(texts: pa.Array) -> pa.Array:
         return pa.array([text_features(t, lexicon) for t in texts.to_pylist()], pa.list_(pa.float64()))
 
+    raw, rounded, calibrated = (unused_name(docs, name) for name in ("raw_margin", "rounded_margin", "calibrated"))
     x, kept = unused_name(docs, "x"), [c for c in docs.columns if c.lower() != text.lower()]
     out = docs.withColumn(x, F.arrow_udf(read, "array<double>")(column(text))).select(
         *map(column, kept), array_to_vector(column(x)).alias(x)).checkpoint()
@@ -158,13 +159,13 @@ def score(docs: DataFrame, labels: DataFrame, train: str, text: str = "text", do
         judged = trees.setRawPredictionCol("raw").transform(found.where("part = 0")).groupBy(
             margin.alias("margin")).agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
         steps = IsotonicRegression(featuresCol="margin", weightCol="weight").fit(judged)
-        out = trees.setFeaturesCol(x).setRawPredictionCol("__raw").setProbabilityCol("").setPredictionCol("").transform(out)
-        out = steps.setFeaturesCol("__margin").setPredictionCol("__score").transform(
-            out.withColumn("__margin", F.round(vector_to_array("__raw")[1], 2)))
-        value = F.least(F.greatest(F.col("__score"), F.lit(0.0)), F.lit(1.0))
+        out = trees.setFeaturesCol(x).setRawPredictionCol(raw).setProbabilityCol("").setPredictionCol("").transform(out)
+        out = steps.setFeaturesCol(rounded).setPredictionCol(calibrated).transform(
+            out.withColumn(rounded, F.round(vector_to_array(column(raw))[1], 2)))
+        value = F.least(F.greatest(column(calibrated), F.lit(0.0)), F.lit(1.0))
     found.unpersist()
     result = F.struct(value.alias("score"), (value >= 0.5).cast("int").alias("predicted"))
-    return with_fields(out, result, ["score", "predicted"]).drop(x, "__raw", "__margin", "__score")
+    return with_fields(out, result, ["score", "predicted"]).drop(x, raw, rounded, calibrated)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
