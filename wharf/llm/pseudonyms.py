@@ -31,17 +31,18 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _IP = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 _VALUES = re.compile(
-    r"(?P<email>[A-Za-z0-9._%+-]*[A-Za-z0-9](?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2}))"
-    r"|(?<![\w+])(?:"
+    r"(?<![\w+])(?:"
     r"(?P<iban>[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)"
     r"|(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
     r"|(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})"
     rf"|(?P<ip>{_IP})"
-    r"|(?P<day>[0-9]{4}([-/.])[0-9]{2}\7[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\8[0-9]{4})"
+    r"|(?P<day>[0-9]{4}([-/.])[0-9]{2}\6[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\7[0-9]{4})"
     rf")(?![0-9A-Za-z_]|\.[0-9]|-(?!{_IP})[0-9])"
     r"|(?<![\w+])(?P<phone>\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}"
     r"|\([0-9]{3}\)\x20?[0-9]{3}-[0-9]{4}|[0-9]{3}[-.][0-9]{3}[-.][0-9]{4})(?![0-9])"
 )
+_LOCAL = "".join(_ALPHABETS) + "._%+-"  # characters of an e-mail address before the @
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2}")
 _MARKS = re.compile("[0-9@]")  # every value holds one
 _INTERNATIONAL = re.compile(r"\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}")
 
@@ -52,6 +53,9 @@ _IBAN_LENGTHS = {country: int(size) for size, countries in (part.split(":") for
     "26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA "
     "30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split())
     for country in countries.split(",")}
+#: Country codes of one and two digits; all others have three.
+_SHORT_CODES = set("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+                   "81 82 84 86 90 91 92 93 94 95 98".split())
 #: The most digits after the country code, for countries that fix them; others are bounded by E.164.
 _PHONE_DIGITS = {"1": 10, "7": 10, "30": 10, "31": 9, "32": 9, "33": 9, "34": 9, "41": 9, "44": 10, "45": 8, "47": 8,
                  "48": 9, "52": 10, "55": 11, "61": 9, "65": 8, "81": 10, "86": 11, "90": 10, "91": 10, "351": 9,
@@ -178,9 +182,23 @@ def _day(value: str, permute: Permutation) -> str | None:
     return None
 
 
+def _country_code(digits: str) -> str:
+    """The country code at the start of an international number."""
+    return next((digits[:n] for n in (1, 2) if digits[:n] in _SHORT_CODES), digits[:3])
+
+
 def _phone(value: str, permute: Permutation) -> str | None:
-    country = re.match(r"\+[0-9]{1,3}(?=[ (-])|", value)[0]
-    return country + permute.characters("phone" + country, value[len(country):])
+    """The pseudonym depends on country code and number alone, not on how they are written.
+
+    Numbers without a country code have the form of those of +1.  The code stays, and so does
+    a zero in brackets, which is dialled only within the country.
+    """
+    code, at = "1", 0
+    if value[0] == "+":
+        code = _country_code(re.sub("[^0-9]", "", value[:8]))
+        at = re.match("[^0-9]*".join(["[+]", *code]) + r"(?:[ -]?\(0\))?", value).end()
+    number = re.sub("[^0-9]", "", value[at:])
+    return value[:at] + _refill(value[at:], permute.characters("phone" + code, number)) if number else None
 
 
 _KINDS = {"card": _card, "iban": _iban, "ssn": _ssn, "ip": _ip, "day": _day, "phone": _phone,
@@ -190,7 +208,7 @@ _KINDS = {"card": _card, "iban": _iban, "ssn": _ssn, "ip": _ip, "day": _day, "ph
 def _too_long(phone: str) -> bool:
     """Whether an international phone number has more digits than its country gives out."""
     digits = re.sub("[^0-9]", "", phone)
-    code = next((digits[:n] for n in (1, 2, 3) if digits[:n] in _PHONE_DIGITS), "")
+    code = _country_code(digits)
     # A zero dialled only within the country may be written as well.
     return len(digits[len(code):].removeprefix("0")) > _PHONE_DIGITS.get(code, _E164_DIGITS)
 
@@ -212,6 +230,17 @@ def _readings(kind: str, found: str) -> list[str]:
     return [found]
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of what stands before the @ of each e-mail address."""
+    at = 0
+    for domain in _DOMAIN.finditer(text):
+        end = domain.start()
+        part = text[at:end]
+        if part[-1:].isalnum() and part[-1:].isascii():
+            yield at + len(part.rstrip(_LOCAL)), end
+        at = end + 1
+
+
 class Pseudonymizer:
     """Replaces the personal values of texts under one key."""
 
@@ -224,28 +253,39 @@ class Pseudonymizer:
         kind, found = match.lastgroup, match[0]
         if kind == "phone":  # ends where a value of another kind begins
             for blank in re.finditer(" ", found):
-                other = _VALUES.match(text, match.start() + blank.end())
+                other = _VALUES.match(text, match.start() + blank.end(), match.endpos)
                 if other and other.lastgroup != "phone" and self._read(text, other):
                     found = found[:blank.start()]
                     break
         pairs = ((value, self.replace(kind, value)) for value in _readings(kind, found))
         return next((pair for pair in pairs if pair[1] is not None), None)
 
+    def _numbers(self, text: str, at: int, end: int) -> Iterator[tuple[str, int, str, str]]:
+        """Kind, start, value and pseudonym of the values other than e-mail addresses in a part of ``text``."""
+        while match := _VALUES.search(text, at, end):
+            at = match.start() + 1  # what fails a check may still hold a value further on
+            if read := self._read(text, match):
+                yield match.lastgroup, match.start(), *read
+                at = match.start() + len(read[0])
+
+    def _values(self, text: str) -> Iterator[tuple[str, int, str, str]]:
+        at = 0
+        for start, end in _emails(text):
+            yield from self._numbers(text, at, start)
+            yield "email", start, text[start:end], self.replace("email", text[start:end])
+            at = end
+        yield from self._numbers(text, at, len(text))
+
     def __call__(self, text: str) -> tuple[str, list[dict]]:
         """The new text, and kind, start and end of each pseudonym in it."""
         if not _MARKS.search(text):
             return text, []
-        out, spans, at, size, match = [], [], 0, 0, _VALUES.search(text)
-        while match:
-            start, read = match.start(), self._read(text, match)
-            if read:
-                value, new = read
-                out += [text[at:start], new]
-                size += start - at + len(new)
-                spans.append({"kind": match.lastgroup, "start": size - len(new), "end": size})
-                at = start + len(value)
-            # What fails a check may still hold a value further on.
-            match = _VALUES.search(text, at if read else start + 1)
+        out, spans, at, size = [], [], 0, 0
+        for kind, start, value, new in self._values(text):
+            out += [text[at:start], new]
+            size += start - at + len(new)
+            spans.append({"kind": kind, "start": size - len(new), "end": size})
+            at = start + len(value)
         return "".join([*out, text[at:]]), spans
 
 
