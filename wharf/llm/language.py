@@ -112,7 +112,8 @@ def learn(docs: DataFrame, examples: int = EXAMPLES, text: str = "text", lang: s
     labelled = docs.select(column(lang).alias("lang"), column(text).alias("text")).where(
         "lang is not null and text is not null").withColumn("h", F.xxhash64("text"))
     # Ranks are taken among hashes alone; only the chosen texts are read whole.
-    ranked = labelled.select("lang", "h").withColumn(
+    # Without repeats there are no ties, so each task passes on only its first few of a language.
+    ranked = labelled.select("lang", "h").distinct().withColumn(
         "n", F.dense_rank().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("n") <= examples)
     limits = {r.lang: r.h for r in ranked.groupBy("lang").agg(F.max("h").alias("h")).collect()}
     if not limits:
