@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.llm.near_duplicates import WordHasher
-from wharf.llm.rows import column, utf8, utf8_slices
+from wharf.llm.rows import column, release_memory, utf8, utf8_slices
 from wharf.tables import read_table
 from wharf.workspace import fresh_workspace
 
@@ -148,9 +148,11 @@ def _paths(docs: DataFrame, bounds: np.ndarray | None) -> DataFrame:
                 if size >= SHARE_BYTES:
                     yield from share()
                     held, size = [], 0
-                    pa.default_memory_pool().release_unused()
+                    release_memory()
         if held:
             yield from share()
+            held.clear()
+            release_memory()
 
     return docs.mapInArrow(build, PATHS)
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.llm.components import components
-from wharf.llm.rows import column, unused_name, utf8, utf8_slices
+from wharf.llm.rows import column, release_memory, unused_name, utf8_slices
 from wharf.tables import read_table
 from wharf.workspace import fresh_workspace
 
@@ -227,6 +227,8 @@ def _fingerprints(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
                      _lists([listed(s, percent) for s in sets])], ["n_shingles", "set_id", "listed"]))
             yield pa.concat_arrays(found)
+            del found, sets
+            release_memory()
 
     result = F.arrow_udf(read, "n_shingles bigint, set_id bigint, listed array<bigint>")(F.col("text"))
     return docs.withColumn("r", result).select("doc_id", F.xxhash64("text").alias("version"), "r.*")
@@ -258,10 +260,14 @@ def _links(docs: DataFrame, prints: DataFrame, clusters: DataFrame, words: int,
     def read(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
         for batch in texts:
-            sets = shingle_sets(utf8(batch), words, hasher)
-            yield pa.StructArray.from_arrays(
-                [pa.array(map(_set_id, sets), pa.int64()),
-                 _lists(sets)], ["set_id", "shingles"])
+            found = []
+            for part in utf8_slices(batch):
+                sets = shingle_sets(part, words, hasher)
+                found.append(pa.StructArray.from_arrays(
+                    [pa.array(map(_set_id, sets), pa.int64()), _lists(sets)], ["set_id", "shingles"]))
+            yield pa.concat_arrays(found)
+            del found, sets
+            release_memory()
 
     one = prints.where("set_id is not null").join(clusters.withColumnRenamed("node", "set_id"), "set_id").groupBy(
         "set_id", "root").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -37,13 +38,18 @@ def utf8(texts: pa.Array) -> list[bytes | None]:
 
 
 SLICE = 1000
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
 
 
-def utf8_slices(texts: pa.Array) -> Iterator[list[bytes | None]]:
-    """As :func:`utf8`, a thousand texts at a time, so that a task holds little besides its batch.
+def release_memory() -> None:
+    """Give memory that is free again back to the system, as Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
 
-    Memory that is free again goes back to the system, as Python workers outlive their tasks.
-    """
+def utf8_slices(texts: pa.Array) -> Iterator[list[bytes | None]]:
+    """As :func:`utf8`, a thousand texts at a time, so that a task holds little besides its batch."""
     for at in range(0, max(1, len(texts)), SLICE):
         yield utf8(texts.slice(at, SLICE))
-    pa.default_memory_pool().release_unused()
+        release_memory()
