@@ -494,3 +494,15 @@ def test_checked_reader_loses_no_line_when_splits_change_before_reading(spark, t
         assert {lines[r.line_number - 1] for r in bad.collect()} == {"", "x,y,z"}
     finally:
         spark.conf.set(setting, usual)
+
+
+def test_checked_reader_does_not_shuffle_the_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n1\nx\n")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the lines were too many to broadcast
+    try:
+        rows, quarantine = read_csv_checked(spark, str(tmp_path), "id int")
+        assert all("SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString() for df in (rows, quarantine))
+        assert [r.id for r in rows.collect()] == [1] and [r.line_number for r in quarantine.collect()] == [3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
