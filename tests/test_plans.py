@@ -5,7 +5,7 @@ import io
 
 from tests.support import data_dir
 from wharf.catalog.layout import Layout
-from wharf.plans import arrivals, climate
+from wharf.plans import arrivals, climate, quality
 from wharf.plans.staging import stage_temperatures
 from wharf.plans.warehouse import build_weather, register_staged
 
@@ -87,3 +87,15 @@ def test_sorted_query_stays_sorted(spark):
     rows = order_by_ordinal(spark, data_dir("sf0.01")).collect()
     keys = [(r[1] or "", r[0] or "") for r in rows]
     assert len(set(keys)) > 10 and keys == sorted(keys)
+
+
+def test_repeated_records_are_found_without_shuffling_whole_rows(spark, tmp_path):
+    # Made-up records: 1 twice the same, 2 with a value in another column, 3 with 0.0 and -0.0, 4 once.
+    rows = [(1.0, "a", None, 1.0), (1.0, "a", None, 1.0), (2.0, "a", None, 1.0), (2.0, None, "a", 1.0),
+            (3.0, None, None, 0.0), (3.0, None, None, -0.0), (4.0, None, None, None)]
+    spark.createDataFrame(rows, "cicid double, occup string, gender string, i94bir double").write.parquet(
+        f"{tmp_path}/immigration_records.parquet")
+    found = quality.duplicate_records(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [(1.0, 2, 1), (2.0, 2, 2), (3.0, 2, 1)]
+    exchanges = [line for line in plan(found).splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("gender" in line for line in exchanges)
