@@ -5,7 +5,7 @@ import io
 
 from tests.support import data_dir
 from wharf.catalog.layout import Layout
-from wharf.plans import arrivals, climate, quality
+from wharf.plans import arrivals, climate, profile, quality
 from wharf.plans.staging import stage_temperatures
 from wharf.plans.warehouse import build_weather, register_staged
 
@@ -99,3 +99,12 @@ def test_repeated_records_are_found_without_shuffling_whole_rows(spark, tmp_path
     assert sorted(map(tuple, found.collect())) == [(1.0, 2, 1), (2.0, 2, 2), (3.0, 2, 1)]
     exchanges = [line for line in plan(found).splitlines() if "hashpartitioning" in line]
     assert exchanges and not any("gender" in line for line in exchanges)
+
+
+def test_profile_counts_the_values_of_one_column_at_a_time(spark, tmp_path):
+    spark.createDataFrame([(1, "a"), (2, None), (2, "b")], "id long, name string").write.parquet(f"{tmp_path}/t")
+    found = profile.profile_columns(spark.read.parquet(f"{tmp_path}/t"))
+    read = [line for line in plan(found).splitlines() if line.startswith("ReadSchema")]
+    assert sorted(read) == ["ReadSchema: struct<id:bigint>", "ReadSchema: struct<name:string>"]
+    assert sorted(map(tuple, found.collect())) == [
+        ("id", 3, 0, 2, 1.0, 2.0, None, None), ("name", 3, 1, 2, None, None, "a", "b")]

@@ -6,40 +6,35 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NumericType, StructField
+from pyspark.sql.types import NumericType, StructField
 
 from wharf.tables import AIRPORT_ADDITIONS, RAW_TABLES, REENTRIES, read_table
 
 
-def _value(field: StructField):
-    """A column's name with its value as a number, as text, or for whole numbers both."""
-    column = F.col(f"`{field.name}`")
-    number = column.cast("double") if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
-    text = F.lit(None).cast("string") if isinstance(field.dataType, FractionalType) else column.cast("string")
-    return F.struct(F.lit(field.name).alias("column_name"), number.alias("number"), text.alias("text"))
+def _profile(table: DataFrame, field: StructField) -> DataFrame:
+    """The row of one column; its values are counted first, which combines within each task."""
+    counted = table.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count("*").alias("n"))
+    value, numeric = F.col("value"), isinstance(field.dataType, NumericType)
+    number = value.cast("double") if numeric else F.lit(None).cast("double")
+    text = F.lit(None).cast("string") if numeric else value.cast("string")
+    return counted.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
+        F.min(text).alias("min_text"),
+        F.max(text).alias("max_text"),
+    ).select(F.lit(field.name).alias("column_name"), "*")
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column of ``table``; see :func:`profile_raw_tables`.
 
-    Values are counted per column first, which combines within each task, so frequent values
-    cost no more than rare ones and one pass over the table serves all columns.
+    Each column is read and counted alone, so that a task never holds the distinct values of
+    several columns; frequent values cost no more than rare ones.
     """
-    values = table.select(F.inline(F.array(*map(_value, table.schema.fields))))
-    counted = values.groupBy("column_name", "number", "text").agg(F.count("*").alias("n"))
-    missing = F.col("number").isNull() & F.col("text").isNull()
-    found = counted.groupBy("column_name").agg(
-        F.sum("n").alias("rows"),
-        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("nulls"),
-        F.count_if(~missing).alias("distinct_values"),
-        F.min("number").alias("min_number"),
-        F.max("number").alias("max_number"),
-        F.min(F.when(F.col("number").isNull(), F.col("text"))).alias("min_text"),
-        F.max(F.when(F.col("number").isNull(), F.col("text"))).alias("max_text"),
-    )
-    # An empty table still has a row per column.
-    names = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")
-    return names.join(found, "column_name", "left").fillna(0, ["rows", "nulls", "distinct_values"])
+    return reduce(DataFrame.unionByName, [_profile(table, field) for field in table.schema.fields])
 
 
 def profile_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
