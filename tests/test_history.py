@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_dir, duckdb_rows
+from wharf.catalog import keyed
 from wharf.catalog.keyed import merge_by_key, read_keyed
 from wharf.catalog.versions import current_parts
 from wharf.plans import corrections, history
@@ -67,3 +68,24 @@ def test_a_merge_leaves_the_files_of_other_splits(spark, tmp_path):
     assert len(before) == 8 and sum(before[p] != after[p] for p in before) == 1
     found = {r.id: r.v for r in read_keyed(spark, root, "d").collect()}
     assert found == {i: int(i == 5) for i in range(100)}
+
+
+def test_a_merge_writes_only_rows_of_delivered_keys(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+
+    def merge(rows):
+        merge_by_key(spark.createDataFrame(rows, "id long, v int"), root, "d", "id", lambda old, new: old.join(
+            new, old["id"].eqNullSafe(new["id"]), "left_anti").unionByName(new), splits=1)
+        [part] = current_parts(spark, root)["d"]
+        stored = read_keyed(spark, root, "d").collect()
+        return len(stored), {r.id: r.v for r in stored}, spark.read.parquet(part.path).count()
+
+    expected = {i: 0 for i in [*range(50), None]}
+    assert merge(list(expected.items())) == (51, expected, 51)
+    for v, ids in ((1, [5, None, 60]), (2, [5, 70])):
+        expected |= {i: v for i in ids}
+        count, found, written = merge([(i, v) for i in ids])
+        assert (count, found) == (len(expected), expected) and written <= len(ids)
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+    expected |= {5: 3}
+    assert merge([(5, 3)]) == (53, expected, 53)

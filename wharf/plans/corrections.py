@@ -52,8 +52,8 @@ def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
 def merge_arrival_corrections(spark: SparkSession, source_dir: str, layout: Layout | None = None) -> DataFrame:
     """Merge every monthly delivery, in file order, into a stored table of current records; returns it.
 
-    The table is split by a hash of the record id, and a delivery rewrites only the splits that
-    hold its records.
+    A delivery adds its records to the table and replaces only those that it holds again; the other
+    stored records are not written anew.
     """
     root = fresh_workspace(spark, "corrections") if layout is None else layout.warehouse_dir
     records = read_table(spark, source_dir, IMMIGRATION).select(*IMMIGRATION_COLUMNS)
