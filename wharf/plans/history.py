@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wharf.catalog.keyed import merge_by_key, read_keyed
+from wharf.catalog.keyed import merge_by_key, read_keyed, read_stored
 from wharf.catalog.layout import Layout, default_layout
 from wharf.catalog.versions import current_parts
 from wharf.plans.monthly import FILE_MONTH
@@ -51,7 +51,7 @@ def load_file(records: DataFrame, month: dt.date, root: str, dataset: str = HIST
         return with_validity(others.unionByName(delivery).drop("valid_to"))
 
     known = bool(current_parts(spark, root).get(dataset))
-    again = known and not read_keyed(spark, root, dataset).where(F.col("valid_from") == F.lit(month)).isEmpty()
+    again = known and not read_stored(spark, root, dataset).where(F.col("valid_from") == F.lit(month)).isEmpty()
     merge_by_key(versions, root, dataset, "cicid", combine, everywhere=again)
 
 
