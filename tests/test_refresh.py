@@ -18,7 +18,7 @@ from wharf.catalog.tables import (
 from wharf.catalog.versions import current_parts, read_parts
 from wharf.plans import monthly, refresh
 from wharf.plans.warehouse import DESCRIPTIONS, build_weather
-from wharf.sources.csv import read_csv_checked
+from wharf.sources.csv import read_csv, read_csv_checked
 from wharf.sources.manifest import raw_file_manifest
 
 # Made-up export files covering half days, NULL dates, repeated codes, quoted commas,
@@ -358,6 +358,35 @@ def test_declared_schema_skips_inference(spark, layout, raw_dir):
     assert inferred.count() == 3
 
 
+# Made-up columns beside an id: a plain one, and ones that a few lines decide.
+@pytest.mark.parametrize("column, sampled", [
+    ("id / 2", True),
+    ("if(id = 77, 'x1', string(id))", True),
+    ("if(id = 77, '0.5', string(id))", True),
+    ("if(id = 77, '7', null)", False),
+    ("date_add(date'2016-01-01', int(id))", False),
+    ("if(id % 2 = 0, 'true', 'NA')", True),
+])
+def test_types_of_a_large_file_equal_inference_from_all_lines(spark, tmp_path, monkeypatch, column, sampled):
+    rows = spark.range(4000).selectExpr("id", f"string({column}) AS v").collect()
+    path = write_raw(str(tmp_path / "raw"), {"large.csv": "id,v\n" + "".join(f"{r.id},{r.v or ''}\n" for r in rows)}) + "/large.csv"
+    stage, modes = refresh.stage_raw_file, []
+
+    def noted(*args, **options):
+        modes.append(options.get("mode"))
+        return stage(*args, **options)
+
+    monkeypatch.setattr(refresh, "stage_raw_file", noted)
+    monkeypatch.setattr(refresh, "SAMPLED_LINES", 200)
+    refresh.write_staged(spark, path, "large", str(tmp_path / "staged"), 4001)
+    staged, whole = spark.read.parquet(str(tmp_path / "staged")), read_csv(spark, path)
+    assert staged.schema == whole.schema
+    assert staged.count() == 4000 and staged.exceptAll(whole).isEmpty()
+    assert (modes[0] == "FAILFAST") == sampled
+    # Only a file with a line that the sample does not explain is parsed again.
+    assert len(modes) == (2 if sampled and "= 77" in column else 1)
+
+
 def test_failure_in_one_concurrent_build_is_raised(spark, layout, raw_dir):
     refresh.build_warehouse(spark, raw_dir, layout)
     before = {t: spark.table(layout.warehouse_table(t)).count() for t in DESCRIPTIONS}
